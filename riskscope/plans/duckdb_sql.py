@@ -243,3 +243,194 @@ SELECT year_month, region,
     AS kri_13_avg_incident_closure_days
 FROM pooled
 """
+
+# --- grading and scoring ----------------------------------------------------------------------------
+
+# Indicator ids and the kri_monthly column each one reads.
+KRI_ID_COLUMNS = [
+    ("KRI_01", "kri_01_incident_rate_per_1k_txn"),
+    ("KRI_02", "kri_02_aged_open_inc_over30_per_10k_clients"),
+    ("KRI_03", "kri_03_complaint_rate_per_10k_clients"),
+    ("KRI_04", "kri_04_substantiated_complaints_per_10k_clients"),
+    ("KRI_05", "kri_05_processing_error_rate_per_1k_txn"),
+    ("KRI_06", "kri_06_open_items_over_sla_per_10k_clients"),
+    ("KRI_07", "kri_07_overdue_tasks_per_10k_clients"),
+    ("KRI_08", "kri_08_kyc_overdue_per_10k_clients"),
+    ("KRI_09", "kri_09_high_risk_txn_per_1k_txn"),
+    ("KRI_10", "kri_10_recon_breaks_per_1k_txn"),
+    ("KRI_11", "kri_11_limit_breaches_per_1k_txn"),
+    ("KRI_12", "kri_12_dq_issues_per_1k_txn"),
+    ("KRI_13", "kri_13_avg_incident_closure_days"),
+]
+
+KRI_LONG_CTE = "kri_long AS (\n" + "\n  UNION ALL\n".join(
+    f"  SELECT {GRAIN_COLS}, '{kid}' AS kri_id, CAST({c} AS DOUBLE) AS kri_value FROM kri_monthly"
+    for kid, c in KRI_ID_COLUMNS
+) + "\n)"
+
+SCORECARD_CTE = """kri_graded AS (
+  SELECT l.year_month, l.region, l.booking_location, l.team, l.product, l.kri_id, l.kri_value,
+         t.greenmax, t.ambermax, t.weight,
+         CASE WHEN l.kri_value IS NULL OR t.greenmax IS NULL OR t.ambermax IS NULL
+                   OR t.direction IS DISTINCT FROM 'Higher is worse' THEN NULL
+              WHEN l.kri_value <= t.greenmax THEN 'Green'
+              WHEN l.kri_value <= t.ambermax THEN 'Amber'
+              ELSE 'Red' END AS traffic_light
+  FROM kri_long l
+  LEFT JOIN kri_thresholds t ON t.kri_id = l.kri_id
+),
+kri_scorecard AS (
+  SELECT *, CAST(weight AS DOUBLE) * points AS weighted_contribution
+  FROM (
+    SELECT *, CASE traffic_light WHEN 'Green' THEN 0.0 WHEN 'Amber' THEN 0.5 WHEN 'Red' THEN 1.0 END AS points
+    FROM kri_graded
+  )
+)"""
+
+RISK_SCORE_CTE = """risk_score AS (
+  SELECT year_month, region, booking_location, team, product,
+         100 * (CAST(SUM(weight * CAST(points AS DECIMAL(2, 1))) FILTER (WHERE points IS NOT NULL AND weight IS NOT NULL)
+                     AS DOUBLE)
+                / CAST(SUM(weight) FILTER (WHERE points IS NOT NULL AND weight IS NOT NULL) AS DOUBLE)) AS risk_score,
+         CAST(COUNT(*) FILTER (WHERE points IS NOT NULL AND weight IS NOT NULL) AS BIGINT) AS graded_kris
+  FROM kri_scorecard
+  GROUP BY ALL
+)"""
+
+SCORE_CTES = KRI_CTES + (KRI_LONG_CTE, SCORECARD_CTE)
+
+KRI_LONG = _with(*KRI_CTES, KRI_LONG_CTE) + "SELECT * FROM kri_long"
+KRI_SCORECARD = _with(*SCORE_CTES) + (
+    f"SELECT {GRAIN_COLS}, kri_id, kri_value, greenmax, ambermax, weight, traffic_light, points, "
+    "weighted_contribution FROM kri_scorecard"
+)
+KRI_TRAFFIC_LIGHT = _with(*SCORE_CTES) + (
+    f"SELECT {GRAIN_COLS}, kri_id, kri_value, traffic_light, points FROM kri_scorecard"
+)
+WEIGHTED_CONTRIBUTION = _with(*SCORE_CTES) + (
+    f"SELECT {GRAIN_COLS}, kri_id, weight, points, weighted_contribution FROM kri_scorecard"
+)
+RISK_SCORE_MONTHLY = _with(*SCORE_CTES, RISK_SCORE_CTE) + "SELECT * FROM risk_score"
+
+RISK_TREND = _with(*SCORE_CTES, RISK_SCORE_CTE) + """
+SELECT s.year_month, s.region, s.booking_location, s.team, s.product, s.risk_score,
+       p.risk_score AS previous_score, s.risk_score - p.risk_score AS change
+FROM risk_score s
+LEFT JOIN risk_score p
+  ON p.region IS NOT DISTINCT FROM s.region AND p.booking_location IS NOT DISTINCT FROM s.booking_location
+ AND p.team IS NOT DISTINCT FROM s.team AND p.product IS NOT DISTINCT FROM s.product
+ AND p.year_month = CAST(s.year_month - INTERVAL 1 MONTH AS DATE)
+"""
+
+KRI_MOM_CHANGE = _with(*KRI_CTES, KRI_LONG_CTE) + """
+SELECT s.year_month, s.region, s.booking_location, s.team, s.product, s.kri_id, s.kri_value,
+       p.kri_value AS previous_value, s.kri_value - p.kri_value AS change
+FROM kri_long s
+LEFT JOIN kri_long p
+  ON p.region IS NOT DISTINCT FROM s.region AND p.booking_location IS NOT DISTINCT FROM s.booking_location
+ AND p.team IS NOT DISTINCT FROM s.team AND p.product IS NOT DISTINCT FROM s.product AND p.kri_id = s.kri_id
+ AND p.year_month = CAST(s.year_month - INTERVAL 1 MONTH AS DATE)
+"""
+
+RISK_DRILLDOWN = _with(*SCORE_CTES) + """
+SELECT year_month,
+       CASE WHEN GROUPING(region) = 1 THEN 'total'
+            WHEN GROUPING(booking_location) = 1 THEN 'region'
+            WHEN GROUPING(team) = 1 THEN 'booking_location'
+            WHEN GROUPING(product) = 1 THEN 'team'
+            ELSE 'product' END AS level,
+       region, booking_location, team, product,
+       100 * (CAST(SUM(weight * CAST(points AS DECIMAL(2, 1))) FILTER (WHERE points IS NOT NULL AND weight IS NOT NULL)
+                   AS DOUBLE)
+              / CAST(SUM(weight) FILTER (WHERE points IS NOT NULL AND weight IS NOT NULL) AS DOUBLE)) AS risk_score,
+       CAST(COUNT(*) FILTER (WHERE traffic_light = 'Green') AS BIGINT) AS green_count,
+       CAST(COUNT(*) FILTER (WHERE traffic_light = 'Amber') AS BIGINT) AS amber_count,
+       CAST(COUNT(*) FILTER (WHERE traffic_light = 'Red') AS BIGINT) AS red_count
+FROM kri_scorecard
+GROUP BY GROUPING SETS ((year_month), (year_month, region), (year_month, region, booking_location),
+                        (year_month, region, booking_location, team),
+                        (year_month, region, booking_location, team, product))
+"""
+
+TOP_DRIVERS = _with(*SCORE_CTES) + """,
+scored AS (
+  SELECT year_month, region, booking_location, team, product, kri_id,
+         100 * (CAST(CASE WHEN points IS NOT NULL AND weight IS NOT NULL
+                          THEN weight * CAST(points AS DECIMAL(2, 1)) END AS DOUBLE)
+                / CAST(SUM(CASE WHEN points IS NOT NULL AND weight IS NOT NULL THEN weight END)
+                       OVER (PARTITION BY year_month, region, booking_location, team, product) AS DOUBLE))
+           AS score_points
+  FROM kri_scorecard
+)
+SELECT year_month, region, booking_location, team, product, kri_id, score_points,
+       CAST(row_number() OVER (PARTITION BY year_month, region, booking_location, team, product
+                               ORDER BY score_points DESC, kri_id) AS INTEGER) AS rank
+FROM scored
+WHERE score_points IS NOT NULL AND score_points <> 0
+QUALIFY rank <= 3
+"""
+
+COLOUR_DISTRIBUTION = _with(*SCORE_CTES) + """
+SELECT year_month, kri_id,
+       CAST(COUNT(*) FILTER (WHERE traffic_light = 'Green') AS BIGINT) AS green_count,
+       CAST(COUNT(*) FILTER (WHERE traffic_light = 'Amber') AS BIGINT) AS amber_count,
+       CAST(COUNT(*) FILTER (WHERE traffic_light = 'Red') AS BIGINT) AS red_count,
+       CAST(COUNT(*) FILTER (WHERE traffic_light IS NULL) AS BIGINT) AS ungraded_count
+FROM kri_scorecard
+GROUP BY ALL
+"""
+
+TOP_RISK_SLICES = _with(*SCORE_CTES, RISK_SCORE_CTE) + """
+SELECT year_month, region, booking_location, team, product, risk_score,
+       CAST(row_number() OVER (PARTITION BY year_month
+            ORDER BY risk_score DESC, region ASC NULLS FIRST, booking_location ASC NULLS FIRST,
+                     team ASC NULLS FIRST, product ASC NULLS FIRST) AS INTEGER) AS rank
+FROM risk_score
+WHERE risk_score IS NOT NULL
+QUALIFY rank <= 10
+"""
+
+RED_KRI_STREAKS = _with(*SCORE_CTES) + """,
+red AS (
+  SELECT region, booking_location, team, product, kri_id, year_month,
+         (year(year_month) * 12 + month(year_month))
+           - row_number() OVER (PARTITION BY region, booking_location, team, product, kri_id ORDER BY year_month)
+           AS run_key
+  FROM kri_scorecard
+  WHERE traffic_light = 'Red'
+),
+runs AS (
+  SELECT region, booking_location, team, product, kri_id, run_key,
+         COUNT(*) AS run_len, MAX(year_month) AS run_end
+  FROM red
+  GROUP BY ALL
+)
+SELECT region, booking_location, team, product, kri_id,
+       CAST(SUM(run_len) AS BIGINT) AS months_red,
+       CAST(MAX(run_len) AS INTEGER) AS longest_red_run,
+       arg_max(run_end, run_len * 100000 + (year(run_end) * 12 + month(run_end))) AS longest_run_end
+FROM runs
+GROUP BY region, booking_location, team, product, kri_id
+"""
+
+CALIBRATE_THRESHOLDS = _with(*KRI_CTES, KRI_LONG_CTE) + """
+SELECT kri_id, quantile_cont(kri_value, 0.5) AS greenmax, quantile_cont(kri_value, 0.85) AS ambermax
+FROM kri_long
+WHERE kri_value IS NOT NULL
+GROUP BY kri_id
+"""
+
+THRESHOLD_RECALIBRATION = _with(*KRI_CTES, KRI_LONG_CTE) + """,
+ids AS (SELECT DISTINCT kri_id FROM kri_long),
+fresh AS (
+  SELECT kri_id, quantile_cont(kri_value, 0.5) AS new_greenmax, quantile_cont(kri_value, 0.85) AS new_ambermax
+  FROM kri_long
+  WHERE kri_value IS NOT NULL AND year_month BETWEEN DATE '2025-01-01' AND DATE '2025-12-01'
+  GROUP BY kri_id
+)
+SELECT i.kri_id, t.greenmax AS old_greenmax, t.ambermax AS old_ambermax, f.new_greenmax, f.new_ambermax,
+       f.new_greenmax - t.greenmax AS green_change, f.new_ambermax - t.ambermax AS amber_change, t.weight
+FROM ids i
+LEFT JOIN kri_thresholds t ON t.kri_id = i.kri_id
+LEFT JOIN fresh f ON f.kri_id = i.kri_id
+"""

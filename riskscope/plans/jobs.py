@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskscope.operators import backlog, events, flows, indicators
+from riskscope.operators import analysis, backlog, events, flows, indicators, scoring
 from riskscope.schemas import DEFAULT_AS_OF
 from riskscope.session import dataset_dir
 from riskscope.sources.tables import Tables
@@ -118,3 +118,80 @@ kri_incident_closure_days = _single("KRI_13")
 def kri_pooled_by_region(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, data_dir)
     return indicators.kri_pooled_by_region(t.risk_events, t.volume_daily, t.calendar_days, as_of)
+
+
+# --- grading and scoring ----------------------------------------------------------------------------
+
+def kri_long(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return scoring.kri_long(kri_monthly_frame(spark, data_dir, as_of))
+
+
+def kri_traffic_light(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return scoring.kri_traffic_light(kri_long(spark, data_dir, as_of), Tables(spark, data_dir).kri_thresholds)
+
+
+def kri_scorecard_frame(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return scoring.kri_scorecard(kri_long(spark, data_dir, as_of), Tables(spark, data_dir).kri_thresholds)
+
+
+def kri_scorecard(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Grade every monthly KRI value and store the long graded table."""
+    return write_table(kri_scorecard_frame(spark, data_dir, as_of), output_path(spark, data_dir, "kri_scorecard"))
+
+
+def weighted_contribution(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return scoring.weighted_contribution(kri_scorecard_frame(spark, data_dir, as_of))
+
+
+def risk_score_frame(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return scoring.risk_score(kri_scorecard_frame(spark, data_dir, as_of))
+
+
+def risk_score_monthly(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Score every month and slice from its graded KRIs and store the score table."""
+    return write_table(risk_score_frame(spark, data_dir, as_of), output_path(spark, data_dir, "risk_score_monthly"))
+
+
+def risk_trend(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return analysis.risk_trend(risk_score_frame(spark, data_dir, as_of))
+
+
+def risk_drilldown(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return analysis.risk_drilldown(kri_scorecard_frame(spark, data_dir, as_of))
+
+
+def top_drivers(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, k: int = 3) -> DataFrame:
+    return analysis.top_drivers(kri_scorecard_frame(spark, data_dir, as_of), k)
+
+
+def colour_distribution(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return analysis.colour_distribution(kri_scorecard_frame(spark, data_dir, as_of))
+
+
+def top_risk_slices(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, k: int = 10) -> DataFrame:
+    return analysis.top_risk_slices(risk_score_frame(spark, data_dir, as_of), k)
+
+
+def red_kri_streaks(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return analysis.red_kri_streaks(kri_scorecard_frame(spark, data_dir, as_of))
+
+
+def kri_mom_change(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return analysis.kri_mom_change(kri_long(spark, data_dir, as_of))
+
+
+def calibrate_thresholds(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+                         green: float = 0.5, amber: float = 0.85) -> DataFrame:
+    return scoring.calibrate_thresholds(kri_long(spark, data_dir, as_of), green, amber)
+
+
+def calibrate_thresholds_approx(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+                                green: float = 0.5, amber: float = 0.85) -> DataFrame:
+    return scoring.calibrate_thresholds_approx(kri_long(spark, data_dir, as_of), green, amber)
+
+
+def threshold_recalibration(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+                            start: str = "2025-01-01", end: str = "2025-12-01") -> DataFrame:
+    return scoring.threshold_recalibration(
+        kri_long(spark, data_dir, as_of), Tables(spark, data_dir).kri_thresholds, start, end
+    )
