@@ -32,6 +32,9 @@ MAX_BROADCAST_MONTHS = 120_000
 # Last representable day, as days since 1970-01-01 (9999-12-31).
 _MAX_EPOCH_DAY = 2_932_896
 
+# Event columns the backlog reads.
+BACKLOG_COLUMNS = ["event_id", "event_type", "event_date", "close_date", *SLICE, "sla_days", "due_date"]
+
 BACKLOG_MEASURES = ["d_open", "d_over_30", "d_over_sla", "d_overdue", "d_age_base"]
 
 
@@ -128,44 +131,54 @@ def run_starts() -> dict[str, Column]:
     }
 
 
-def delta_structs(
-    starts: dict[str, Column],
-    end: Column,
-    weights: dict[str, dict[str, Column]],
-    measures: list[str],
-    lo: dt.date,
-    hi: dt.date,
-) -> list[Column]:
-    """Start (+) and end (-) delta rows of each run, clipped to the months ``lo`` … ``hi``.
-
-    ``weights[state]`` maps measure names to the value a run of ``state`` adds while it lasts.
-    A start before ``lo`` is moved to ``lo`` (so the running sum at ``lo`` already includes it);
-    runs that begin after ``hi`` or end before they begin are dropped, and an end after ``hi`` is
-    never reached. Returns NULL structs for the rows that do not exist.
+def entry(month: Column, measure: Column | str, value: Column | int) -> Column:
+    """One ledger entry: ``value`` added to ``measure`` in ``month``."""
+    name = F.lit(measure) if isinstance(measure, str) else measure
+    amount = F.lit(value) if isinstance(value, int) else value
+    return F.struct(month.alias("year_month"), name.alias("measure"), amount.cast("bigint").alias("value"))
+
+
+def run_entries(measures: dict[str, list[tuple[Column | str, Column | int]]], lo: dt.date, hi: dt.date) -> list[Column]:
+    """Ledger entries for the runs of each backlog state, clipped to the months ``lo`` … ``hi``.
+
+    ``measures[state]`` lists ``(measure, value)`` pairs a run of ``state`` adds while it lasts (a
+    NULL measure name means the event does not count). Each run gives ``+value`` in its first month
+    and ``-value`` in its close month. A start before ``lo`` is moved to ``lo``, so the running sum
+    at ``lo`` already includes earlier events; runs that start after ``hi`` or end before they
+    start are dropped, and an end after ``hi`` is never reached. Missing entries are NULL.
     """
+    starts = run_starts()
+    end = month_start("close_date")
     lo_c, hi_c = F.lit(lo), F.lit(hi)
     out = []
-    for state, start in starts.items():
-        contrib = weights.get(state)
-        if not contrib:
-            continue
-        a = F.greatest(start, lo_c)
-        valid = start.isNotNull() & (a <= hi_c) & (end.isNull() | (end > a))
-        pos = {m: contrib.get(m, F.lit(0)) for m in measures}
-        neg = {m: -contrib[m] if m in contrib else F.lit(0) for m in measures}
-        out.append(F.when(valid, _ledger_struct(a, pos, measures)))
-        out.append(F.when(valid & end.isNotNull() & (end <= hi_c), _ledger_struct(end, neg, measures)))
+    for state, pairs in measures.items():
+        start = starts[state]
+        first = F.greatest(start, lo_c)
+        runs = start.isNotNull() & (first <= hi_c) & (end.isNull() | (end > first))
+        ends = runs & end.isNotNull() & (end <= hi_c)
+        for measure, value in pairs:
+            amount = F.lit(value) if isinstance(value, int) else value
+            counted = runs if isinstance(measure, str) else runs & measure.isNotNull()
+            out.append(F.when(counted, entry(first, measure, amount)))
+            out.append(F.when(counted & ends, entry(end, measure, -amount)))
     return out
 
 
-def _ledger_struct(month: Column, values: dict[str, Column], measures: list[str]) -> Column:
-    return F.struct(month.alias("year_month"), *[values[m].cast("bigint").alias(m) for m in measures])
+def explode_entries(df: DataFrame, keys: list[str], entries: list[Column]) -> DataFrame:
+    """One row per non-NULL ledger entry: ``keys + year_month, measure, value``."""
+    arr = F.filter(F.array(*entries), lambda x: x.isNotNull())
+    return df.select(*keys, F.explode(arr).alias("_e")).select(*keys, "_e.*")
 
 
-def explode_ledger(df: DataFrame, keys: list[str], structs: list[Column]) -> DataFrame:
-    """Explode per-row ledger structs (NULLs skipped) into ``keys + year_month + measures`` rows."""
-    arr = F.filter(F.array(*structs), lambda x: x.isNotNull())
-    return df.select(*keys, F.explode(arr).alias("_d")).select(*keys, "_d.*")
+def fold_measures(rows: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+    """Sum long ledger rows into one column per measure, per ``keys`` and month.
+
+    A single hash aggregate with a map-side partial step; a measure without entries is NULL.
+    """
+    m = F.col("measure")
+    return rows.groupBy(*keys, "year_month").agg(
+        *[F.sum(F.when(m == name, F.col("value"))).alias(name) for name in measures]
+    )
 
 
 def backlog_ledger(clean: DataFrame, keys: list[str], lo: dt.date, hi: dt.date) -> DataFrame:
@@ -174,16 +187,15 @@ def backlog_ledger(clean: DataFrame, keys: list[str], lo: dt.date, hi: dt.date)
     Measures: ``d_open``, ``d_over_30``, ``d_over_sla``, ``d_overdue`` (counts) and ``d_age_base``
     (sum of event days since 1970, for mean ages).
     """
-    one = F.lit(1)
-    weights = {
-        "open": {"d_open": one, "d_age_base": F.unix_date("event_date")},
-        "over_30": {"d_over_30": one},
-        "over_sla": {"d_over_sla": one},
-        "overdue": {"d_overdue": one},
+    measures = {
+        "open": [("d_open", 1), ("d_age_base", F.unix_date("event_date"))],
+        "over_30": [("d_over_30", 1)],
+        "over_sla": [("d_over_sla", 1)],
+        "overdue": [("d_overdue", 1)],
     }
-    structs = delta_structs(run_starts(), month_start("close_date"), weights, BACKLOG_MEASURES, lo, hi)
-    rows = explode_ledger(clean, keys, structs)
-    return rows.groupBy(*keys, "year_month").agg(*[F.sum(m).alias(m) for m in BACKLOG_MEASURES])
+    rows = explode_entries(clean, keys, run_entries(measures, lo, hi))
+    folded = fold_measures(rows, keys, BACKLOG_MEASURES)
+    return folded.select(*keys, "year_month", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in BACKLOG_MEASURES])
 
 
 def running_levels(ledger: DataFrame, keys: list[str], measures: list[str], hi: dt.date) -> DataFrame:

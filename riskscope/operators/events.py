@@ -15,13 +15,18 @@ from riskscope.functions.columns import as_date
 from riskscope.schemas import DEFAULT_AS_OF, EVENT_COLUMNS
 
 
-def current_events(raw: DataFrame, with_row_count: bool = False) -> DataFrame:
+def current_events(raw: DataFrame, columns: list[str] | None = None, with_row_count: bool = False) -> DataFrame:
     """One row per ``event_id``: its row with the latest ``ingested_at``.
 
     Rows equal in ``event_id`` and ``ingested_at`` are identical, so the choice among ties does
-    not matter. With ``with_row_count`` the result also carries ``feed_rows``, the number of feed
-    rows of the event, from the same aggregate.
+    not matter. ``columns`` limits the carried columns to those a job needs: the latest version is
+    picked from a struct of them, and a narrow struct keeps long free-text columns out of the
+    shuffle. With ``with_row_count`` the result also carries ``feed_rows``, the number of feed rows
+    of the event, from the same aggregate.
     """
+    if columns is not None:
+        keep = ["event_id", *[c for c in columns if c not in ("event_id", "ingested_at")], "ingested_at"]
+        raw = raw.select(*keep)
     others = [c for c in raw.columns if c != "event_id"]
     aggs = [F.max_by(F.struct(*others), "ingested_at").alias("_latest")]
     if with_row_count:
@@ -46,9 +51,17 @@ def clean_predicate(as_of: str = DEFAULT_AS_OF):
     )
 
 
-def events_clean(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The clean event set: current state per event, unusable events removed, all columns kept."""
-    return current_events(raw).where(clean_predicate(as_of)).select(*EVENT_COLUMNS)
+CLEANING_COLUMNS = ["booking_location", "product", "event_date"]
+
+
+def events_clean(raw: DataFrame, as_of: str = DEFAULT_AS_OF, columns: list[str] | None = None) -> DataFrame:
+    """The clean event set: current state per event with unusable events removed.
+
+    All columns are kept unless ``columns`` names the ones a job needs.
+    """
+    wanted = EVENT_COLUMNS if columns is None else [c for c in EVENT_COLUMNS if c in set(columns) | {"event_id"}]
+    carried = list(dict.fromkeys([*wanted, *CLEANING_COLUMNS]))
+    return current_events(raw, carried).where(clean_predicate(as_of)).select(*wanted)
 
 
 def event_key_violations(raw: DataFrame) -> DataFrame:

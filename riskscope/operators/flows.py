@@ -12,6 +12,13 @@ from pyspark.sql import functions as F
 from riskscope.functions.columns import count_where, is_high_severity, month_start
 from riskscope.schemas import GRAIN, SLICE
 
+# Event columns each aggregate reads (the clean event set is narrowed to them before de-duplication).
+EVENT_COUNT_COLUMNS = [
+    "event_id", "event_type", "event_date", *SLICE, "severity", "amount_chf", "mandatory_fields_missing_count",
+    "is_repeat", "is_substantiated",
+]
+CLOSURE_COLUMNS = ["event_id", "event_type", "event_date", "close_date", "status", *SLICE]
+
 
 def monthly_volume(volume_daily: DataFrame) -> DataFrame:
     """Daily transaction and client counts summed per month and slice.

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskscope.functions.columns import kri_rate, month_start
-from riskscope.operators.backlog import calendar_bounds, delta_structs, explode_ledger, month_list, run_starts
+from riskscope.operators.backlog import calendar_bounds, entry, explode_entries, fold_measures, month_list, run_entries
 from riskscope.operators.events import events_clean
 from riskscope.operators.flows import closed_incident_days, monthly_event_counts, monthly_volume
 from riskscope.schemas import DEFAULT_AS_OF, GRAIN, SLICE
@@ -68,34 +68,38 @@ FLOW_MEASURES = [*FLOW_COUNTERS, "substantiated_complaints", "closure_days_sum",
 STOCK_MEASURES = ["open_incidents_over_30", "open_items_over_sla", "overdue_tasks", "kyc_overdue"]
 VOLUME_MEASURES = ["transactions_count", "clients_count", "volume_rows"]
 LEDGER_MEASURES = FLOW_MEASURES + STOCK_MEASURES
+# Event columns the indicators read.
+KRI_EVENT_COLUMNS = [
+    "event_id", "event_type", "event_date", "close_date", "status", *SLICE, "sla_days", "due_date", "is_substantiated",
+]
 
 
-def _flow_struct() -> F.Column:
+def _flow_entries() -> list[F.Column]:
+    """Monthly flow entries of an event, in its event month."""
     t = F.col("event_type")
-    values = {name: (t == typ).cast("bigint") for name, typ in FLOW_COUNTERS.items()}
-    values["substantiated_complaints"] = F.when(t == "Complaint", F.coalesce(F.col("is_substantiated"), F.lit(0)))
+    counter = None
+    for name, typ in FLOW_COUNTERS.items():
+        counter = F.when(t == typ, F.lit(name)) if counter is None else counter.when(t == typ, F.lit(name))
+    month = month_start("event_date")
     days = closed_incident_days()
-    values["closure_days_sum"] = days
-    values["closed_incidents"] = days.isNotNull().cast("bigint")
-    fields = [month_start("event_date").alias("year_month")]
-    fields += [F.coalesce(values.get(m), F.lit(0)).cast("bigint").alias(m) if m in values else F.lit(0).cast("bigint").alias(m)
-               for m in LEDGER_MEASURES]
-    return F.struct(*fields)
+    return [
+        F.when(counter.isNotNull(), entry(month, counter, 1)),
+        F.when(t == "Complaint", entry(month, "substantiated_complaints", F.coalesce(F.col("is_substantiated"), F.lit(0)))),
+        F.when(days.isNotNull(), entry(month, "closure_days_sum", days)),
+        F.when(days.isNotNull(), entry(month, "closed_incidents", 1)),
+    ]
 
 
-def _stock_structs(lo, hi) -> list[F.Column]:
+def _stock_entries(lo, hi) -> list[F.Column]:
+    """Month-end stock entries: runs of the backlog states the indicators count."""
     t = F.col("event_type")
-    one = F.lit(1)
-    zero = F.lit(0)
-    weights = {
-        "over_30": {"open_incidents_over_30": F.when(t == "Incident", one).otherwise(zero)},
-        "over_sla": {"open_items_over_sla": one},
-        "overdue": {
-            "overdue_tasks": F.when(t == "Overdue Task", one).otherwise(zero),
-            "kyc_overdue": F.when(t == "KYC Review Overdue", one).otherwise(zero),
-        },
+    overdue = F.when(t == "Overdue Task", F.lit("overdue_tasks")).when(t == "KYC Review Overdue", F.lit("kyc_overdue"))
+    measures = {
+        "over_30": [(F.when(t == "Incident", F.lit("open_incidents_over_30")), 1)],
+        "over_sla": [("open_items_over_sla", 1)],
+        "overdue": [(overdue, 1)],
     }
-    return delta_structs(run_starts(), month_start("close_date"), weights, LEDGER_MEASURES, lo, hi)
+    return run_entries(measures, lo, hi)
 
 
 def kri_measures(raw: DataFrame, volume_daily: DataFrame, calendar: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -104,32 +108,26 @@ def kri_measures(raw: DataFrame, volume_daily: DataFrame, calendar: DataFrame, a
     Stocks are measured at the grain month's last day for months with a calendar row, else 0.
     """
     lo, hi = calendar_bounds(calendar)
-    clean = events_clean(raw, as_of)
+    clean = events_clean(raw, as_of, KRI_EVENT_COLUMNS)
     # Events with a NULL slice value can reach no grain.
     matchable = clean.where(F.col("region").isNotNull() & F.col("team").isNotNull())
-    structs = [_flow_struct()]
-    if lo is not None:
-        structs += _stock_structs(lo, hi)
-    event_rows = explode_ledger(matchable, SLICE, structs).select(
-        *GRAIN, *LEDGER_MEASURES,
-        *[F.lit(None).cast("bigint").alias(m) for m in ["transactions_count", "clients_count"]],
-        F.lit(0).cast("bigint").alias("volume_rows"),
-    )
-    volume_rows = volume_daily.select(
-        month_start("date").alias("year_month"), *SLICE,
-        *[F.lit(0).cast("bigint").alias(m) for m in LEDGER_MEASURES],
-        F.col("transactions_count").cast("bigint").alias("transactions_count"),
-        F.col("clients_count").cast("bigint").alias("clients_count"),
-        F.lit(1).cast("bigint").alias("volume_rows"),
-    )
-    summed = event_rows.unionByName(volume_rows).groupBy(*GRAIN).agg(
-        *[F.sum(m).alias(m) for m in LEDGER_MEASURES + VOLUME_MEASURES]
+    entries = _flow_entries() + (_stock_entries(lo, hi) if lo is not None else [])
+    event_rows = explode_entries(matchable, SLICE, entries)
+    month = month_start("date")
+    volume_entries = F.array(
+        entry(month, "transactions_count", F.col("transactions_count")),
+        entry(month, "clients_count", F.col("clients_count")),
+        entry(month, "volume_rows", 1),
     )
+    volume_rows = volume_daily.select(*SLICE, F.explode(volume_entries).alias("_e")).select(*SLICE, "_e.*")
+    summed = fold_measures(event_rows.unionByName(volume_rows), SLICE, LEDGER_MEASURES + VOLUME_MEASURES)
     cum = Window.partitionBy(*SLICE).orderBy("year_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     with_stocks = summed.select(
         *GRAIN,
         *FLOW_MEASURES,
-        *VOLUME_MEASURES,
+        "transactions_count",
+        "clients_count",
+        "volume_rows",
         *[F.sum(m).over(cum).alias(m) for m in STOCK_MEASURES],
     ).where(F.col("volume_rows") > 0)
     if lo is None:
@@ -137,12 +135,14 @@ def kri_measures(raw: DataFrame, volume_daily: DataFrame, calendar: DataFrame, a
     else:
         months = month_list(calendar, lo, hi).withColumn("_in_calendar", F.lit(True))
         in_calendar = with_stocks.join(months, "year_month", "left")
+    stock = F.col("_in_calendar")
     return in_calendar.select(
         *GRAIN,
         "transactions_count",
         "clients_count",
-        *FLOW_MEASURES,
-        *[F.when(F.col("_in_calendar"), F.col(m)).otherwise(F.lit(0)).cast("bigint").alias(m) for m in STOCK_MEASURES],
+        *[F.coalesce(F.col(m), F.lit(0)).alias(m) for m in FLOW_MEASURES],
+        *[F.when(stock, F.coalesce(F.col(m), F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias(m)
+          for m in STOCK_MEASURES],
     )
 
 

@@ -41,8 +41,9 @@ def output_path(spark: SparkSession, data_dir: str, table: str) -> str:
 
 # --- the clean event set and its monthly building blocks -------------------------------------------
 
-def events_clean(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return events.events_clean(Tables(spark, data_dir).risk_events, as_of)
+def events_clean(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+                 columns: list[str] | None = None) -> DataFrame:
+    return events.events_clean(Tables(spark, data_dir).risk_events, as_of, columns)
 
 
 def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,11 +51,11 @@ def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_event_counts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return flows.monthly_event_counts(events_clean(spark, data_dir, as_of))
+    return flows.monthly_event_counts(events_clean(spark, data_dir, as_of, flows.EVENT_COUNT_COLUMNS))
 
 
 def incident_closure(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return flows.incident_closure(events_clean(spark, data_dir, as_of))
+    return flows.incident_closure(events_clean(spark, data_dir, as_of, flows.CLOSURE_COLUMNS))
 
 
 def month_ends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,11 +63,13 @@ def month_ends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_items(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return backlog.open_items(events_clean(spark, data_dir, as_of), Tables(spark, data_dir).calendar_days)
+    clean = events_clean(spark, data_dir, as_of, backlog.BACKLOG_COLUMNS)
+    return backlog.open_items(clean, Tables(spark, data_dir).calendar_days)
 
 
 def open_snapshot(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return backlog.open_snapshot(events_clean(spark, data_dir, as_of), Tables(spark, data_dir).calendar_days)
+    clean = events_clean(spark, data_dir, as_of, backlog.BACKLOG_COLUMNS)
+    return backlog.open_snapshot(clean, Tables(spark, data_dir).calendar_days)
 
 
 def open_backlog(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -75,7 +78,8 @@ def open_backlog(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF)
 
 def kri_base(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, data_dir)
-    return indicators.kri_base(events.events_clean(t.risk_events, as_of), t.volume_daily)
+    clean = events.events_clean(t.risk_events, as_of, flows.EVENT_COUNT_COLUMNS)
+    return indicators.kri_base(clean, t.volume_daily)
 
 
 # --- indicators -------------------------------------------------------------------------------------
