@@ -434,3 +434,279 @@ FROM ids i
 LEFT JOIN kri_thresholds t ON t.kri_id = i.kri_id
 LEFT JOIN fresh f ON f.kri_id = i.kri_id
 """
+
+# --- exceptions -------------------------------------------------------------------------------------
+
+OPEN_AT_CUTOFF_CTE = """open_at_cutoff AS (
+  SELECT *, CAST(DATE '2025-12-31' - event_date AS INTEGER) AS age_days
+  FROM clean_events
+  WHERE close_date IS NULL OR close_date > DATE '2025-12-31'
+)"""
+
+FLAGGED_CTE = """flagged AS (
+  SELECT event_id, event_type, event_date, close_date, status, region, booking_location, team, product, severity,
+         amount_chf, sla_days, due_date, mandatory_fields_missing_count, age_days,
+         COALESCE(age_days > sla_days, false) AS over_sla,
+         COALESCE(severity IN ('High', 'Critical'), false) AS high_severity,
+         COALESCE(event_type = 'Overdue Task' AND due_date < DATE '2025-12-31', false) AS overdue_task,
+         COALESCE(mandatory_fields_missing_count > 0, false) AS missing_fields,
+         COALESCE(amount_chf > 250000, false) AS high_amount
+  FROM open_at_cutoff
+)"""
+
+EXCEPTION_CTES = (CURRENT_EVENTS_CTE, CLEAN_EVENTS_CTE, OPEN_AT_CUTOFF_CTE, FLAGGED_CTE)
+
+EXCEPTIONS_AS_OF = _with(*EXCEPTION_CTES) + (
+    "SELECT * FROM flagged WHERE over_sla OR high_severity OR overdue_task OR missing_fields OR high_amount"
+)
+
+_ITEM_COLS = "event_id, event_type, event_date, region, booking_location, team, product, age_days"
+OVER_SLA_ITEMS = _with(*EXCEPTION_CTES) + f"SELECT {_ITEM_COLS}, sla_days FROM flagged WHERE over_sla"
+HIGH_SEVERITY_OPEN_ITEMS = _with(*EXCEPTION_CTES) + f"SELECT {_ITEM_COLS}, severity FROM flagged WHERE high_severity"
+OVERDUE_TASK_ITEMS = _with(*EXCEPTION_CTES) + f"SELECT {_ITEM_COLS}, due_date FROM flagged WHERE overdue_task"
+MISSING_FIELD_ITEMS = _with(*EXCEPTION_CTES) + (
+    f"SELECT {_ITEM_COLS}, mandatory_fields_missing_count FROM flagged WHERE missing_fields"
+)
+HIGH_AMOUNT_ITEMS = _with(*EXCEPTION_CTES) + f"SELECT {_ITEM_COLS}, amount_chf FROM flagged WHERE high_amount"
+
+EXCEPTION_SUMMARY = _with(*EXCEPTION_CTES) + """
+SELECT region, booking_location, team, product,
+       CAST(COUNT(*) AS BIGINT) AS exceptions,
+       CAST(COUNT(*) FILTER (WHERE over_sla) AS BIGINT) AS over_sla,
+       CAST(COUNT(*) FILTER (WHERE high_severity) AS BIGINT) AS high_severity,
+       CAST(COUNT(*) FILTER (WHERE overdue_task) AS BIGINT) AS overdue_task,
+       CAST(COUNT(*) FILTER (WHERE missing_fields) AS BIGINT) AS missing_fields,
+       CAST(COUNT(*) FILTER (WHERE high_amount) AS BIGINT) AS high_amount
+FROM flagged
+WHERE over_sla OR high_severity OR overdue_task OR missing_fields OR high_amount
+GROUP BY ALL
+"""
+
+OPEN_BACKLOG_AGEING = _with(CURRENT_EVENTS_CTE, CLEAN_EVENTS_CTE, OPEN_AT_CUTOFF_CTE) + """
+SELECT region, booking_location, team, product,
+       CASE WHEN age_days <= 30 THEN '0-30' WHEN age_days <= 90 THEN '31-90' WHEN age_days <= 180 THEN '91-180'
+            WHEN age_days <= 365 THEN '181-365' ELSE '>365' END AS age_bucket,
+       CAST(COUNT(*) AS BIGINT) AS items,
+       CAST(SUM(amount_chf) AS DECIMAL(28, 2)) AS amount_chf
+FROM open_at_cutoff
+GROUP BY ALL
+"""
+
+# --- data quality -----------------------------------------------------------------------------------
+
+_DQ_RULES = [
+    ("Missing BookingLocation", "booking_location IS NULL"),
+    ("Missing Product", "product IS NULL"),
+    ("Future EventDate", "event_date > DATE '2025-12-31'"),
+    ("Negative Amount", "amount_chf < 0"),
+    ("Missing Mandatory Fields", "mandatory_fields_missing_count > 0"),
+]
+
+DQ_SUMMARY = _with(CURRENT_EVENTS_CTE) + "SELECT issue, cnt FROM (\n" + "\n  UNION ALL\n".join(
+    f"  SELECT '{label}' AS issue, CAST(COUNT(*) FILTER (WHERE {cond}) AS BIGINT) AS cnt FROM current_events"
+    for label, cond in _DQ_RULES
+) + "\n) ORDER BY cnt DESC, issue"
+
+DQ_ISSUES_LONG = _with(CURRENT_EVENTS_CTE) + "\n  UNION ALL\n".join(
+    f"SELECT event_id, '{label}' AS issue, region, booking_location, team, product, event_date "
+    f"FROM current_events WHERE {cond}"
+    for label, cond in _DQ_RULES
+)
+
+_DQ_ITEM_COLS = "event_id, region, booking_location, team, product, event_date"
+DQ_MISSING_LOCATION = _with(CURRENT_EVENTS_CTE) + f"SELECT {_DQ_ITEM_COLS} FROM current_events WHERE {_DQ_RULES[0][1]}"
+DQ_MISSING_PRODUCT = _with(CURRENT_EVENTS_CTE) + f"SELECT {_DQ_ITEM_COLS} FROM current_events WHERE {_DQ_RULES[1][1]}"
+DQ_FUTURE_EVENT_DATE = _with(CURRENT_EVENTS_CTE) + f"SELECT {_DQ_ITEM_COLS} FROM current_events WHERE {_DQ_RULES[2][1]}"
+DQ_NEGATIVE_AMOUNT = _with(CURRENT_EVENTS_CTE) + (
+    f"SELECT {_DQ_ITEM_COLS}, amount_chf FROM current_events WHERE {_DQ_RULES[3][1]}"
+)
+DQ_MISSING_MANDATORY_FIELDS = _with(CURRENT_EVENTS_CTE) + (
+    f"SELECT {_DQ_ITEM_COLS}, mandatory_fields_missing_count FROM current_events WHERE {_DQ_RULES[4][1]}"
+)
+
+DQ_RAW_VS_CLEAN = _with(CURRENT_EVENTS_CTE, CLEAN_EVENTS_CTE) + """
+SELECT feed_rows, raw_count, clean_count, raw_count - clean_count AS removed_count
+FROM (SELECT CAST((SELECT COUNT(*) FROM risk_events) AS BIGINT) AS feed_rows,
+             CAST((SELECT COUNT(*) FROM current_events) AS BIGINT) AS raw_count,
+             CAST((SELECT COUNT(*) FROM clean_events) AS BIGINT) AS clean_count)
+"""
+
+# Distinct versions are counted over whole rows, so this also checks that rows sharing an event id
+# and arrival time are copies.
+EVENT_KEY_VIOLATIONS = """
+WITH per_id AS (
+  SELECT event_id, CAST(COUNT(*) AS BIGINT) AS row_count, MIN(ingested_at) AS first_ingested_at,
+         MAX(ingested_at) AS last_ingested_at
+  FROM risk_events GROUP BY event_id HAVING COUNT(*) > 1
+),
+versions AS (
+  SELECT event_id, CAST(COUNT(*) AS BIGINT) AS distinct_rows FROM (SELECT DISTINCT * FROM risk_events) GROUP BY event_id
+)
+SELECT p.event_id, p.row_count, v.distinct_rows, p.first_ingested_at, p.last_ingested_at
+FROM per_id p JOIN versions v ON v.event_id IS NOT DISTINCT FROM p.event_id
+"""
+
+LOCATION_REGION_LOOKUP = _with(CURRENT_EVENTS_CTE) + """
+SELECT c.event_id, c.booking_location, c.region, l.region AS dim_region,
+       COALESCE(l.region = c.region, false) AS region_matches
+FROM current_events c
+LEFT JOIN booking_locations l ON l.booking_location = c.booking_location
+"""
+
+VOLUME_QUALITY_REPORT = """
+WITH v AS (
+  SELECT v.*, l.region AS dim_region, l.booking_location IS NOT NULL AS known_loc,
+         t.team IS NOT NULL AS known_team, p.product IS NOT NULL AS known_product
+  FROM volume_daily v
+  LEFT JOIN booking_locations l ON l.booking_location = v.booking_location
+  LEFT JOIN teams t ON t.team = v.team
+  LEFT JOIN products p ON p.product = v.product
+)
+SELECT 'Null slice value' AS issue,
+       CAST(COUNT(*) FILTER (WHERE region IS NULL OR booking_location IS NULL OR team IS NULL OR product IS NULL)
+            AS BIGINT) AS "rows" FROM v
+UNION ALL
+SELECT 'Null count', CAST(COUNT(*) FILTER (WHERE transactions_count IS NULL OR clients_count IS NULL) AS BIGINT) FROM v
+UNION ALL
+SELECT 'Zero transactions', CAST(COUNT(*) FILTER (WHERE transactions_count = 0) AS BIGINT) FROM v
+UNION ALL
+SELECT 'Unknown slice value',
+       CAST(COUNT(*) FILTER (WHERE (booking_location IS NOT NULL AND NOT known_loc) OR (team IS NOT NULL AND NOT known_team)
+                             OR (product IS NOT NULL AND NOT known_product)) AS BIGINT) FROM v
+UNION ALL
+SELECT 'Region mismatch', CAST(COUNT(*) FILTER (WHERE known_loc AND NOT COALESCE(region = dim_region, false)) AS BIGINT)
+FROM v
+UNION ALL
+SELECT 'Repeated row',
+       CAST((SELECT COUNT(*) FROM volume_daily) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM volume_daily)) AS BIGINT)
+"""
+
+SLICE_CONFORMANCE_REPORT = _with(CURRENT_EVENTS_CTE) + """,
+vals AS (
+  SELECT 'booking_location' AS column_name, booking_location AS value FROM current_events
+  UNION ALL SELECT 'team', team FROM current_events
+  UNION ALL SELECT 'product', product FROM current_events
+  UNION ALL SELECT 'event_type', event_type FROM current_events
+  UNION ALL SELECT 'status', status FROM current_events
+  UNION ALL SELECT 'severity', severity FROM current_events
+),
+allowed AS (
+  SELECT 'booking_location' AS column_name, booking_location AS value FROM booking_locations
+  UNION ALL SELECT 'team', team FROM teams
+  UNION ALL SELECT 'product', product FROM products
+  UNION ALL SELECT 'event_type', unnest(['Incident', 'Complaint', 'Processing Error', 'High-Risk Transaction',
+    'Reconciliation Break', 'Limit Breach', 'Data Quality Issue', 'Overdue Task', 'KYC Review Overdue'])
+  UNION ALL SELECT 'status', unnest(['Open', 'Closed'])
+  UNION ALL SELECT 'severity', unnest(['Low', 'Medium', 'High', 'Critical'])
+)
+SELECT column_name, value, CAST(COUNT(*) AS BIGINT) AS events
+FROM vals v
+WHERE value IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM allowed a WHERE a.column_name = v.column_name AND a.value = v.value)
+GROUP BY ALL
+"""
+
+# --- operational reports ----------------------------------------------------------------------------
+
+LATE_ARRIVAL_REPORT = """
+WITH first_rows AS (
+  SELECT * FROM risk_events
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) = 1
+)
+SELECT CAST(date_trunc('month', event_date) AS DATE) AS year_month,
+       CAST(COUNT(*) AS BIGINT) AS events,
+       CAST(COUNT(*) FILTER (WHERE CAST(ingested_at AS DATE) > last_day(event_date) + 5) AS BIGINT) AS late_events,
+       CAST(COUNT(*) FILTER (WHERE CAST(ingested_at AS DATE) > last_day(event_date) + 5) AS DOUBLE) / COUNT(*)
+         AS late_share
+FROM first_rows
+WHERE event_date IS NOT NULL
+GROUP BY 1
+"""
+
+REPEAT_EVENT_RATE = _with(CURRENT_EVENTS_CTE, CLEAN_EVENTS_CTE) + """
+SELECT CAST(date_trunc('month', event_date) AS DATE) AS year_month, region, booking_location, team, product,
+       CAST(COUNT(*) AS BIGINT) AS events,
+       CAST(SUM(COALESCE(is_repeat, 0)) AS BIGINT) AS repeat_events,
+       CAST(SUM(COALESCE(is_repeat, 0)) AS DOUBLE) / COUNT(*) AS repeat_share
+FROM clean_events
+GROUP BY ALL
+"""
+
+LOSS_AMOUNT_BY_REGION_QUARTER = _with(CURRENT_EVENTS_CTE, CLEAN_EVENTS_CTE) + """
+SELECT region, CAST(year(event_date) AS VARCHAR) || 'Q' || CAST(quarter(event_date) AS VARCHAR) AS quarter, event_type,
+       CAST(COUNT(*) AS BIGINT) AS events,
+       CAST(COUNT(amount_chf) AS BIGINT) AS amount_events,
+       CAST(SUM(amount_chf) AS DECIMAL(28, 2)) AS total_amount_chf,
+       MAX(amount_chf) AS max_amount_chf
+FROM clean_events
+GROUP BY ALL
+"""
+
+# Counts every movement directly from its definition, without using the roll-forward identity.
+BACKLOG_ROLLFORWARD = _with(CURRENT_EVENTS_CTE, CLEAN_EVENTS_CTE) + """,
+groups AS (SELECT DISTINCT region, booking_location, team, product FROM clean_events),
+months AS (
+  SELECT DISTINCT CAST(date_trunc('month', date) AS DATE) AS year_month FROM calendar_days WHERE date IS NOT NULL
+),
+grid AS (
+  SELECT g.*, m.year_month, CAST(m.year_month - INTERVAL 1 DAY AS DATE) AS b, last_day(m.year_month) AS d
+  FROM groups g CROSS JOIN months m
+)
+SELECT g.year_month, g.region, g.booking_location, g.team, g.product,
+  CAST(COUNT(e.event_id) FILTER (WHERE e.event_date <= g.b AND (e.close_date IS NULL OR e.close_date > g.b)) AS BIGINT)
+    AS opening,
+  CAST(COUNT(e.event_id) FILTER (WHERE e.event_date > g.b AND e.event_date <= g.d) AS BIGINT) AS opened,
+  CAST(COUNT(e.event_id) FILTER (WHERE ((e.event_date <= g.b AND (e.close_date IS NULL OR e.close_date > g.b))
+                                     OR (e.event_date > g.b AND e.event_date <= g.d))
+                                    AND e.close_date <= g.d) AS BIGINT) AS closed,
+  CAST(COUNT(e.event_id) FILTER (WHERE e.event_date <= g.d AND (e.close_date IS NULL OR e.close_date > g.d)) AS BIGINT)
+    AS closing
+FROM grid g
+LEFT JOIN clean_events e
+  ON e.region IS NOT DISTINCT FROM g.region AND e.booking_location IS NOT DISTINCT FROM g.booking_location
+ AND e.team IS NOT DISTINCT FROM g.team AND e.product IS NOT DISTINCT FROM g.product
+GROUP BY g.year_month, g.region, g.booking_location, g.team, g.product
+"""
+
+SLA_BREACH_RATE_BY_TEAM = _with(CURRENT_EVENTS_CTE, CLEAN_EVENTS_CTE) + """
+SELECT CAST(date_trunc('month', close_date) AS DATE) AS year_month, team,
+       CAST(COUNT(*) AS BIGINT) AS closed_events,
+       CAST(COUNT(*) FILTER (WHERE close_date - event_date > sla_days) AS BIGINT) AS closed_late,
+       CAST(COUNT(*) FILTER (WHERE close_date - event_date > sla_days) AS DOUBLE) / COUNT(*) AS late_share
+FROM clean_events
+WHERE close_date IS NOT NULL
+GROUP BY ALL
+"""
+
+CLOSURE_TIME_PERCENTILES = _with(CURRENT_EVENTS_CTE, CLEAN_EVENTS_CTE) + """
+SELECT event_type, CAST(year(event_date) AS VARCHAR) || 'Q' || CAST(quarter(event_date) AS VARCHAR) AS quarter,
+       CAST(COUNT(*) AS BIGINT) AS closed_events,
+       AVG(CAST(close_date - event_date AS DOUBLE)) AS mean_days,
+       CAST(quantile_cont(close_date - event_date, 0.5) AS DOUBLE) AS p50_days,
+       CAST(quantile_cont(close_date - event_date, 0.9) AS DOUBLE) AS p90_days
+FROM clean_events
+WHERE close_date IS NOT NULL
+GROUP BY ALL
+"""
+
+TOP_ROOT_CAUSES = _with(CURRENT_EVENTS_CTE) + """
+SELECT event_type, CAST(rank AS INTEGER) AS rank, root_cause, events
+FROM (
+  SELECT event_type, root_cause, CAST(COUNT(*) AS BIGINT) AS events,
+         row_number() OVER (PARTITION BY event_type ORDER BY COUNT(*) DESC, root_cause) AS rank
+  FROM current_events
+  WHERE root_cause IS NOT NULL
+  GROUP BY event_type, root_cause
+)
+WHERE rank <= 5
+"""
+
+CALENDAR_BUILD = """
+SELECT CAST(d AS DATE) AS date, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+       strftime(d, '%b') AS month_name,
+       CAST(year(d) AS VARCHAR) || 'Q' || CAST(quarter(d) AS VARCHAR) AS quarter,
+       CAST(weekofyear(d) AS INTEGER) AS week
+FROM range((SELECT CAST(MIN(date) AS TIMESTAMP) FROM calendar_days),
+           (SELECT CAST(MAX(date) AS TIMESTAMP) FROM calendar_days) + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)
+"""
+

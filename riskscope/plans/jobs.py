@@ -8,9 +8,12 @@ the table read back, which also cuts the lineage for anything built on top of it
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskscope.operators import analysis, backlog, events, flows, indicators, scoring
-from riskscope.schemas import DEFAULT_AS_OF
+from riskscope.operators import (
+    analysis, backlog, events, exceptions, flows, indicators, quality, reports, scoring,
+)
+from riskscope.schemas import DEFAULT_AS_OF, SLICE
 from riskscope.session import dataset_dir
 from riskscope.sources.tables import Tables
 
@@ -199,3 +202,161 @@ def threshold_recalibration(spark: SparkSession, data_dir: str, as_of: str = DEF
     return scoring.threshold_recalibration(
         kri_long(spark, data_dir, as_of), Tables(spark, data_dir).kri_thresholds, start, end
     )
+
+
+# --- exceptions -------------------------------------------------------------------------------------
+
+def _exception_events(spark: SparkSession, data_dir: str, as_of: str) -> DataFrame:
+    return events_clean(spark, data_dir, as_of, exceptions.EXCEPTION_EVENT_COLUMNS)
+
+
+def exceptions_frame(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+                     amount_limit: int = exceptions.DEFAULT_AMOUNT_LIMIT) -> DataFrame:
+    return exceptions.exceptions_as_of(_exception_events(spark, data_dir, as_of), as_of, amount_limit)
+
+
+def exceptions_as_of(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+                     amount_limit: int = exceptions.DEFAULT_AMOUNT_LIMIT) -> DataFrame:
+    """List the open exceptions at ``as_of`` and store them."""
+    return write_table(exceptions_frame(spark, data_dir, as_of, amount_limit),
+                       output_path(spark, data_dir, "exceptions_as_of"))
+
+
+def _items(rule: str):
+    def job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+            amount_limit: int = exceptions.DEFAULT_AMOUNT_LIMIT) -> DataFrame:
+        return exceptions.flagged_items(_exception_events(spark, data_dir, as_of), rule, as_of, amount_limit)
+
+    job.__name__ = f"{rule}_items"
+    job.__doc__ = f"Clean events open at the cut-off whose ``{rule}`` rule is true."
+    return job
+
+
+over_sla_items = _items("over_sla")
+high_severity_open_items = _items("high_severity")
+overdue_task_items = _items("overdue_task")
+missing_field_items = _items("missing_fields")
+high_amount_items = _items("high_amount")
+
+
+def exception_summary(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return exceptions.exception_summary(exceptions_frame(spark, data_dir, as_of))
+
+
+def open_backlog_ageing(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    clean = events_clean(spark, data_dir, as_of, ["event_id", "event_date", "close_date", *SLICE, "amount_chf"])
+    return exceptions.open_backlog_ageing(clean, as_of)
+
+
+# --- data quality -----------------------------------------------------------------------------------
+
+def _current_for_dq(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.current_events(Tables(spark, data_dir).risk_events, quality.DQ_COLUMNS)
+
+
+def dq_summary_frame(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return quality.dq_summary(_current_for_dq(spark, data_dir), as_of)
+
+
+def dq_summary(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Count the events breaking each data-quality rule and store the summary."""
+    stored = write_table(dq_summary_frame(spark, data_dir, as_of), output_path(spark, data_dir, "dq_summary"))
+    return stored.orderBy(F.desc("cnt"), F.asc("issue"))
+
+
+def dq_issues_frame(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return quality.dq_issues_long(_current_for_dq(spark, data_dir), as_of)
+
+
+def dq_issues_long(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """List every current event with each rule it breaks and store the record-level table."""
+    return write_table(dq_issues_frame(spark, data_dir, as_of), output_path(spark, data_dir, "dq_issues_long"))
+
+
+def dq_raw_vs_clean(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return quality.dq_raw_vs_clean(Tables(spark, data_dir).risk_events, as_of)
+
+
+def _rule_items(rule: str, extra: list[str] | None = None):
+    def job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+        return quality.dq_rule_items(_current_for_dq(spark, data_dir), rule, as_of, extra)
+
+    job.__name__ = "dq_items"
+    job.__doc__ = f"Current events breaking the rule '{rule}'."
+    return job
+
+
+dq_missing_location = _rule_items(quality.MISSING_LOCATION)
+dq_missing_product = _rule_items(quality.MISSING_PRODUCT)
+dq_future_event_date = _rule_items(quality.FUTURE_DATE)
+dq_negative_amount = _rule_items(quality.NEGATIVE_AMOUNT, ["amount_chf"])
+dq_missing_mandatory_fields = _rule_items(quality.MISSING_FIELDS, ["mandatory_fields_missing_count"])
+
+
+def event_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.event_key_violations(Tables(spark, data_dir).risk_events)
+
+
+def location_region_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    current = events.current_events(t.risk_events, ["booking_location", "region"])
+    return quality.location_region_lookup(current, t.booking_locations)
+
+
+def volume_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return quality.volume_quality_report(t.volume_daily, t.booking_locations, t.teams, t.products)
+
+
+def slice_conformance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    current = events.current_events(t.risk_events, quality.CONFORMANCE_COLUMNS)
+    return quality.slice_conformance_report(current, t.booking_locations, t.teams, t.products)
+
+
+# --- operational reports ----------------------------------------------------------------------------
+
+def late_arrival_report(spark: SparkSession, data_dir: str, grace_days: int = 5) -> DataFrame:
+    return reports.late_arrival_report(Tables(spark, data_dir).risk_events, grace_days)
+
+
+def repeat_event_rate(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return reports.repeat_event_rate(events_clean(spark, data_dir, as_of, ["event_date", *SLICE, "is_repeat"]))
+
+
+def loss_amount_by_region_quarter(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    clean = events_clean(spark, data_dir, as_of, ["event_date", "region", "event_type", "amount_chf"])
+    return reports.loss_amount_by_region_quarter(clean)
+
+
+def backlog_rollforward(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    clean = events_clean(spark, data_dir, as_of, ["event_date", "close_date", *SLICE])
+    return reports.backlog_rollforward(clean, Tables(spark, data_dir).calendar_days)
+
+
+def sla_breach_rate_by_team(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    clean = events_clean(spark, data_dir, as_of, ["event_date", "close_date", "team", "sla_days"])
+    return reports.sla_breach_rate_by_team(clean)
+
+
+def closure_time_percentiles(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    clean = events_clean(spark, data_dir, as_of, ["event_type", "event_date", "close_date"])
+    return reports.closure_time_percentiles(clean)
+
+
+def closure_time_percentiles_approx(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    clean = events_clean(spark, data_dir, as_of, ["event_type", "event_date", "close_date"])
+    return reports.closure_time_percentiles_approx(clean)
+
+
+def distinct_events_monthly_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.distinct_events_monthly_approx(Tables(spark, data_dir).risk_events)
+
+
+def top_root_causes(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    current = events.current_events(Tables(spark, data_dir).risk_events, ["event_type", "root_cause"])
+    return reports.top_root_causes(current, k)
+
+
+def calendar_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.calendar_build(Tables(spark, data_dir).calendar_days)
