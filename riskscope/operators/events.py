@@ -15,20 +15,22 @@ from riskscope.functions.columns import as_date
 from riskscope.schemas import DEFAULT_AS_OF, EVENT_COLUMNS
 
 
-def current_events(raw: DataFrame, columns: list[str] | None = None, with_row_count: bool = False) -> DataFrame:
+def current_events(raw: DataFrame, columns: list[str] | None = None, with_row_count: bool = False,
+                   earliest: bool = False) -> DataFrame:
     """One row per ``event_id``: its row with the latest ``ingested_at``.
 
     Rows equal in ``event_id`` and ``ingested_at`` are identical, so the choice among ties does
     not matter. ``columns`` limits the carried columns to those a job needs: the latest version is
     picked from a struct of them, and a narrow struct keeps long free-text columns out of the
     shuffle. With ``with_row_count`` the result also carries ``feed_rows``, the number of feed rows
-    of the event, from the same aggregate.
+    of the event, from the same aggregate. With ``earliest`` the first version is kept instead.
     """
     if columns is not None:
         keep = ["event_id", *[c for c in columns if c not in ("event_id", "ingested_at")], "ingested_at"]
         raw = raw.select(*keep)
     others = [c for c in raw.columns if c != "event_id"]
-    aggs = [F.max_by(F.struct(*others), "ingested_at").alias("_latest")]
+    pick = F.min_by if earliest else F.max_by
+    aggs = [pick(F.struct(*others), "ingested_at").alias("_latest")]
     if with_row_count:
         aggs.append(F.count(F.lit(1)).alias("feed_rows"))
     out = raw.groupBy("event_id").agg(*aggs)

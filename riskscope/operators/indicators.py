@@ -102,10 +102,13 @@ def _stock_entries(lo, hi) -> list[F.Column]:
     return run_entries(measures, lo, hi)
 
 
-def kri_measures(raw: DataFrame, volume_daily: DataFrame, calendar: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def kri_measures(raw: DataFrame, volume_daily: DataFrame, calendar: DataFrame, as_of: str = DEFAULT_AS_OF,
+                 month: str | None = None) -> DataFrame:
     """Per volume grain: both denominators, every KRI numerator and the incident closure sums.
 
     Stocks are measured at the grain month's last day for months with a calendar row, else 0.
+    With ``month`` (a month's first day) only that month's grains are computed: volume rows are
+    pruned at the scan and ledger entries after that month are dropped before aggregating.
     """
     lo, hi = calendar_bounds(calendar)
     clean = events_clean(raw, as_of, KRI_EVENT_COLUMNS)
@@ -113,6 +116,10 @@ def kri_measures(raw: DataFrame, volume_daily: DataFrame, calendar: DataFrame, a
     matchable = clean.where(F.col("region").isNotNull() & F.col("team").isNotNull())
     entries = _flow_entries() + (_stock_entries(lo, hi) if lo is not None else [])
     event_rows = explode_entries(matchable, SLICE, entries)
+    if month is not None:
+        first = F.lit(month).cast("date")
+        event_rows = event_rows.where(F.col("year_month") <= first)
+        volume_daily = volume_daily.where(F.col("date").between(first, F.last_day(first)))
     month = month_start("date")
     volume_entries = F.array(
         entry(month, "transactions_count", F.col("transactions_count")),
@@ -159,9 +166,10 @@ def kri_values(measures: DataFrame, keys: list[str]) -> DataFrame:
     return measures.select(*keys, *cols)
 
 
-def kri_monthly(raw: DataFrame, volume_daily: DataFrame, calendar: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def kri_monthly(raw: DataFrame, volume_daily: DataFrame, calendar: DataFrame, as_of: str = DEFAULT_AS_OF,
+                month: str | None = None) -> DataFrame:
     """The 13 KRIs for every month and slice with business volume (exactly one row per grain)."""
-    return kri_values(kri_measures(raw, volume_daily, calendar, as_of), GRAIN)
+    return kri_values(kri_measures(raw, volume_daily, calendar, as_of, month), GRAIN)
 
 
 def single_kri(kri_id: str, raw: DataFrame, volume_daily: DataFrame, calendar: DataFrame,

@@ -710,3 +710,76 @@ FROM range((SELECT CAST(MIN(date) AS TIMESTAMP) FROM calendar_days),
            (SELECT CAST(MAX(date) AS TIMESTAMP) FROM calendar_days) + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)
 """
 
+
+# --- loads, views, deliveries and streams -----------------------------------------------------------
+
+LOAD_RISK_EVENTS = """
+SELECT event_id, event_type, event_date, close_date, status, booking_location, region, team, product, severity,
+       root_cause, amount_chf, is_repeat, mandatory_fields_missing_count, sla_days, due_date, is_substantiated,
+       client_segment, source_system, ingested_at
+FROM risk_events WHERE event_id IS NOT NULL AND ingested_at IS NOT NULL
+"""
+
+LOAD_VOLUME_DAILY = """
+SELECT date, region, booking_location, team, product, transactions_count, clients_count
+FROM volume_daily WHERE date IS NOT NULL
+"""
+
+LOAD_REFERENCE_TABLES = "\nUNION ALL\n".join(
+    f"""SELECT '{table}' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count,
+       CAST(COUNT(*) FILTER (WHERE {key} IS NULL) AS BIGINT) AS null_key_rows,
+       CAST((SELECT COUNT(*) FROM (SELECT {key} FROM {table} WHERE {key} IS NOT NULL GROUP BY {key} HAVING COUNT(*) > 1))
+            AS BIGINT) AS repeated_key_values
+FROM {table}"""
+    for table, key in [("kri_thresholds", "kri_id"), ("calendar_days", "date"),
+                       ("booking_locations", "booking_location"), ("teams", "team"), ("products", "product")]
+)
+
+CURRENT_EVENT_STATE = _with(CURRENT_EVENTS_CTE) + "SELECT * FROM current_events"
+
+MONTHLY_CLOSE_RUN = _with(*SCORE_CTES, RISK_SCORE_CTE) + (
+    "SELECT * FROM risk_score WHERE year_month = DATE '2025-12-01'"
+)
+
+REPORT_EXPORT = _with(*SCORE_CTES, RISK_SCORE_CTE, *EXCEPTION_CTES[2:]) + """
+SELECT 'kri_long_graded' AS dataset, CAST((SELECT COUNT(*) FROM kri_scorecard) AS BIGINT) AS row_count
+UNION ALL SELECT 'risk_scores', CAST((SELECT COUNT(*) FROM risk_score) AS BIGINT)
+UNION ALL SELECT 'exceptions', CAST((SELECT COUNT(*) FROM flagged
+                                     WHERE over_sla OR high_severity OR overdue_task OR missing_fields OR high_amount)
+                                    AS BIGINT)
+UNION ALL SELECT 'dq_summary', CAST(5 AS BIGINT)
+UNION ALL SELECT 'dq_issues', CAST((SELECT SUM(n) FROM (""" + "\n  UNION ALL\n".join(
+    f"SELECT COUNT(*) AS n FROM current_events WHERE {cond}" for _, cond in _DQ_RULES
+) + """)) AS BIGINT)
+"""
+
+STREAM_DQ_COUNTS = "\nUNION ALL\n".join(
+    f"SELECT CAST(ingested_at AS DATE) AS arrival_date, '{label}' AS issue, CAST(COUNT(*) AS BIGINT) AS \"rows\" "
+    f"FROM risk_events WHERE {cond} GROUP BY 1"
+    for label, cond in _DQ_RULES
+)
+
+STREAM_LATE_ARRIVALS = """
+SELECT CAST(date_trunc('month', ingested_at) AS DATE) AS year_month,
+       CAST(COUNT(*) AS BIGINT) AS "rows",
+       CAST(COUNT(*) FILTER (WHERE event_date IS NOT NULL AND CAST(ingested_at AS DATE) - event_date > 30) AS BIGINT)
+         AS late_rows,
+       MIN(event_date) FILTER (WHERE event_date IS NOT NULL AND CAST(ingested_at AS DATE) - event_date > 30)
+         AS oldest_late_event_date
+FROM risk_events
+GROUP BY 1
+"""
+
+STREAM_ARRIVALS_BY_SOURCE = """
+SELECT CAST(date_trunc('day', ingested_at) AS TIMESTAMP) AS window_start, source_system,
+       CAST(COUNT(*) AS BIGINT) AS "rows", CAST(COUNT(DISTINCT event_id) AS BIGINT) AS events
+FROM risk_events
+GROUP BY 1, 2
+"""
+
+STREAM_EXCEPTION_ALERTS = """
+SELECT event_id, ingested_at AS alert_at, event_type, severity, amount_chf, booking_location
+FROM risk_events
+WHERE status = 'Open' AND (severity IN ('High', 'Critical') OR amount_chf > 250000)
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) = 1
+"""
