@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from riskscope.functions.columns import kri_rate, month_start
 from riskscope.operators.backlog import calendar_bounds, entry, explode_entries, fold_measures, month_list, run_entries
-from riskscope.operators.events import events_clean
+from riskscope.operators.events import clean_predicate, events_clean
 from riskscope.operators.flows import closed_incident_days, monthly_event_counts, monthly_volume
 from riskscope.schemas import DEFAULT_AS_OF, GRAIN, SLICE
 
@@ -103,15 +103,20 @@ def _stock_entries(lo, hi) -> list[F.Column]:
 
 
 def kri_measures(raw: DataFrame, volume_daily: DataFrame, calendar: DataFrame, as_of: str = DEFAULT_AS_OF,
-                 month: str | None = None) -> DataFrame:
+                 month: str | None = None, current: bool = False) -> DataFrame:
     """Per volume grain: both denominators, every KRI numerator and the incident closure sums.
 
     Stocks are measured at the grain month's last day for months with a calendar row, else 0.
     With ``month`` (a month's first day) only that month's grains are computed: volume rows are
-    pruned at the scan and ledger entries after that month are dropped before aggregating.
+    pruned at the scan and ledger entries after that month are dropped before aggregating. With
+    ``current`` the input already holds one current row per event (a curated table), so the
+    de-duplication step is skipped.
     """
     lo, hi = calendar_bounds(calendar)
-    clean = events_clean(raw, as_of, KRI_EVENT_COLUMNS)
+    if current:
+        clean = raw.where(clean_predicate(as_of)).select(*KRI_EVENT_COLUMNS)
+    else:
+        clean = events_clean(raw, as_of, KRI_EVENT_COLUMNS)
     # Events with a NULL slice value can reach no grain.
     matchable = clean.where(F.col("region").isNotNull() & F.col("team").isNotNull())
     entries = _flow_entries() + (_stock_entries(lo, hi) if lo is not None else [])
@@ -167,9 +172,9 @@ def kri_values(measures: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def kri_monthly(raw: DataFrame, volume_daily: DataFrame, calendar: DataFrame, as_of: str = DEFAULT_AS_OF,
-                month: str | None = None) -> DataFrame:
+                month: str | None = None, current: bool = False) -> DataFrame:
     """The 13 KRIs for every month and slice with business volume (exactly one row per grain)."""
-    return kri_values(kri_measures(raw, volume_daily, calendar, as_of, month), GRAIN)
+    return kri_values(kri_measures(raw, volume_daily, calendar, as_of, month, current), GRAIN)
 
 
 def single_kri(kri_id: str, raw: DataFrame, volume_daily: DataFrame, calendar: DataFrame,

@@ -92,10 +92,10 @@ def check_files(spark: SparkSession, files: list[str], schema: T.StructType, fmt
 
 def list_files(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> list[str]:
     """Files under ``path`` (a file or a folder) in the given format."""
-    reader = spark.read.schema(schema)
+    reader = spark.read.schema(schema).option("recursiveFileLookup", "true")
     if fmt == "csv":
-        return reader.option("pathGlobFilter", "*.csv").csv(path).inputFiles()
-    return reader.option("pathGlobFilter", "*.parquet").parquet(path).inputFiles()
+        return sorted(reader.option("pathGlobFilter", "*.csv").csv(path).inputFiles())
+    return sorted(reader.option("pathGlobFilter", "*.parquet").parquet(path).inputFiles())
 
 
 def _read_rows(spark: SparkSession, files: list[str], schema: T.StructType, fmt: str) -> DataFrame:
@@ -143,11 +143,14 @@ def load_table(spark: SparkSession, name: str, source: str, out_dir: str, fmt: s
         empty = spark.createDataFrame([], schema).select(*columns).withColumn("source_file", F.lit(None).cast("string"))
         empty = empty.withColumn("reason", F.lit(None).cast("string")).withColumn("load_status", F.lit(VALID))
         empty.write.mode("overwrite").partitionBy("load_status").parquet(dataset)
-    stored = spark.read.parquet(dataset)
     out_schema = T.StructType([schema[c] for c in columns])
+    stored_schema = T.StructType([*out_schema.fields, T.StructField("source_file", T.StringType()),
+                                  T.StructField("reason", T.StringType()), T.StructField("load_status", T.StringType())])
+    stored = spark.read.schema(stored_schema).parquet(dataset)
     table = stored.where(F.col("load_status") == VALID).select(*[F.col(f.name).cast(f.dataType) for f in out_schema])
     quarantine = stored.where(F.col("load_status") == QUARANTINE).drop("load_status")
-    return {"table": table, "quarantine": quarantine, "rejected_files": spark.read.parquet(rejected_path)}
+    rejected_files = spark.read.schema("source_file string, reason string").parquet(rejected_path)
+    return {"table": table, "quarantine": quarantine, "rejected_files": rejected_files}
 
 
 def load_reference_tables(spark: SparkSession, sources: dict[str, str], out_dir: str, fmt: str = "parquet") -> DataFrame:
