@@ -120,3 +120,16 @@ def red_kri_streaks(scorecard: DataFrame) -> DataFrame:
         F.col("_best.run_len").alias("longest_red_run"),
         F.col("_best.run_end").alias("longest_run_end"),
     )
+
+
+def kri_red_transitions(scorecard: DataFrame) -> DataFrame:
+    """KRIs graded Red in a month after Green or Amber in the same slice's previous calendar month.
+
+    These are the escalations of the month: indicators that crossed their amber limit since the last
+    report. Slice values are compared with NULL equal to NULL.
+    """
+    prev, _ = _previous_month("traffic_light", [*SLICE, "kri_id"])
+    graded = scorecard.select(*GRAIN, "kri_id", "kri_value", "traffic_light", prev.alias("previous_colour"))
+    return graded.where((F.col("traffic_light") == RED) & F.col("previous_colour").isin(GREEN, AMBER)).select(
+        *GRAIN, "kri_id", "kri_value", "previous_colour"
+    )

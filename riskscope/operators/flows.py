@@ -65,3 +65,17 @@ def incident_closure(clean: DataFrame) -> DataFrame:
         .agg(F.avg(days).alias("avg_incident_closure_days"))
         .select(*GRAIN, "avg_incident_closure_days")
     )
+
+
+def volume_coverage_gaps(clean: DataFrame, volume_daily: DataFrame) -> DataFrame:
+    """Clean events whose month and slice have no business volume, so they reach no indicator.
+
+    Counted per event month and slice as stored; slices with a NULL value never match a volume grain
+    and are listed too.
+    """
+    events = clean.groupBy(month_start("event_date").alias("year_month"), *SLICE).agg(
+        F.count(F.lit(1)).alias("events")
+    )
+    grains = monthly_volume(volume_daily).select(*GRAIN)
+    cond = [events[c] == grains[c] for c in GRAIN]
+    return events.join(grains, cond, "left_anti")

@@ -783,3 +783,28 @@ FROM risk_events
 WHERE status = 'Open' AND (severity IN ('High', 'Critical') OR amount_chf > 250000)
 QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) = 1
 """
+
+# --- escalation and coverage ------------------------------------------------------------------------
+
+KRI_RED_TRANSITIONS = _with(*SCORE_CTES) + """
+SELECT s.year_month, s.region, s.booking_location, s.team, s.product, s.kri_id, s.kri_value,
+       p.traffic_light AS previous_colour
+FROM kri_scorecard s
+JOIN kri_scorecard p
+  ON p.region IS NOT DISTINCT FROM s.region AND p.booking_location IS NOT DISTINCT FROM s.booking_location
+ AND p.team IS NOT DISTINCT FROM s.team AND p.product IS NOT DISTINCT FROM s.product AND p.kri_id = s.kri_id
+ AND p.year_month = CAST(s.year_month - INTERVAL 1 MONTH AS DATE)
+WHERE s.traffic_light = 'Red' AND p.traffic_light IN ('Green', 'Amber')
+"""
+
+VOLUME_COVERAGE_GAPS = _with(CURRENT_EVENTS_CTE, CLEAN_EVENTS_CTE, MONTHLY_VOLUME_CTE) + """
+SELECT CAST(date_trunc('month', e.event_date) AS DATE) AS year_month, e.region, e.booking_location, e.team, e.product,
+       CAST(COUNT(*) AS BIGINT) AS events
+FROM clean_events e
+WHERE NOT EXISTS (
+  SELECT 1 FROM monthly_volume v
+  WHERE v.year_month = CAST(date_trunc('month', e.event_date) AS DATE) AND v.region = e.region
+    AND v.booking_location = e.booking_location AND v.team = e.team AND v.product = e.product
+)
+GROUP BY ALL
+"""

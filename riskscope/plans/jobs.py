@@ -360,3 +360,14 @@ def top_root_causes(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
 
 def calendar_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.calendar_build(Tables(spark, data_dir).calendar_days)
+
+
+# --- escalation and coverage ------------------------------------------------------------------------
+
+def kri_red_transitions(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return analysis.kri_red_transitions(kri_scorecard_frame(spark, data_dir, as_of))
+
+
+def volume_coverage_gaps(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    clean = events_clean(spark, data_dir, as_of, ["event_id", "event_date", *SLICE])
+    return flows.volume_coverage_gaps(clean, Tables(spark, data_dir).volume_daily)

@@ -24,6 +24,8 @@ CASES = [
     ("red_kri_streaks", jobs.red_kri_streaks, sql.RED_KRI_STREAKS),
     ("calibrate_thresholds", jobs.calibrate_thresholds, sql.CALIBRATE_THRESHOLDS),
     ("threshold_recalibration", jobs.threshold_recalibration, sql.THRESHOLD_RECALIBRATION),
+    ("kri_red_transitions", jobs.kri_red_transitions, sql.KRI_RED_TRANSITIONS),
+    ("volume_coverage_gaps", jobs.volume_coverage_gaps, sql.VOLUME_COVERAGE_GAPS),
 ]
 
 
