@@ -20,6 +20,7 @@ Two forms are offered:
 from __future__ import annotations
 
 import datetime as dt
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -175,10 +176,14 @@ def fold_measures(rows: DataFrame, keys: list[str], measures: list[str]) -> Data
 
     A single hash aggregate with a map-side partial step; a measure without entries is NULL.
     """
+    return rows.groupBy(*keys, "year_month").agg(*_measure_sums(tuple(measures)))
+
+
+@lru_cache(maxsize=None)
+def _measure_sums(measures: tuple[str, ...]) -> tuple[Column, ...]:
+    # Built once per measure list: every Column built from Python is a round trip to the JVM.
     m = F.col("measure")
-    return rows.groupBy(*keys, "year_month").agg(
-        *[F.sum(F.when(m == name, F.col("value"))).alias(name) for name in measures]
-    )
+    return tuple(F.sum(F.when(m == name, F.col("value"))).alias(name) for name in measures)
 
 
 def backlog_ledger(clean: DataFrame, keys: list[str], lo: dt.date, hi: dt.date) -> DataFrame:
@@ -187,15 +192,20 @@ def backlog_ledger(clean: DataFrame, keys: list[str], lo: dt.date, hi: dt.date)
     Measures: ``d_open``, ``d_over_30``, ``d_over_sla``, ``d_overdue`` (counts) and ``d_age_base``
     (sum of event days since 1970, for mean ages).
     """
+    rows = explode_entries(clean, keys, list(_backlog_entries(lo, hi)))
+    folded = fold_measures(rows, keys, BACKLOG_MEASURES)
+    return folded.select(*keys, "year_month", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in BACKLOG_MEASURES])
+
+
+@lru_cache(maxsize=64)
+def _backlog_entries(lo: dt.date, hi: dt.date) -> tuple[Column, ...]:
     measures = {
         "open": [("d_open", 1), ("d_age_base", F.unix_date("event_date"))],
         "over_30": [("d_over_30", 1)],
         "over_sla": [("d_over_sla", 1)],
         "overdue": [("d_overdue", 1)],
     }
-    rows = explode_entries(clean, keys, run_entries(measures, lo, hi))
-    folded = fold_measures(rows, keys, BACKLOG_MEASURES)
-    return folded.select(*keys, "year_month", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in BACKLOG_MEASURES])
+    return tuple(run_entries(measures, lo, hi))
 
 
 def running_levels(ledger: DataFrame, keys: list[str], measures: list[str], hi: dt.date) -> DataFrame:

@@ -14,6 +14,7 @@ after that works on rows already combined per grain.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,7 +75,10 @@ KRI_EVENT_COLUMNS = [
 ]
 
 
-def _flow_entries() -> list[F.Column]:
+# Expression templates are pure functions of their parameters; each is built once per process, since
+# every Column built from Python is a round trip to the JVM.
+@lru_cache(maxsize=None)
+def _flow_entries() -> tuple[F.Column, ...]:
     """Monthly flow entries of an event, in its event month."""
     t = F.col("event_type")
     counter = None
@@ -82,15 +86,16 @@ def _flow_entries() -> list[F.Column]:
         counter = F.when(t == typ, F.lit(name)) if counter is None else counter.when(t == typ, F.lit(name))
     month = month_start("event_date")
     days = closed_incident_days()
-    return [
+    return (
         F.when(counter.isNotNull(), entry(month, counter, 1)),
         F.when(t == "Complaint", entry(month, "substantiated_complaints", F.coalesce(F.col("is_substantiated"), F.lit(0)))),
         F.when(days.isNotNull(), entry(month, "closure_days_sum", days)),
         F.when(days.isNotNull(), entry(month, "closed_incidents", 1)),
-    ]
+    )
 
 
-def _stock_entries(lo, hi) -> list[F.Column]:
+@lru_cache(maxsize=64)
+def _stock_entries(lo, hi) -> tuple[F.Column, ...]:
     """Month-end stock entries: runs of the backlog states the indicators count."""
     t = F.col("event_type")
     overdue = F.when(t == "Overdue Task", F.lit("overdue_tasks")).when(t == "KYC Review Overdue", F.lit("kyc_overdue"))
@@ -99,7 +104,7 @@ def _stock_entries(lo, hi) -> list[F.Column]:
         "over_sla": [("open_items_over_sla", 1)],
         "overdue": [(overdue, 1)],
     }
-    return run_entries(measures, lo, hi)
+    return tuple(run_entries(measures, lo, hi))
 
 
 def kri_measures(raw: DataFrame, volume_daily: DataFrame, calendar: DataFrame, as_of: str = DEFAULT_AS_OF,
@@ -119,7 +124,7 @@ def kri_measures(raw: DataFrame, volume_daily: DataFrame, calendar: DataFrame, a
         clean = events_clean(raw, as_of, KRI_EVENT_COLUMNS)
     # Events with a NULL slice value can reach no grain.
     matchable = clean.where(F.col("region").isNotNull() & F.col("team").isNotNull())
-    entries = _flow_entries() + (_stock_entries(lo, hi) if lo is not None else [])
+    entries = [*_flow_entries(), *(_stock_entries(lo, hi) if lo is not None else ())]
     event_rows = explode_entries(matchable, SLICE, entries)
     if month is not None:
         first = F.lit(month).cast("date")
@@ -160,6 +165,11 @@ def kri_measures(raw: DataFrame, volume_daily: DataFrame, calendar: DataFrame, a
 
 def kri_values(measures: DataFrame, keys: list[str]) -> DataFrame:
     """The 13 KRI columns from numerators and denominators; zero or NULL denominators give 0."""
+    return measures.select(*keys, *_kri_value_columns())
+
+
+@lru_cache(maxsize=None)
+def _kri_value_columns() -> tuple[F.Column, ...]:
     cols = []
     for k in KRIS:
         if k.denominator is None:
@@ -168,7 +178,7 @@ def kri_values(measures: DataFrame, keys: list[str]) -> DataFrame:
         else:
             value = kri_rate(k.numerator, k.denominator, k.scale)
         cols.append(value.alias(k.column))
-    return measures.select(*keys, *cols)
+    return tuple(cols)
 
 
 def kri_monthly(raw: DataFrame, volume_daily: DataFrame, calendar: DataFrame, as_of: str = DEFAULT_AS_OF,

@@ -9,6 +9,8 @@ and the final ratio is formed before scaling so that all-Red groups score exactl
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,14 @@ GREEN, AMBER, RED = "Green", "Amber", "Red"
 
 def kri_long(kri_monthly: DataFrame) -> DataFrame:
     """One row per grain and indicator (``KRI_01`` … ``KRI_13``), NULL values kept."""
-    pairs = F.array(*[F.struct(F.lit(k.kri_id).alias("kri_id"), F.col(k.column).alias("kri_value")) for k in KRIS])
-    return kri_monthly.select(*GRAIN, F.inline(pairs))
+    return kri_monthly.select(*GRAIN, _kri_pairs())
+
+
+# Expression templates below are built once per process (each Python-built Column is a JVM round trip).
+@lru_cache(maxsize=None)
+def _kri_pairs() -> Column:
+    return F.inline(F.array(*[F.struct(F.lit(k.kri_id).alias("kri_id"), F.col(k.column).alias("kri_value"))
+                              for k in KRIS]))
 
 
 def traffic_light_column(value: Column, greenmax: Column, ambermax: Column, direction: Column) -> Column:
@@ -54,8 +62,14 @@ def grade(long: DataFrame, thresholds: DataFrame) -> DataFrame:
     """
     limits = thresholds.select("kri_id", "greenmax", "ambermax", "weight", "direction")
     joined = long.join(limits, "kri_id", "left")
+    colour, points = _grade_columns()
+    return joined.withColumn("traffic_light", colour).withColumn("points", points)
+
+
+@lru_cache(maxsize=None)
+def _grade_columns() -> tuple[Column, Column]:
     colour = traffic_light_column(F.col("kri_value"), F.col("greenmax"), F.col("ambermax"), F.col("direction"))
-    return joined.withColumn("traffic_light", colour).withColumn("points", points_column(F.col("traffic_light")))
+    return colour, points_column(F.col("traffic_light"))
 
 
 def kri_traffic_light(long: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -83,14 +97,15 @@ def _scored(graded_flag: Column) -> tuple[Column, Column]:
     return weight, contribution
 
 
-def score_aggregates() -> list[Column]:
+@lru_cache(maxsize=None)
+def score_aggregates() -> tuple[Column, Column]:
     """``risk_score`` and ``graded_kris`` over the rows of a group."""
     graded = F.col("points").isNotNull() & F.col("weight").isNotNull()
     weight, contribution = _scored(graded)
     total_w = F.sum(weight).cast("double")
     total_c = F.sum(contribution).cast("double")
     score = F.lit(100.0) * F.try_divide(total_c, total_w)
-    return [score.alias("risk_score"), F.count_if(graded).alias("graded_kris")]
+    return score.alias("risk_score"), F.count_if(graded).alias("graded_kris")
 
 
 def risk_score(scorecard: DataFrame, by: list[str] | None = None) -> DataFrame:
