@@ -34,9 +34,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_path(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read every ``fmt`` file under ``path`` (a file or a folder) as table ``name``."""
+    """Read every ``fmt`` file under ``path`` (a file or a folder, subfolders included) as table ``name``.
+
+    Landing folders are read recursively, so files delivered into dated or numbered subfolders
+    are all picked up.
+    """
     schema, _ = TABLES[name]
-    reader = spark.read.schema(schema)
+    reader = spark.read.schema(schema).option("recursiveFileLookup", "true")
     if fmt == "csv":
         return reader.options(**CSV_OPTIONS).option("pathGlobFilter", "*.csv").csv(path)
     if fmt == "parquet":

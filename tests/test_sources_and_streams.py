@@ -212,15 +212,16 @@ def test_views_show_new_data_after_registering_again(spark, odd_dir, feed, scrat
 
 def test_monthly_close_replaces_only_its_month(spark, odd_dir, scratch_dir):
     out = os.path.join(scratch_dir, "close")
-    nov = delivery.monthly_close_run(spark, odd_dir, "2025-11-01", out)
-    dec = delivery.monthly_close_run(spark, odd_dir, "2025-12-01", out)
+    nov = rows_of(delivery.monthly_close_run(spark, odd_dir, "2025-11-01", out))
+    dec = rows_of(delivery.monthly_close_run(spark, odd_dir, "2025-12-01", out))
     rerun = delivery.monthly_close_run(spark, odd_dir, "2025-12-01", out)
-    assert rows_of(rerun) == rows_of(dec)
+    assert rows_of(rerun) == dec
     stored = spark.read.parquet(os.path.join(out, "risk_score_monthly"))
     counts = {r["year_month"]: r["count"] for r in stored.groupBy("year_month").count().collect()}
-    assert counts == {dt.date(2025, 11, 1): nov.count(), dt.date(2025, 12, 1): dec.count()}
+    assert counts == {dt.date(2025, 11, 1): len(nov), dt.date(2025, 12, 1): len(dec)}
     full = jobs.risk_score_frame(spark, odd_dir).where(F.col("year_month") == F.lit("2025-12-01").cast("date"))
-    assert_same_rows(dec.select(*GRAIN, "risk_score", "graded_kris"), full.columns, [tuple(r) for r in full.collect()])
+    assert_same_rows(rerun.select(*GRAIN, "risk_score", "graded_kris"), full.columns,
+                     [tuple(r) for r in full.collect()])
 
 
 def test_report_export_writes_csv_folders_and_counts_them(spark, odd_dir, scratch_dir):
