@@ -107,29 +107,25 @@ def _stock_entries(lo, hi) -> tuple[F.Column, ...]:
     return tuple(run_entries(measures, lo, hi))
 
 
-def kri_measures(raw: DataFrame, volume_daily: DataFrame, calendar: DataFrame, as_of: str = DEFAULT_AS_OF,
-                 month: str | None = None, current: bool = False) -> DataFrame:
-    """Per volume grain: both denominators, every KRI numerator and the incident closure sums.
+def kri_event_ledger(clean: DataFrame, lo, hi) -> DataFrame:
+    """Ledger entries (``SLICE, year_month, measure, value``) of clean events for the indicators.
 
-    Stocks are measured at the grain month's last day for months with a calendar row, else 0.
-    With ``month`` (a month's first day) only that month's grains are computed: volume rows are
-    pruned at the scan and ledger entries after that month are dropped before aggregating. With
-    ``current`` the input already holds one current row per event (a curated table), so the
-    de-duplication step is skipped.
+    Monthly flow counts land in the event month; month-end stock runs add a start and an end entry,
+    clipped to the calendar months ``lo`` … ``hi``. Events with a NULL slice value can reach no
+    grain and give no entries. Summing entries is additive, so the ledger of a changed event can be
+    replaced by adding its new entries and subtracting its old ones.
     """
-    lo, hi = calendar_bounds(calendar)
-    if current:
-        clean = raw.where(clean_predicate(as_of)).select(*KRI_EVENT_COLUMNS)
-    else:
-        clean = events_clean(raw, as_of, KRI_EVENT_COLUMNS)
-    # Events with a NULL slice value can reach no grain.
     matchable = clean.where(F.col("region").isNotNull() & F.col("team").isNotNull())
     entries = [*_flow_entries(), *(_stock_entries(lo, hi) if lo is not None else ())]
-    event_rows = explode_entries(matchable, SLICE, entries)
-    if month is not None:
-        first = F.lit(month).cast("date")
-        event_rows = event_rows.where(F.col("year_month") <= first)
-        volume_daily = volume_daily.where(F.col("date").between(first, F.last_day(first)))
+    return explode_entries(matchable, SLICE, entries)
+
+
+def kri_measures_from_ledger(event_rows: DataFrame, volume_daily: DataFrame, calendar: DataFrame, lo, hi) -> DataFrame:
+    """Per volume grain: denominators, numerators and closure sums from event ledger entries.
+
+    ``event_rows`` may be raw entries or entries already summed per slice, month and measure.
+    Stocks are measured at the grain month's last day for months with a calendar row, else 0.
+    """
     month = month_start("date")
     volume_entries = F.array(
         entry(month, "transactions_count", F.col("transactions_count")),
@@ -163,6 +159,33 @@ def kri_measures(raw: DataFrame, volume_daily: DataFrame, calendar: DataFrame, a
     )
 
 
+def clean_for_kris(raw: DataFrame, as_of: str = DEFAULT_AS_OF, current: bool = False) -> DataFrame:
+    """The clean events, narrowed to the columns the indicators read.
+
+    With ``current`` the input already holds one current row per event (a curated table), so the
+    de-duplication step is skipped.
+    """
+    if current:
+        return raw.where(clean_predicate(as_of)).select(*KRI_EVENT_COLUMNS)
+    return events_clean(raw, as_of, KRI_EVENT_COLUMNS)
+
+
+def kri_measures(raw: DataFrame, volume_daily: DataFrame, calendar: DataFrame, as_of: str = DEFAULT_AS_OF,
+                 month: str | None = None, current: bool = False) -> DataFrame:
+    """Per volume grain: both denominators, every KRI numerator and the incident closure sums.
+
+    With ``month`` (a month's first day) only that month's grains are computed: volume rows are
+    pruned at the scan and ledger entries after that month are dropped before aggregating.
+    """
+    lo, hi = calendar_bounds(calendar)
+    event_rows = kri_event_ledger(clean_for_kris(raw, as_of, current), lo, hi)
+    if month is not None:
+        first = F.lit(month).cast("date")
+        event_rows = event_rows.where(F.col("year_month") <= first)
+        volume_daily = volume_daily.where(F.col("date").between(first, F.last_day(first)))
+    return kri_measures_from_ledger(event_rows, volume_daily, calendar, lo, hi)
+
+
 def kri_values(measures: DataFrame, keys: list[str]) -> DataFrame:
     """The 13 KRI columns from numerators and denominators; zero or NULL denominators give 0."""
     return measures.select(*keys, *_kri_value_columns())
