@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 3 << 20
+BLOCK_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 #: A random 64-bit value for each byte, the digits of the rolling hash.
 DIGITS = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -87,7 +87,7 @@ class RollingHash:
 
     def __init__(self, values: np.ndarray):
         size = len(values) + 1
-        up, self.down = _powers(max(4 << 20, 1 << size.bit_length()))
+        up, self.down = _powers(max(2 * BLOCK_BYTES, 1 << size.bit_length()))
         self.sums = np.zeros(size, np.uint64)
         np.cumsum(values * up[: size - 1], out=self.sums[1:])
 

@@ -12,29 +12,33 @@ bytes each. Two different stretches among N share a hash with a probability of a
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 #: ``values`` holds the gaps between ascending hashes or, in rows whose stretches are known to be repeats,
 #: how many consecutive starts each entry stands for (empty: one each).
 PACKED = "bucket long, known boolean, base long, values binary, docs binary, starts binary"
+TOGETHER = 500_000
 SPANS = "doc_id long, starts array<long>, ends array<long>"
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Non-negative integers with only as many bytes as the largest needs, byte plane by byte plane."""
+    """Non-negative integers, byte plane by byte plane, compressed; random bits stay as long as they are."""
     values = np.ascontiguousarray(values, dtype="<u8")
     width = (int(values.max()).bit_length() + 7) // 8 if len(values) else 0
-    return len(values).to_bytes(8, "little") + values.view(np.uint8).reshape(-1, 8).T[:width].tobytes()
+    return len(values).to_bytes(8, "little") + zstandard.compress(values.view(np.uint8).reshape(-1, 8).T[:width].tobytes(), 1)
 
 
 def unpack(data: bytes) -> np.ndarray:
     """The integers that ``pack`` stored, as unsigned 64-bit values."""
     count = int.from_bytes(data[:8], "little")
     values = np.zeros((count, 8), np.uint8)
-    if len(data) > 8:
-        planes = np.frombuffer(data, np.uint8, offset=8).reshape(-1, count)
+    if count and (planes := np.frombuffer(zstandard.decompress(data[8:]), np.uint8)).size:
+        planes = planes.reshape(-1, count)
         values[:, : len(planes)] = planes.T
     return values.view("<u8").ravel()
 
@@ -64,12 +68,29 @@ def known_rows(docs: np.ndarray, starts: np.ndarray, slices: int, runs: np.ndarr
     return _rows(home[order], True, None if runs is None else runs[order], docs[order], starts[order])
 
 
-def packed_stretches(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Rows for ``later_stretches`` of one block, whose stretches come in order of document and start."""
+def packed_stretches(parts: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Rows for ``later_stretches`` from (hashes, document ids, starts) of each block.
+
+    The stretches of a block come in order of document and start. Blocks are packed together while that
+    order lasts, up to about ``TOGETHER`` stretches.
+    """
+    held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    for part in parts:
+        if not len(part[0]):
+            continue
+        if held and (part[1][0] < held[-1][1][-1] or sum(len(h) for h, _, _ in held) >= TOGETHER):
+            yield _packed(*map(np.concatenate, zip(*held)), buckets)
+            held = []
+        held.append(part)
+    if held:
+        yield _packed(*map(np.concatenate, zip(*held)), buckets)
+
+
+def _packed(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray, buckets: int) -> pa.RecordBatch:
     order = np.argsort(hashes)
     hashes = hashes[order]
-    heads = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])) if len(hashes) else order
-    firsts = np.minimum.reduceat(order, heads) if len(hashes) else order
+    heads = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+    firsts = np.minimum.reduceat(order, heads)
     later = np.ones(len(hashes), bool)
     later[firsts] = False
     if later.any():  # rows that repeat a document id describe the same stretch, which doesn't precede itself

@@ -5,7 +5,7 @@ earlier start). Every such string contains the seed, among all its substrings of
 is smallest, and equal strings contain it at the same offset. So it is enough to index the suffixes that
 begin at such seeds, about one in 35 bytes.
 
-1. Each block of documents gets the suffix array of its seeds, ordered by their fingerprints, since only
+1. Each batch of documents gets the suffix array of its seeds, ordered by their fingerprints, since only
    equality matters. Fingerprint ranges are dealt over the cluster; each range keeps a logarithmic family of
    arrays. A new array enters as the lowest level and merges with levels of its size or less, as carries do
    in a binary counter. A merge scan finds the suffixes that share a seed.
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,8 @@ from riskscope.session import checkpoint_dir
 SEED = 32
 #: Text bytes whose suffixes one task indexes at a time.
 RANGE_BYTES = 8 << 20
+#: Suffixes that a task sorts into one array.
+TOGETHER = 250_000
 #: A packed suffix array of one block and fingerprint range, or decided suffixes (``edge``: to be hashed string by string).
 LEVEL = "bucket long, known boolean, edge boolean, base long, values binary, docs binary, starts binary, seeds binary, contexts binary"
 
@@ -77,7 +80,7 @@ class Suffixes:
 
 
 def _suffix_array(block: Block, match: int) -> Suffixes:
-    """The suffixes of a block at the seeds on which its strings of ``match`` bytes rest."""
+    """The suffixes of a block, in text order, at the seeds on which its strings of ``match`` bytes rest."""
     size = len(block.data)
     valid = np.zeros(max(0, size - match + 1), bool)
     for start, end in zip(block.offsets[:-1], block.offsets[1:] - match + 1):
@@ -101,9 +104,7 @@ def _suffix_array(block: Block, match: int) -> Suffixes:
     doc = np.searchsorted(block.offsets, edges, "right") - 1
     seeds = hashes[at[edges]] >> np.uint64(16)
     contexts = rolling.stretches(edges, ends - 1 + match)
-    order = np.argsort(seeds)
-    columns = (seeds, contexts, block.ids[doc], edges - block.offsets[doc], ends - edges)
-    return Suffixes(*(c[order] for c in columns), np.zeros(len(order), bool))
+    return Suffixes(seeds, contexts, block.ids[doc], edges - block.offsets[doc], ends - edges, np.zeros(len(seeds), bool))
 
 
 def _level_batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -165,10 +166,10 @@ def _index(slices: int):
     return indexed
 
 
-def _strings(match: int, slices: int):
+def _strings(match: int):
     """Hash the strings of ``match`` bytes that start at the given places of each text."""
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         for batch in batches:
             places = dict(zip(batch.column(0).to_pylist(), zip(batch.column("starts"), batch.column("ends"))))
             for block in text_blocks([batch]):
@@ -180,7 +181,7 @@ def _strings(match: int, slices: int):
                 inside = starts + match <= block.offsets[doc + 1]  # another row with the same id may be shorter
                 starts, doc = starts[inside], doc[inside]
                 hashes = RollingHash(DIGITS[block.data]).stretches(starts, starts + match)
-                yield packed_stretches(hashes, block.ids[doc], starts - block.offsets[doc], slices)
+                yield hashes, block.ids[doc], starts - block.offsets[doc]
 
     return hashed
 
@@ -193,19 +194,26 @@ def repeated_bytes(documents: DataFrame, match: int = 100) -> DataFrame:
     """
     if match < 2 * SEED:
         raise ValueError(f"match must be at least {2 * SEED}")
-    slices = pieces(text_bytes(documents), RANGE_BYTES, 512)
+    slices = pieces(text_bytes(documents), RANGE_BYTES, 256)
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            kept, repeats = _suffix_array(block, match).scanned()
-            yield _level_batch(_array_rows(kept, slices) + _decided(repeats, False, slices))
-
+        held: list[Suffixes] = []
+        for block in chain(text_blocks(batches), [None]):
+            if held and (block is None or sum(len(s.seeds) for s in held) >= TOGETHER):
+                both = Suffixes(*map(np.concatenate, zip(*(vars(s).values() for s in held))))
+                kept, repeats = both[np.argsort(both.seeds)].scanned()
+                yield _level_batch(_array_rows(kept, slices) + _decided(repeats, False, slices))
+                held = []
+            if block is not None:
+                held.append(_suffix_array(block, match))
+
+    hashed = _strings(match)
     checkpoint_dir(documents.sparkSession)
     decided = texts.mapInArrow(arrays, LEVEL).groupBy("bucket").applyInArrow(_index(slices), LEVEL).checkpoint()
     packed = [c.split()[0] for c in PACKED.split(", ")]
     edges = merged_spans(decided.where("edge").select(packed), 1)
-    strings = texts.join(edges, "doc_id").mapInArrow(_strings(match, slices), PACKED)
+    strings = texts.join(edges, "doc_id").mapInArrow(lambda batches: packed_stretches(hashed(batches), slices), PACKED)
     return merged_spans(decided.where("not edge").select(packed).unionByName(later_stretches(strings, slices)), match)
 
 
