@@ -34,9 +34,9 @@ def repeated_windows(documents: DataFrame, window: int = 20) -> DataFrame:
     Documents without repeats have no row; neither have documents of fewer than ``window`` words or rows
     without doc_id.
     """
-    buckets = pieces(text_bytes(documents), RANGE_BYTES, 512)
+    buckets = pieces(text_bytes(documents), RANGE_BYTES, 256)
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         for block in text_blocks(batches):
             starts, ends, words_before = word_bounds(block, IN_WORD)
             words = RollingHash(DIGITS[block.data]).stretches(starts, ends)
@@ -45,10 +45,10 @@ def repeated_windows(documents: DataFrame, window: int = 20) -> DataFrame:
             at = np.arange(len(hashes))
             whole = at + window <= words_before[doc + 1]
             doc, at = doc[whole], at[whole]
-            yield packed_stretches(hashes[whole], block.ids[doc], at - words_before[doc], buckets)
+            yield hashes[whole], block.ids[doc], at - words_before[doc]
 
     rows = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    return merged_spans(later_stretches(rows.mapInArrow(windows, PACKED), buckets), window)
+    return merged_spans(later_stretches(rows.mapInArrow(lambda batches: packed_stretches(windows(batches), buckets), PACKED), buckets), window)
 
 
 def _cut(text: str | None, starts: list[int] | None, ends: list[int] | None) -> tuple[str | None, int, int]:
