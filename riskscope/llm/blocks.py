@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 20
@@ -52,6 +52,12 @@ def text_blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> I
             first = last
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Let Python tasks of this session take rows in small batches, as texts are long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
+
+
 def text_bytes(documents: DataFrame) -> int:
     """UTF-8 bytes of all texts, from which jobs derive how many pieces their data is dealt into."""
     return documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0

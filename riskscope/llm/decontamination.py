@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskscope.llm.blocks import Block, text_blocks, text_bytes, word_bounds
+from riskscope.llm.blocks import Block, small_batches, text_blocks, text_bytes, word_bounds
 
 WORD_BYTES = np.isin(np.arange(256), list(b"0123456789abcdefghijklmnopqrstuvwxyz")) | (np.arange(256) >= 128)
 LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
@@ -188,6 +188,7 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, window: int
     passes over the documents, whose finds are joined by doc_id.
     """
     spark = documents.sparkSession
+    small_batches(spark)
     passes = max(1, -(-text_bytes(benchmark) // PASS_BYTES))
     items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("string"), "text")
 

@@ -18,6 +18,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskscope.llm.blocks import small_batches
+
 BLOCK = 1024
 DICTIONARY_BYTES = 32 << 10
 LEVEL = 3
@@ -131,5 +133,6 @@ def quality_report(spark, data_dir: str) -> DataFrame:
     """Quality score of every document, learned from the labelled ones that aren't held out."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    small_batches(spark)
     scored = documents.select("doc_id", held_out().alias("held_out"), quality_score(fit_quality(documents, labels.where(~held_out()))).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= KEEP_FROM).cast("int"))

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskscope.llm.blocks import DIGITS, Block, RollingHash, pieces, text_blocks, text_bytes
+from riskscope.llm.blocks import DIGITS, Block, RollingHash, pieces, small_batches, text_blocks, text_bytes
 from riskscope.llm.repeats import PACKED, known_rows, later_stretches, merged_spans, pack, packed_stretches, unpack
 from riskscope.session import checkpoint_dir
 
@@ -194,6 +194,7 @@ def repeated_bytes(documents: DataFrame, match: int = 100) -> DataFrame:
     """
     if match < 2 * SEED:
         raise ValueError(f"match must be at least {2 * SEED}")
+    small_batches(documents.sparkSession)
     slices = pieces(text_bytes(documents), RANGE_BYTES, 256)
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 

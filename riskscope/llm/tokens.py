@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskscope.llm.blocks import DIGITS, RollingHash, text_blocks, word_bounds
+from riskscope.llm.blocks import DIGITS, RollingHash, small_batches, text_blocks, word_bounds
 
 #: Tokenizers drop at least these: blanks, tabs, line feeds, vertical tabs, form feeds, carriage returns.
 IN_WORD = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
@@ -131,6 +131,7 @@ def read_definition(name: str, folder: str | None = None) -> str:
 
 def token_report(spark, data_dir: str, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
     """Per document the number of tokens, a digest of their ids and one of the text decoded from them."""
+    small_batches(spark)
     definition = read_definition(tokenizer)
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     encoded = documents.select("doc_id", encode(definition).alias("ids"))

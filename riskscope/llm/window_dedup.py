@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskscope.llm.blocks import DIGITS, RollingHash, pieces, text_blocks, text_bytes, word_bounds
+from riskscope.llm.blocks import DIGITS, RollingHash, pieces, small_batches, text_blocks, text_bytes, word_bounds
 from riskscope.llm.repeats import PACKED, later_stretches, merged_spans, packed_stretches
 
 #: Words are separated by blanks, tabs, line feeds, vertical tabs, form feeds and carriage returns.
@@ -34,6 +34,7 @@ def repeated_windows(documents: DataFrame, window: int = 20) -> DataFrame:
     Documents without repeats have no row; neither have documents of fewer than ``window`` words or rows
     without doc_id.
     """
+    small_batches(documents.sparkSession)
     buckets = pieces(text_bytes(documents), RANGE_BYTES, 256)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
