@@ -1,8 +1,8 @@
 """Subword tokens by way of a table of distinct words.
 
 A tokenizer that drops white space and splits words before merging pieces gives a word the same ids wherever
-it stands. So texts are split into words, each distinct word is encoded once for the table that a task
-keeps, and the ids come back to every position of the word by its place in the table. Decoding looks up
+it stands. So texts are split into words, each distinct word is encoded once for the table that a
+worker keeps, and the ids come back to every position of the word by its place in the table. Decoding looks up
 the piece of every id. No shuffle takes part, and the table has at most ``TABLE_WORDS`` words.
 """
 
@@ -20,7 +20,7 @@ from riskscope.llm.blocks import DIGITS, RollingHash, small_batches, text_blocks
 
 #: Tokenizers drop at least these: blanks, tabs, line feeds, vertical tabs, form feeds, carriage returns.
 IN_WORD = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
-TABLE_WORDS = 1_000_000
+TABLE_WORDS = 2_000_000
 CHUNK = 20_000
 
 
@@ -48,15 +48,15 @@ class WordTable:
         self.ids = np.zeros(0, np.int32)
 
     def add(self, hashes: np.ndarray, words: list[str]) -> None:
-        """Encode new words and take them in."""
+        """Encode new words, given by ascending hashes, and take them in."""
         tokenizer, encoded = _tokenizer(self.definition), []
         for i in range(0, len(words), CHUNK):
             encoded += [e.ids for e in tokenizer.encode_batch_fast(words[i : i + CHUNK], add_special_tokens=False)]
         count = np.fromiter(map(len, encoded), np.int64, len(encoded))
         first = len(self.ids) + np.cumsum(count) - count
         self.ids = np.append(self.ids, np.fromiter((i for ids in encoded for i in ids), np.int32, count.sum()))
-        order = np.argsort(joined := np.append(self.hashes, hashes))
-        self.hashes, self.first, self.count = joined[order], np.append(self.first, first)[order], np.append(self.count, count)[order]
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes, self.first, self.count = np.insert(self.hashes, at, hashes), np.insert(self.first, at, first), np.insert(self.count, at, count)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of every text, as lists."""
@@ -66,7 +66,8 @@ class WordTable:
             starts, ends, before = word_bounds(block, IN_WORD)
             hashes = RollingHash(DIGITS[block.data]).stretches(starts, ends)
             distinct, at, word = np.unique(hashes, return_index=True, return_inverse=True)
-            new = ~np.isin(distinct, self.hashes, assume_unique=True)
+            at_most = max(len(self.hashes) - 1, 0)
+            new = self.hashes[np.minimum(np.searchsorted(self.hashes, distinct), at_most)] != distinct if len(self.hashes) else np.ones(len(distinct), bool)
             if len(self.hashes) + new.sum() > TABLE_WORDS:
                 self.clear()
                 new[:] = True
@@ -81,18 +82,21 @@ class WordTable:
         return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), np.concatenate(parts))
 
 
+@lru_cache(maxsize=1)
+def _table(definition: str) -> WordTable:
+    """The table of this worker process, which its tasks share."""
+    return WordTable(definition)
+
+
 def encode(definition: str, text: Column | str = "text") -> Column:
     """Token ids of whole texts, as the tokenizers library gives them without adding special tokens.
 
     ``definition`` is the JSON of a tokenizer whose pre-tokenizer drops white space. Its truncation and
     padding aren't used. A null text counts as empty and has no ids.
     """
-    tables = []
 
     def ids(texts: pa.Array) -> pa.Array:
-        if not tables:
-            tables.append(WordTable(definition))
-        return tables[0].encode(texts)
+        return _table(definition).encode(texts)
 
     return F.arrow_udf(ids, "array<int>")(text)
 
