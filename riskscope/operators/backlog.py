@@ -28,8 +28,6 @@ from pyspark.sql import functions as F
 from riskscope.functions.columns import month_start
 from riskscope.schemas import SLICE
 
-# Months a calendar may span before its month list is no longer broadcast to every task.
-MAX_BROADCAST_MONTHS = 120_000
 # Last representable day, as days since 1970-01-01 (9999-12-31).
 _MAX_EPOCH_DAY = 2_932_896
 
@@ -55,16 +53,9 @@ def calendar_bounds(calendar: DataFrame) -> tuple[dt.date | None, dt.date | None
     return row["lo"], row["hi"]
 
 
-def months_between(lo: dt.date, hi: dt.date) -> int:
-    return (hi.year - lo.year) * 12 + (hi.month - lo.month) + 1
-
-
-def month_list(calendar: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
-    """The calendar's months, hinted for broadcast when the span proves the list small."""
-    months = calendar_months(calendar)
-    if months_between(lo, hi) <= MAX_BROADCAST_MONTHS:
-        months = F.broadcast(months)
-    return months
+def month_list(calendar: DataFrame) -> DataFrame:
+    """The calendar's months for a broadcast; dates from year 1 to 9999 have 119,988 months at most."""
+    return F.broadcast(calendar_months(calendar))
 
 
 def open_items(clean: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -85,7 +76,7 @@ def open_items(clean: DataFrame, calendar: DataFrame) -> DataFrame:
         "event_id", "event_type", "event_date", "sla_days", "due_date", *SLICE,
         F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("year_month"),
     )
-    joined = expanded.join(month_list(calendar, lo, hi), "year_month")
+    joined = expanded.join(month_list(calendar), "year_month")
     return joined.select(
         F.last_day("year_month").alias("month_end"),
         *SLICE,
@@ -103,6 +94,11 @@ def _month_after(start: Column, days: Column) -> Column:
     return F.when(epoch <= F.lit(_MAX_EPOCH_DAY), month_start(F.date_from_unix_date(epoch.cast("int"))))
 
 
+def _from_month(first: Column, start: Column) -> Column:
+    """The later of both months, or NULL when ``start`` is NULL because it is never reached."""
+    return F.when(start.isNotNull(), F.greatest(first, start))
+
+
 def run_starts() -> dict[str, Column]:
     """First month of each backlog state of an event; every state ends at the close month.
 
@@ -110,19 +106,19 @@ def run_starts() -> dict[str, Column]:
     * older than 30 days: the month of ``event_date + 31``, the first day with age above 30.
     * past the SLA: the month of ``event_date + sla_days + 1``; never with a NULL SLA.
     * overdue: the month of ``due_date + 1``, the first day after the due day; never without one.
-    States cannot start before the event month.
+    States cannot start before the event month. One that would start after 9999-12-31 never does.
     """
     e = F.col("event_date")
     first = month_start(e)
     sla_start = F.when(
         F.col("sla_days").isNotNull(),
         F.when(F.col("sla_days") < 0, first).otherwise(
-            F.greatest(first, _month_after(e, F.col("sla_days") + F.lit(1).cast("bigint")))
+            _from_month(first, _month_after(e, F.col("sla_days").cast("bigint") + 1))
         ),
     )
     due_start = F.when(
         F.col("due_date").isNotNull(),
-        F.greatest(first, _month_after(F.col("due_date"), F.lit(1))),
+        _from_month(first, _month_after(F.col("due_date"), F.lit(1))),
     )
     return {
         "open": first,
@@ -249,7 +245,7 @@ def open_snapshot(clean: DataFrame, calendar: DataFrame) -> DataFrame:
             "overdue_count bigint, avg_age_days double",
         )
     levels = running_levels(backlog_ledger(clean, keys, lo, hi), keys, BACKLOG_MEASURES, hi)
-    levels = levels.where(F.col("d_open") > 0).join(month_list(calendar, lo, hi), "year_month", "left_semi")
+    levels = levels.where(F.col("d_open") > 0).join(month_list(calendar), "year_month", "left_semi")
     n = F.col("d_open")
     mean_age = (n * F.unix_date(F.last_day("year_month")).cast("bigint") - F.col("d_age_base")).cast("double") / n.cast(
         "double"

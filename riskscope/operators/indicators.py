@@ -146,7 +146,7 @@ def kri_measures_from_ledger(event_rows: DataFrame, volume_daily: DataFrame, cal
     if lo is None:
         in_calendar = with_stocks.withColumn("_in_calendar", F.lit(False))
     else:
-        months = month_list(calendar, lo, hi).withColumn("_in_calendar", F.lit(True))
+        months = month_list(calendar).withColumn("_in_calendar", F.lit(True))
         in_calendar = with_stocks.join(months, "year_month", "left")
     stock = F.col("_in_calendar")
     return in_calendar.select(

@@ -81,7 +81,7 @@ def backlog_rollforward(clean: DataFrame, calendar: DataFrame) -> DataFrame:
     )
     cum = Window.partitionBy(*SLICE).orderBy("year_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     levels = dense.select(*SLICE, "year_month", "opened", "d_level", F.sum("d_level").over(cum).alias("closing"))
-    rolled = levels.join(month_list(calendar, lo, hi), "year_month", "left_semi").select(
+    rolled = levels.join(month_list(calendar), "year_month", "left_semi").select(
         "year_month", *SLICE,
         (F.col("closing") - F.col("d_level")).cast("bigint").alias("opening"),
         F.col("opened").cast("bigint").alias("opened"),

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskscope.operators import events, exceptions, indicators, quality, scoring
-from riskscope.plans.jobs import output_path, write_table
+from riskscope.plans.jobs import output_path, write_period, write_table
 from riskscope.schemas import DEFAULT_AS_OF
-from riskscope.sources.tables import Tables, read_path, table_path
+from riskscope.sources.tables import EXACT_CSV, Tables, read_path, table_path
 from riskscope.sources.views import register_risk_views
 
 
@@ -59,7 +59,7 @@ def report_export(spark: SparkSession, data_dir: str, out_dir: str, fmt: str = "
     for name in EXPORT_DATASETS:
         reader = spark.read.format(fmt)
         if fmt == "csv":
-            reader = reader.option("header", "true")
+            reader = reader.options(**EXACT_CSV)
         counted = reader.load(f"{out_dir}/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("dataset"), "row_count"
         )
@@ -81,26 +81,23 @@ def monthly_close_run(spark: SparkSession, data_dir: str, month: str = "2025-12-
                       out_dir: str | None = None) -> DataFrame:
     """Close one month: its KRIs, grades, scores and the exceptions at its last day.
 
-    Each result is stored partitioned by month (exceptions by cut-off) with a dynamic partition
-    overwrite, so a rerun or a restart replaces month ``month`` only and never stores it twice.
-    Returns the month's score rows.
+    Each result has a folder for each month (exceptions for each cut-off), which a rerun or a restart
+    replaces, also with nothing. Other months stay. Returns the month's score rows.
     """
     out_dir = out_dir or output_path(spark, data_dir, "monthly_close")
     as_of = month_last_day(month)
     t = Tables(spark, data_dir)
     raw = t.risk_events
-    kris = write_table(indicators.kri_monthly(raw, t.volume_daily, t.calendar_days, as_of, month=month),
-                       f"{out_dir}/kri_monthly", partition_by=["year_month"])
-    kris = kris.where(F.col("year_month") == F.lit(month).cast("date"))
-    graded = write_table(scoring.kri_scorecard(scoring.kri_long(kris), t.kri_thresholds),
-                         f"{out_dir}/kri_scorecard", partition_by=["year_month"])
-    graded = graded.where(F.col("year_month") == F.lit(month).cast("date"))
-    scores = write_table(scoring.risk_score(graded), f"{out_dir}/risk_score_monthly", partition_by=["year_month"])
+    kris = indicators.kri_monthly(raw, t.volume_daily, t.calendar_days, as_of, month=month)
+    kris = write_period(kris, f"{out_dir}/kri_monthly", "year_month", month)
+    graded = scoring.kri_scorecard(scoring.kri_long(kris), t.kri_thresholds)
+    graded = write_period(graded, f"{out_dir}/kri_scorecard", "year_month", month)
+    scores = write_period(scoring.risk_score(graded), f"{out_dir}/risk_score_monthly", "year_month", month)
     clean = events.events_clean(raw, as_of, exceptions.EXCEPTION_EVENT_COLUMNS)
     found = exceptions.exceptions_as_of(clean, as_of).withColumn("as_of", F.lit(as_of).cast("date"))
-    write_table(found, f"{out_dir}/exceptions", partition_by=["as_of"])
+    write_period(found, f"{out_dir}/exceptions", "as_of", as_of)
     cols = ["year_month", "region", "booking_location", "team", "product", "risk_score", "graded_kris"]
-    return scores.where(F.col("year_month") == F.lit(month).cast("date")).select(*cols)
+    return scores.select(*cols)
 
 
 def kri_folder_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,27 +15,29 @@ from riskscope.operators import (
 )
 from riskscope.schemas import DEFAULT_AS_OF, SLICE
 from riskscope.session import dataset_dir
-from riskscope.sources.tables import Tables
+from riskscope.sources.tables import EXACT_CSV, Tables
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
+def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the stored table.
 
-    With ``partition_by`` only the partitions present in ``df`` are replaced (dynamic overwrite),
-    so rerunning a job for one month leaves every other month untouched.
+    CSV keeps every value as it is: blanks, line breaks and empty text stay, and ``\\N`` stands for NULL.
     """
-    writer = df.write.mode("overwrite").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-    if fmt == "csv":
-        writer = writer.option("header", "true")
-    writer.save(path)
-    reader = df.sparkSession.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.schema(df.schema).option("header", "true")
-    else:
-        reader = reader.schema(df.schema)
-    return reader.load(path)
+    options = EXACT_CSV if fmt == "csv" else {}
+    df.write.mode("overwrite").format(fmt).options(**options).save(path)
+    return df.sparkSession.read.schema(df.schema).format(fmt).options(**options).load(path)
+
+
+def write_period(df: DataFrame, path: str, column: str, day: str) -> DataFrame:
+    """Replace the rows of one ``day`` in the table at ``path``, which has a folder for each value of ``column``.
+
+    An empty ``df`` leaves the day empty; other days stay as they are. Returns the day's stored rows.
+    """
+    folder = f"{path}/{column}={day}"
+    rows = df.where(F.col(column) == F.lit(day).cast("date")).drop(column)
+    rows.write.mode("overwrite").parquet(folder)
+    stored = df.sparkSession.read.schema(rows.schema).parquet(folder)
+    return stored.withColumn(column, F.lit(day).cast("date")).select(df.columns)
 
 
 def output_path(spark: SparkSession, data_dir: str, table: str) -> str:

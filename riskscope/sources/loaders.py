@@ -103,13 +103,14 @@ def _read_rows(spark: SparkSession, files: list[str], schema: T.StructType, fmt:
     if fmt == "parquet":
         df = spark.read.schema(schema).parquet(*files)
         return df.withColumn("source_file", F.col("_metadata.file_path")).withColumn("_bad", F.array().cast("array<string>"))
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    opts = {k: v for k, v in CSV_OPTIONS.items() if k not in ("nullValue", "emptyValue")}
-    raw = spark.read.schema(text_schema).options(**opts).csv(files)
-    typed = [F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields]
-    failed = [F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(), F.lit(f.name))
+    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields] + [T.StructField("_malformed", T.StringType())])
+    raw = spark.read.schema(text_schema).options(**CSV_OPTIONS, multiLine="true", columnNameOfCorruptRecord="_malformed").csv(files)
+    value = {f.name: F.col(f.name) if isinstance(f.dataType, T.StringType) else F.nullif(F.trim(f.name), F.lit("")) for f in schema.fields}
+    typed = [value[f.name].try_cast(f.dataType).alias(f.name) for f in schema.fields]
+    failed = [F.when(value[f.name].isNotNull() & value[f.name].try_cast(f.dataType).isNull(), F.lit(f.name))
               for f in schema.fields if not isinstance(f.dataType, T.StringType)]
-    bad = F.filter(F.array(*failed), lambda x: x.isNotNull()) if failed else F.array().cast("array<string>")
+    failed.append(F.when(F.col("_malformed").isNotNull(), F.lit("the number of fields")))
+    bad = F.filter(F.array(*failed), lambda x: x.isNotNull())
     return raw.select(*typed, F.col("_metadata.file_path").alias("source_file"), bad.alias("_bad"))
 
 

@@ -22,6 +22,18 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
+# Exported CSV: all values are quoted, so only the unquoted mark for NULL differs from text.
+EXACT_CSV = {
+    "header": "true",
+    "quoteAll": "true",
+    "escape": '"',
+    "nullValue": "\\N",
+    "emptyValue": "",
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"

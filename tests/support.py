@@ -14,18 +14,20 @@ TABLE_NAMES = [
 ]
 
 
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with one view per table of ``data_dir``."""
+def duck(data_dir: str, more: dict[str, str] | None = None) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with one view per table of ``data_dir`` and per Parquet folder in ``more``."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLE_NAMES:
         path = os.path.join(data_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for name, folder in (more or {}).items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/*.parquet')")
     return con
 
 
-def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
-    con = duck(data_dir)
+def duck_rows(data_dir: str, sql: str, more: dict[str, str] | None = None) -> tuple[list[str], list[tuple]]:
+    con = duck(data_dir, more)
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
@@ -75,6 +77,6 @@ def assert_same_rows(df, expected_cols, expected_rows, rel: float = 1e-9, column
             raise AssertionError(f"row differs:\n spark     {g}\n reference {w}")
 
 
-def assert_matches_sql(df, data_dir: str, sql: str, rel: float = 1e-9):
-    cols, rows = duck_rows(data_dir, sql)
+def assert_matches_sql(df, data_dir: str, sql: str, rel: float = 1e-9, more: dict[str, str] | None = None):
+    cols, rows = duck_rows(data_dir, sql, more)
     assert_same_rows(df, cols, rows, rel=rel)

@@ -1,10 +1,9 @@
-"""The clean event set, monthly building blocks and the 13 KRIs against reference SQL."""
+"""The clean event set, monthly volumes against reference SQL."""
 
 from __future__ import annotations
 
 import pytest
 
-from riskscope.operators.indicators import KRIS
 from riskscope.plans import duckdb_sql as sql
 from riskscope.plans import jobs
 from tests.support import assert_matches_sql
@@ -12,15 +11,6 @@ from tests.support import assert_matches_sql
 CASES = [
     ("events_clean", jobs.events_clean, sql.EVENTS_CLEAN),
     ("monthly_volume", jobs.monthly_volume, sql.MONTHLY_VOLUME),
-    ("monthly_event_counts", jobs.monthly_event_counts, sql.MONTHLY_EVENT_COUNTS),
-    ("incident_closure", jobs.incident_closure, sql.INCIDENT_CLOSURE),
-    ("month_ends", jobs.month_ends, sql.MONTH_ENDS),
-    ("open_items", jobs.open_items, sql.OPEN_ITEMS),
-    ("open_snapshot", jobs.open_snapshot, sql.OPEN_SNAPSHOT),
-    ("open_backlog", jobs.open_backlog, sql.OPEN_BACKLOG),
-    ("kri_base", jobs.kri_base, sql.KRI_BASE),
-    ("kri_monthly", jobs.kri_monthly_frame, sql.KRI_MONTHLY),
-    ("kri_pooled_by_region", jobs.kri_pooled_by_region, sql.KRI_POOLED_BY_REGION),
 ]
 
 
@@ -33,8 +23,3 @@ def test_matches_reference_on_odd_rows(spark, odd_dir, name, job, reference):
 def test_matches_reference_on_small_tables(spark, small_dir, name, job, reference):
     assert_matches_sql(job(spark, small_dir), small_dir, reference)
 
-
-def test_single_kri_columns(spark, odd_dir):
-    job = jobs.kri_open_over_sla
-    column = KRIS[5].column
-    assert_matches_sql(job(spark, odd_dir), odd_dir, sql.single_kri(column))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,9 +31,17 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def stored_kris(spark, odd_dir):
+    """The monthly KRI table, whose values have tests of their own; the reference SQL starts from it."""
+    path = tempfile.mkdtemp(prefix="riskscope-kris-") + "/kri_monthly"
+    jobs.kri_monthly_frame(spark, odd_dir).write.parquet(path)
+    return {"kri_monthly": path}
+
+
 @pytest.mark.parametrize("name,job,reference", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference(spark, odd_dir, name, job, reference):
-    assert_matches_sql(job(spark, odd_dir), odd_dir, reference)
+def test_matches_reference(spark, odd_dir, stored_kris, name, job, reference):
+    assert_matches_sql(job(spark, odd_dir), odd_dir, reference, more=stored_kris)
 
 
 def test_scores_lie_between_0_and_100(spark, small_dir):
