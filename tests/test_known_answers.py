@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +37,13 @@ VOLUME = [
     ("2025-01-10", *ZURICH, 600, 40), ("2025-01-20", *ZURICH, 400, 60), ("2025-02-10", *ZURICH, 2000, 57),
     ("2025-03-10", *ZURICH, 5000, 200), ("2025-01-10", *SINGAPORE, 0, 0),
 ]
+#: Green up to the first limit, amber up to the second, then the weight. February's KRI_06 lies on its green limit.
+LIMITS = [
+    (0.07, 0.3, 0.12), (0, 56, 0.1), (0, 7, 0.08), (0, 8, 0.08), (0.17, 1.1, 0.12), (175.43859649122805, 417, 0.1), (0, 46, 0.08),
+    (0, 22, 0.1), (0.09, 0.48, 0.08), (0.04, 0.32, 0.06), (0, 0.1, 0.06), (0.07, 0.37, 0.07), (4.75, 17.6, 0.05),
+]
+#: Values that all rows share.
+SAME = {"ingested_at": "2026-01-01", "direction": "Higher is worse"}
 KRIS = {
     ("Zurich", 1): {1: 3, 3: 100, 4: 100, 13: 12.5},
     ("Zurich", 2): {2: 175.43859649122805, 5: 0.5, 6: 175.43859649122805, 8: 175.43859649122805, 11: 0.5},
@@ -48,23 +54,24 @@ COLOURS = {("Zurich", 1): "RGRRGGGGGGGGA", ("Zurich", 2): "GRGGAGGRGGRGG", ("Zur
 SCORES = {("Zurich", 1): 27.727273, ("Zurich", 2): 29.090909, ("Zurich", 3): 30.454545, ("Singapore", 1): 0}
 
 
-def write_tables(spark, folder: str, small_dir: str, events=EVENTS, volume=VOLUME) -> str:
-    """A data folder with the given events and volumes; limits are the standard ones."""
-    names = "event_id event_type event_date close_date booking_location region team product severity amount_chf mandatory_fields_missing_count sla_days due_date is_substantiated".split()
+def write_tables(spark, folder: str, events=EVENTS) -> str:
+    """A data folder with the given events."""
+    events = [(*e, "Closed" if e[3] else "Open") for e in events]
+    names = "event_id event_type event_date close_date booking_location region team product severity amount_chf mandatory_fields_missing_count sla_days due_date is_substantiated status".split()
     days = [(str(dt.date(2025, 1, 1) + dt.timedelta(n)),) for n in range(90)]
-    tables = {"risk_events": (names, events), "volume_daily": ("date booking_location region team product transactions_count clients_count".split(), volume), "calendar_days": (["date"], days)}
+    tables = {"risk_events": (names, events), "volume_daily": ("date booking_location region team product transactions_count clients_count".split(), VOLUME), "calendar_days": (["date"], days)}
+    tables["kri_thresholds"] = ("kri_id greenmax ambermax weight".split(), [(f"KRI_{n:02}", *row) for n, row in enumerate(LIMITS, 1)])
     for name, (columns, rows) in tables.items():
         schema = TABLES[name][0]
         df = spark.createDataFrame([tuple(None if v is None else str(v) for v in row) for row in rows], ", ".join(f"{c} string" for c in columns))
-        filled = {f.name: F.col(f.name) if f.name in columns else F.lit("2026-01-01" if f.name == "ingested_at" else None) for f in schema}
+        filled = {f.name: F.col(f.name) if f.name in columns else F.lit(SAME.get(f.name)) for f in schema}
         df.select(*(value.cast(schema[c].dataType).alias(c) for c, value in filled.items())).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
-    shutil.copy(f"{small_dir}/kri_thresholds.parquet", f"{folder}/kri_thresholds.parquet")
     return folder
 
 
 @pytest.fixture(scope="module")
-def known(spark, small_dir, tmp_path_factory):
-    return write_tables(spark, str(tmp_path_factory.mktemp("known")), small_dir)
+def known(spark, tmp_path_factory):
+    return write_tables(spark, str(tmp_path_factory.mktemp("known")))
 
 
 def by_slice(df):
@@ -83,7 +90,7 @@ def test_colours_and_scores(spark, known):
     colours = {}
     for r in jobs.kri_scorecard_frame(spark, known).orderBy("kri_id").collect():
         grain = r.booking_location, r.year_month.month
-        colours[grain] = colours.get(grain, "") + (r.colour or "-")[0]
+        colours[grain] = colours.get(grain, "") + (r.traffic_light or "-")[0]
     assert colours == COLOURS
     scores = {grain: r.risk_score for grain, r in by_slice(jobs.risk_score_frame(spark, known)).items()}
     assert scores == pytest.approx(SCORES, abs=1e-6)
@@ -104,24 +111,24 @@ def test_exceptions(spark, known, as_of, expected):
     assert {r.event_id for r in jobs.exceptions_frame(spark, known, as_of).collect()} == expected
 
 
-def test_items_that_never_become_late(spark, small_dir, tmp_path):
+def test_items_that_never_become_late(spark, tmp_path):
     events = [
         ("N1", "Overdue Task", "2025-01-01", None, *ZURICH, "Low", None, 0, None, "9999-12-31", None),
         ("N2", "KYC Review Overdue", "2025-01-01", None, *ZURICH, "Low", None, 0, None, "9999-12-31", None),
         ("N3", "Incident", "2025-01-01", None, *ZURICH, "Low", None, 0, 9_999_999, None, None),
     ]
-    folder = write_tables(spark, str(tmp_path), small_dir, events)
+    folder = write_tables(spark, str(tmp_path), events)
     for job in (jobs.kri_open_over_sla, jobs.kri_overdue_tasks, jobs.kri_kyc_overdue):
         assert all(not r[-1] for r in job(spark, folder).collect())
 
 
-def test_closing_a_month_again_removes_old_exceptions(spark, small_dir, tmp_path):
-    folder, out = write_tables(spark, str(tmp_path / "data"), small_dir), str(tmp_path / "out")
+def test_closing_a_month_again_removes_old_exceptions(spark, tmp_path):
+    folder, out = write_tables(spark, str(tmp_path / "data")), str(tmp_path / "out")
     delivery.monthly_close_run(spark, folder, "2025-03-01", out)
     delivery.monthly_close_run(spark, folder, "2025-02-01", out)
     assert spark.read.parquet(f"{out}/exceptions").where("as_of = date'2025-03-31'").count() == 3
     before = spark.read.parquet(f"{out}/exceptions").where("as_of < date'2025-03-31'").count()
-    write_tables(spark, folder, small_dir, [(*e[:3], e[2], *e[4:]) for e in EVENTS])
+    write_tables(spark, folder, [(*e[:3], e[2], *e[4:]) for e in EVENTS])
     delivery.monthly_close_run(spark, folder, "2025-03-01", out)
     left = spark.read.parquet(f"{out}/exceptions")
     assert left.where("as_of = date'2025-03-31'").count() == 0
