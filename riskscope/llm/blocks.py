@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 #: A random 64-bit value for each byte, the digits of the rolling hash.
 DIGITS = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -36,6 +36,7 @@ class Block:
 def text_blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[Block]:
     """Cut batches of (id, text) into blocks in which ids ascend. A null text counts as empty."""
     for batch in batches:
+        pa.default_memory_pool().release_unused()  # workers live on between stages
         ids = batch.column(0)
         if batch.num_rows == 0:
             continue

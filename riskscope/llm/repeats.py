@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 #: ``values`` holds the gaps between ascending hashes or, in rows whose stretches are known to be repeats,
 #: how many consecutive starts each entry stands for (empty: one each).
 PACKED = "bucket long, known boolean, base long, values binary, docs binary, starts binary"
-TOGETHER = 500_000
+TOGETHER = 300_000
 SPANS = "doc_id long, starts array<long>, ends array<long>"
 
 

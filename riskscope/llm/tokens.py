@@ -20,8 +20,8 @@ from riskscope.llm.blocks import DIGITS, RollingHash, small_batches, text_blocks
 
 #: Tokenizers drop at least these: blanks, tabs, line feeds, vertical tabs, form feeds, carriage returns.
 IN_WORD = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
-TABLE_WORDS = 2_000_000
-CHUNK = 20_000
+TABLE_WORDS = 1_000_000
+CHUNK = 5_000
 
 
 @lru_cache(maxsize=1)
@@ -44,7 +44,7 @@ class WordTable:
 
     def clear(self) -> None:
         self.hashes = np.zeros(0, np.uint64)
-        self.first = self.count = np.zeros(0, np.int64)
+        self.first, self.count = np.zeros(0, np.int32), np.zeros(0, np.int32)
         self.ids = np.zeros(0, np.int32)
 
     def add(self, hashes: np.ndarray, words: list[str]) -> None:
