@@ -234,7 +234,7 @@ def test_report_export_writes_csv_folders_and_counts_them(spark, odd_dir, scratc
         os.path.join(scratch_dir, "exceptions", f) for f in os.listdir(os.path.join(scratch_dir, "exceptions"))
         if f.endswith(".csv")
     ), encoding="utf-8").readline()
-    assert header.startswith("event_id,")
+    assert header.startswith('"event_id",')
 
 
 def test_feed_schema_is_the_declared_one(feed):
