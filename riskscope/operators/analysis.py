@@ -29,6 +29,17 @@ def risk_trend(scores: DataFrame) -> DataFrame:
     return out.withColumn("change", F.col("risk_score") - F.col("previous_score"))
 
 
+def risk_trend_by_level(drilldown: DataFrame) -> DataFrame:
+    """The scores of every drill-down group beside those of the previous calendar month.
+
+    Changes below one billionth come from rounding and count as 0.
+    """
+    prev, _ = _previous_month("risk_score", ["level", *SLICE])
+    out = drilldown.select("year_month", "level", *SLICE, "risk_score", prev.alias("previous_score"))
+    change = F.col("risk_score") - F.col("previous_score")
+    return out.withColumn("change", F.when(F.abs(change) < 1e-9, F.lit(0.0)).otherwise(change))
+
+
 def kri_mom_change(long: DataFrame) -> DataFrame:
     """Each KRI value beside the same slice's value a month earlier and the change."""
     prev, _ = _previous_month("kri_value", [*SLICE, "kri_id"])
@@ -39,6 +50,14 @@ def kri_mom_change(long: DataFrame) -> DataFrame:
 DRILL_LEVELS = ["total", "region", "booking_location", "team", "product"]
 
 
+def _level() -> Column:
+    """The drill-down level of a row of a grouping-sets aggregate over prefixes of the slice columns."""
+    level = F.lit(DRILL_LEVELS[-1])
+    for i in range(len(SLICE) - 1, -1, -1):
+        level = F.when(F.grouping(SLICE[i]) == 1, F.lit(DRILL_LEVELS[i])).otherwise(level)
+    return level
+
+
 def risk_drilldown(scorecard: DataFrame) -> DataFrame:
     """Scores per month at five levels, from all slices down to single slices, with colour counts.
 
@@ -47,12 +66,9 @@ def risk_drilldown(scorecard: DataFrame) -> DataFrame:
     from a genuinely NULL dimension value.
     """
     sets = [["year_month", *SLICE[:i]] for i in range(len(SLICE) + 1)]
-    level = F.lit("product")
-    for i in range(len(SLICE) - 1, -1, -1):
-        level = F.when(F.grouping(SLICE[i]) == 1, F.lit(DRILL_LEVELS[i])).otherwise(level)
     colour = F.col("traffic_light")
     agg = scorecard.groupingSets(sets, "year_month", *SLICE).agg(
-        level.alias("level"),
+        _level().alias("level"),
         *score_aggregates()[:1],
         F.count_if(colour == GREEN).alias("green_count"),
         F.count_if(colour == AMBER).alias("amber_count"),
@@ -79,6 +95,60 @@ def top_drivers(scorecard: DataFrame, k: int = 3) -> DataFrame:
     return ranked.where(F.col("rank") <= k)
 
 
+def top_drivers_by_level(scorecard: DataFrame, k: int = 3) -> DataFrame:
+    """The KRIs adding most to the score of every drill-down group, as points of that score.
+
+    Weights and points are summed as exact decimals, so equal contributions tie and rank by ``kri_id``.
+    """
+    graded = scorecard.where(F.col("points").isNotNull() & F.col("weight").isNotNull())
+    sets = [["year_month", *SLICE[:i], "kri_id"] for i in range(len(SLICE) + 1)]
+    sums = graded.groupingSets(sets, "year_month", *SLICE, "kri_id").agg(
+        _level().alias("level"),
+        F.sum(F.col("weight") * exact_points(F.col("points"))).alias("_points"),
+        F.sum("weight").alias("_weight"),
+    )
+    group = Window.partitionBy("year_month", "level", *SLICE)
+    score_points = F.lit(100.0) * F.try_divide(F.col("_points").cast("double"), F.sum("_weight").over(group).cast("double"))
+    kept = sums.withColumn("score_points", score_points).where(F.col("score_points") != 0)
+    ranked = kept.withColumn("rank", F.row_number().over(group.orderBy(F.desc("_points"), F.asc("kri_id"))))
+    return ranked.where(F.col("rank") <= k).select("year_month", "level", *SLICE, "kri_id", "score_points", "rank")
+
+
+def score_sensitivity(scorecard: DataFrame) -> DataFrame:
+    """What one colour better or worse in each KRI would do to its slice's score, and what to fix first.
+
+    A colour is worth half of the KRI's weight. ``target_value`` is the limit to reach for the better
+    colour; ``fix_rank`` orders the Red and Amber KRIs of a slice by how far the score would fall.
+    """
+    colour, weight = F.col("traffic_light"), F.col("weight")
+    graded = F.col("points").isNotNull() & weight.isNotNull()
+    grain = Window.partitionBy(*GRAIN)
+    rows = scorecard.select(
+        *GRAIN, "kri_id", "traffic_light", "weight", graded.alias("_graded"),
+        F.sum(F.when(graded, weight * exact_points(F.col("points")))).over(grain).alias("_sum"),
+        F.sum(F.when(graded, weight)).over(grain).cast("double").alias("_total"),
+        F.when(colour == RED, F.col("ambermax")).when(colour == AMBER, F.col("greenmax")).alias("target_value"),
+    )
+
+    def score(points: Column) -> Column:
+        return F.lit(100.0) * F.try_divide(points.cast("double"), F.col("_total"))
+
+    step = weight * exact_points(F.lit(0.5))
+    better = F.when(colour == GREEN, F.col("_sum")).otherwise(F.col("_sum") - step)
+    worse = F.when(colour == RED, F.col("_sum")).otherwise(F.col("_sum") + step)
+    scored = rows.select(
+        "*", score(F.col("_sum")).alias("risk_score"),
+        F.when(F.col("_graded"), score(better)).alias("better_score"),
+        F.when(F.col("_graded"), score(worse)).alias("worse_score"),
+    )
+    to_fix = colour.isin(RED, AMBER) & F.col("better_score").isNotNull()
+    order = Window.partitionBy(*GRAIN, to_fix).orderBy(F.desc("weight"), F.asc("kri_id"))
+    return scored.select(
+        *GRAIN, "kri_id", "traffic_light", "risk_score", "better_score", "worse_score", "target_value",
+        F.when(to_fix, F.row_number().over(order)).alias("fix_rank"),
+    )
+
+
 def colour_distribution(scorecard: DataFrame) -> DataFrame:
     """Per month and KRI, how many slices are green, amber, red or ungraded."""
     colour = F.col("traffic_light")

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from riskscope.operators import events, exceptions, indicators, quality, scoring
 from riskscope.plans.jobs import output_path, write_period, write_table
 from riskscope.schemas import DEFAULT_AS_OF
+from riskscope.session import checkpoint_dir
 from riskscope.sources.tables import EXACT_CSV, Tables, read_path, table_path
-from riskscope.sources.views import register_risk_views
+from riskscope.sources.views import register_risk_views, register_scoring_views
 
 
 def kri_folder_refresh(spark: SparkSession, events_folder: str, volume_folder: str, calendar_path: str,
@@ -34,25 +35,37 @@ def risk_sql_views(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_O
     return register_risk_views(spark, t.risk_events, t.volume_daily, t.calendar_days, as_of)
 
 
+def risk_sql_scoring_views(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Register the scoring and data-quality views over the tables of ``data_dir``; return ``v_risk_score``."""
+    t = Tables(spark, data_dir)
+    return register_scoring_views(spark, t.risk_events, t.volume_daily, t.calendar_days, t.kri_thresholds, as_of)
+
+
 EXPORT_DATASETS = ["kri_long_graded", "risk_scores", "exceptions", "dq_summary", "dq_issues"]
 
 
+def current_state(spark: SparkSession, raw: DataFrame) -> DataFrame:
+    """The current row of every event, checkpointed for jobs with several outputs, without unused columns."""
+    checkpoint_dir(spark)
+    used = {*indicators.KRI_EVENT_COLUMNS, *exceptions.EXCEPTION_EVENT_COLUMNS, *quality.DQ_COLUMNS, *events.CLEANING_COLUMNS}
+    return events.current_events(raw, [c for c in raw.columns if c in used]).checkpoint()
+
+
 def report_export(spark: SparkSession, data_dir: str, out_dir: str, fmt: str = "parquet",
                   as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Write the graded KRIs, scores, exceptions and data-quality results, one folder each.
 
-    Scores are computed from the graded table as written, so the indicators are computed once.
-    Returns a manifest with the number of rows now stored in each folder.
+    The current state of the events is worked out once for all of them, and scores are computed from the
+    graded table as written. Returns a manifest with the number of rows now stored in each folder.
     """
     t = Tables(spark, data_dir)
-    raw = t.risk_events
-    kris = indicators.kri_monthly(raw, t.volume_daily, t.calendar_days, as_of)
+    current = current_state(spark, t.risk_events)
+    kris = indicators.kri_monthly(current, t.volume_daily, t.calendar_days, as_of, current=True)
     graded = write_table(scoring.kri_scorecard(scoring.kri_long(kris), t.kri_thresholds),
                          f"{out_dir}/kri_long_graded", fmt=fmt)
     write_table(scoring.risk_score(graded), f"{out_dir}/risk_scores", fmt=fmt)
-    clean = events.events_clean(raw, as_of, exceptions.EXCEPTION_EVENT_COLUMNS)
+    clean = current.where(events.clean_predicate(as_of))
     write_table(exceptions.exceptions_as_of(clean, as_of), f"{out_dir}/exceptions", fmt=fmt)
-    current = events.current_events(raw, quality.DQ_COLUMNS)
     write_table(quality.dq_summary(current, as_of), f"{out_dir}/dq_summary", fmt=fmt)
     write_table(quality.dq_issues_long(current, as_of), f"{out_dir}/dq_issues", fmt=fmt)
     manifest = None
@@ -87,13 +100,13 @@ def monthly_close_run(spark: SparkSession, data_dir: str, month: str = "2025-12-
     out_dir = out_dir or output_path(spark, data_dir, "monthly_close")
     as_of = month_last_day(month)
     t = Tables(spark, data_dir)
-    raw = t.risk_events
-    kris = indicators.kri_monthly(raw, t.volume_daily, t.calendar_days, as_of, month=month)
+    current = current_state(spark, t.risk_events)
+    kris = indicators.kri_monthly(current, t.volume_daily, t.calendar_days, as_of, month=month, current=True)
     kris = write_period(kris, f"{out_dir}/kri_monthly", "year_month", month)
     graded = scoring.kri_scorecard(scoring.kri_long(kris), t.kri_thresholds)
     graded = write_period(graded, f"{out_dir}/kri_scorecard", "year_month", month)
     scores = write_period(scoring.risk_score(graded), f"{out_dir}/risk_score_monthly", "year_month", month)
-    clean = events.events_clean(raw, as_of, exceptions.EXCEPTION_EVENT_COLUMNS)
+    clean = current.where(events.clean_predicate(as_of))
     found = exceptions.exceptions_as_of(clean, as_of).withColumn("as_of", F.lit(as_of).cast("date"))
     write_period(found, f"{out_dir}/exceptions", "as_of", as_of)
     cols = ["year_month", "region", "booking_location", "team", "product", "risk_score", "graded_kris"]

@@ -30,5 +30,5 @@ def load_reference_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_feed_upsert(spark: SparkSession, landing: str, table: str, buckets: int = curated.DEFAULT_BUCKETS) -> DataFrame:
-    """Merge every landed batch (``<landing>/batch=<id>``) not yet committed into the curated table."""
-    return curated.upsert_batches(spark, curated.landed_batches(spark, landing), table, buckets)
+    """Merge every new or changed batch (``<landing>/batch=<id>``) into the curated table at ``table``."""
+    return curated.upsert_landed(spark, landing, table, buckets)

@@ -173,6 +173,18 @@ def top_drivers(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
     return analysis.top_drivers(kri_scorecard_frame(spark, data_dir, as_of), k)
 
 
+def risk_trend_by_level(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return analysis.risk_trend_by_level(risk_drilldown(spark, data_dir, as_of))
+
+
+def top_drivers_by_level(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, k: int = 3) -> DataFrame:
+    return analysis.top_drivers_by_level(kri_scorecard_frame(spark, data_dir, as_of), k)
+
+
+def score_sensitivity(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return analysis.score_sensitivity(kri_scorecard_frame(spark, data_dir, as_of))
+
+
 def colour_distribution(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return analysis.colour_distribution(kri_scorecard_frame(spark, data_dir, as_of))
 

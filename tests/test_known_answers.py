@@ -101,6 +101,34 @@ def test_top_drivers(spark, known):
     assert {r.kri_id for r in rows} == {"KRI_02", "KRI_08", "KRI_05"}
 
 
+def test_levels_agree_with_slices_and_add_up(spark, known):
+    slices = {tuple(r) for r in jobs.top_drivers(spark, known).collect()}
+    levels = jobs.top_drivers_by_level(spark, known, k=13)
+    assert {tuple(r) for r in levels.where("level = 'product' and rank <= 3").drop("level").collect()} == slices
+    keys = ["year_month", "level", "region", "booking_location", "team", "product"]
+    parts = {tuple(r[k] for k in keys): r.points for r in levels.groupBy(*keys).agg(F.sum("score_points").alias("points")).collect()}
+    trend = {tuple(r[k] for k in keys): r for r in jobs.risk_trend_by_level(spark, known).collect()}
+    assert {k: r.risk_score for k, r in trend.items() if r.risk_score} == pytest.approx(parts)
+    for (month, *group), row in trend.items():
+        before = trend.get((dt.date(month.year - (month.month == 1), (month.month - 2) % 12 + 1, 1), *group))
+        assert row.previous_score == (before and before.risk_score)
+
+
+def test_score_sensitivity(spark, known):
+    """One colour better in a KRI gives the score that the changed grades would give."""
+    card = jobs.kri_scorecard_frame(spark, known).where("booking_location = 'Zurich' and month(year_month) = 2").collect()
+    found = {r.kri_id: r for r in jobs.score_sensitivity(spark, known).where("booking_location = 'Zurich' and month(year_month) = 2").collect()}
+    total = sum(float(r.weight) for r in card)
+    for row in card:
+        points = {r.kri_id: r.points for r in card}
+        for step, column in ((-0.5, "better_score"), (0.5, "worse_score")):
+            changed = points | {row.kri_id: min(1, max(0, row.points + step))}
+            score = 100 * sum(float(r.weight) * changed[r.kri_id] for r in card) / total
+            assert found[row.kri_id][column] == pytest.approx(score)
+    to_fix = sorted((r for r in card if r.points), key=lambda r: (-r.weight, r.kri_id))
+    assert {r.kri_id: n for n, r in enumerate(to_fix, 1)} == {k: r.fix_rank for k, r in found.items() if r.fix_rank}
+
+
 def test_cleaning_and_quality_counts(spark, known):
     assert {r.event_id for r in jobs.events_clean(spark, known).collect()} == {e[0] for e in EVENTS} - {"E07", "E08", "E09"}
     assert [r.cnt for r in jobs.dq_summary_frame(spark, known).collect()] == [1] * 5

@@ -16,6 +16,7 @@ from riskscope.operators import events, indicators
 from riskscope.plans import delivery, jobs
 from riskscope.schemas import EVENT_COLUMNS, GRAIN, RISK_EVENTS
 from riskscope.sources import curated, loaders
+from riskscope.sources.batches import BatchTable
 from riskscope.sources.tables import Tables
 from riskscope.streaming import feeds
 from tests.support import assert_same_rows
@@ -99,28 +100,92 @@ def _batches(feed, cuts):
     return out
 
 
-def test_upsert_is_idempotent_and_order_insensitive(spark, feed, scratch_dir):
+def test_merging_is_idempotent_and_order_insensitive(spark, feed, scratch_dir):
     want = expected_current(feed)
     batches = _batches(feed, ["2024-09-01", "2025-06-01"])
-    table = os.path.join(scratch_dir, "curated")
-    got = curated.upsert_batches(spark, batches, table, buckets=8)
-    assert rows_of(got) == want
-    # Replaying an already merged batch changes nothing.
-    curated.merge_batch(spark, batches[1][1], table, buckets=8)
-    assert rows_of(curated.read_current(spark, table)) == want
-    # Merging in reverse order gives the same table.
-    reverse = os.path.join(scratch_dir, "curated_reverse")
-    assert rows_of(curated.upsert_batches(spark, batches[::-1], reverse, buckets=8)) == want
-
-
-def test_upsert_resumes_after_a_stop(spark, feed, scratch_dir):
-    batches = _batches(feed, ["2024-06-01", "2025-01-01", "2025-09-01"])
-    table = os.path.join(scratch_dir, "curated")
-    curated.upsert_batches(spark, batches[:2], table, buckets=8)
-    assert curated.committed_batches(spark, table) == {"b0", "b1"}
-    got = curated.upsert_batches(spark, batches, table, buckets=8)
-    assert curated.committed_batches(spark, table) == {"b0", "b1", "b2", "b3"}
-    assert rows_of(got) == expected_current(feed)
+    for n, order in enumerate([batches, batches[::-1]]):
+        table = curated.CuratedEvents(spark, os.path.join(scratch_dir, f"curated{n}"), buckets=8)
+        for name, batch in order:
+            table.merge(batch, name)
+        assert rows_of(table.current()) == want
+        table.settle()
+        table.merge(batches[1][1], "the same again")
+        assert rows_of(table.settle()) == want
+
+
+def test_upsert_sees_rows_added_to_a_landed_batch(spark, feed, scratch_dir):
+    landing, table = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "curated")
+    early = feed.where("ingested_at < timestamp'2025-06-01'")
+    early.where("event_id < 'OE-003'").write.parquet(f"{landing}/batch=a")
+    feed.where("ingested_at >= timestamp'2025-06-01'").write.parquet(f"{landing}/batch=b")
+    curated.upsert_landed(spark, landing, table, buckets=8)
+    early.where("event_id >= 'OE-003'").write.mode("append").parquet(f"{landing}/batch=a")
+    assert rows_of(curated.upsert_landed(spark, landing, table, buckets=8)) == expected_current(feed)
+
+
+def test_lookups_read_only_the_buckets_of_a_batch(spark, feed, scratch_dir):
+    table = curated.CuratedEvents(spark, os.path.join(scratch_dir, "curated"), buckets=8)
+    table.merge(feed, "all")
+    plan = table.versions_of(feed.where(F.col("event_id") == feed.first()["event_id"]))._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(event_bucket" in plan
+
+
+class Stopped(Exception):
+    """Stands for a lost job in the tests."""
+
+
+@pytest.mark.parametrize("writes,before", [(1, False), (2, True), (2, False), (4, True)])
+def test_kri_stream_stopped_between_writes(spark, odd_dir, feed, scratch_dir, monkeypatch, writes, before):
+    """A stop just before or after any stored batch leaves nothing that a restart counts twice or misses."""
+    t = Tables(spark, odd_dir)
+    landing = os.path.join(scratch_dir, "landing")
+    for n, part in enumerate([feed.where("ingested_at < timestamp'2025-06-01'"), feed.where("ingested_at >= timestamp'2025-06-01'")]):
+        part.coalesce(1).write.parquet(f"{landing}/{n}")
+    append, done = BatchTable.append, []
+
+    def stopping(self, rows, name):
+        done.append(name)
+        if before and len(done) == writes:
+            raise Stopped
+        append(self, rows, name)
+        if len(done) == writes:
+            raise Stopped
+
+    def run():
+        return feeds.stream_kri_monthly(spark, landing, t.volume_daily, t.calendar_days, f"{scratch_dir}/curated",
+                                        f"{scratch_dir}/kri", f"{scratch_dir}/ck", max_files_per_trigger=1, buckets=4)
+
+    monkeypatch.setattr(BatchTable, "append", stopping)
+    with pytest.raises(Exception, match="Stopped"):
+        run()
+    monkeypatch.undo()
+    want = indicators.kri_monthly(feed, t.volume_daily, t.calendar_days)
+    assert_same_rows(run(), want.columns, [tuple(r) for r in want.collect()])
+
+
+def test_streams_over_an_empty_feed(spark, odd_dir, scratch_dir):
+    t = Tables(spark, odd_dir)
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    for n, job in enumerate([feeds.stream_dq_counts, feeds.stream_late_arrivals, feeds.stream_arrivals_by_source,
+                             feeds.stream_event_ingest, feeds.stream_exception_alerts]):
+        assert job(spark, landing, f"{scratch_dir}/out{n}", f"{scratch_dir}/ck{n}").count() == 0
+    got = feeds.stream_kri_monthly(spark, landing, t.volume_daily, t.calendar_days, f"{scratch_dir}/curated",
+                                   f"{scratch_dir}/kri", f"{scratch_dir}/ck")
+    want = indicators.kri_monthly(t.risk_events.where("false"), t.volume_daily, t.calendar_days)
+    assert_same_rows(got, want.columns, [tuple(r) for r in want.collect()])
+
+
+def test_arrivals_are_counted_once_across_runs(spark, feed, scratch_dir):
+    landing, out, ck = (os.path.join(scratch_dir, x) for x in ("landing", "out", "ck"))
+    _land(feed, landing, hi="2025-03-01")
+    feeds.stream_arrivals_by_source(spark, landing, out, ck, max_files_per_trigger=8)
+    _land(feed, landing, lo="2025-02-01")  # a month arrives twice
+    got = feeds.stream_arrivals_by_source(spark, landing, out, ck)
+    twice = feed.unionByName(feed.where("ingested_at >= timestamp'2025-02-01' and ingested_at < timestamp'2025-03-01'"))
+    want = twice.groupBy(F.date_trunc("day", "ingested_at").alias("window_start"), "source_system").agg(
+        F.count("*").alias("rows"), F.countDistinct("event_id").alias("events"))
+    assert rows_of(got) == rows_of(want)
 
 
 def _land(feed, folder, lo=None, hi=None):
@@ -197,7 +262,7 @@ def test_folder_refresh_picks_up_new_files(spark, odd_dir, feed, scratch_dir):
 
 
 def test_views_show_new_data_after_registering_again(spark, odd_dir, feed, scratch_dir):
-    from riskscope.sources.views import VIEW_NAMES, register_risk_views
+    from riskscope.sources.views import VIEW_NAMES, register_risk_views, register_scoring_views
 
     t = Tables(spark, odd_dir)
     early = feed.where(F.col("ingested_at") < F.lit("2025-01-01").cast("timestamp"))
@@ -206,8 +271,13 @@ def test_views_show_new_data_after_registering_again(spark, odd_dir, feed, scrat
     register_risk_views(spark, feed, t.volume_daily, t.calendar_days)
     after = spark.sql("SELECT COUNT(*) AS n FROM v_events_clean").first()["n"]
     assert after > before
+    register_scoring_views(spark, feed, t.volume_daily, t.calendar_days, t.kri_thresholds)
     for name in VIEW_NAMES:
         assert spark.table(name).columns
+    named = {"v_kri_graded": jobs.kri_scorecard_frame, "v_risk_score": jobs.risk_score_frame, "v_dq_summary": jobs.dq_summary_frame}
+    for name, job in named.items():
+        want = job(spark, odd_dir)
+        assert_same_rows(spark.table(name), want.columns, [tuple(r) for r in want.collect()])
 
 
 def test_monthly_close_replaces_only_its_month(spark, odd_dir, scratch_dir):
