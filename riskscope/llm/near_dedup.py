@@ -8,10 +8,10 @@ linked when the Jaccard similarity of their sets reaches a threshold; groups are
    At the threshold, the chance that two documents share no band is below one in a million.
 3. The MinHash values, folded into a bitmap of parities (an odd sketch), estimate a pair's similarity from
    the bits in which two bitmaps differ, most precisely for similar documents. Hopeless pairs end here.
-4. The pairs that stay connect families. Full sets confirm each pair; what they link forms components.
-5. Where a family holds several components, all documents outside its largest one are compared with the
-   rest of the family, part by part, sketches first and then full sets. So no link is lost, though a family
-   of copies never has all its pairs listed.
+4. Full sets confirm the pairs that stay; what they link forms components.
+5. Where a band holds several components, links between them may be missing. Its documents are joined on
+   their rarest shingles: two sets that reach the threshold share one of those. Sketches and then full sets
+   decide on the pairs that meet. So no link is lost, though a group of copies never has all its pairs listed.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256)
 SAMPLES = 128
 SKETCH_BITS = 256
 MISS = 1e-6
-#: Members of a family that one task compares with the family's loose documents.
-PART = 512
+#: Counters that tell rare shingles from common ones; shingles that share one count as equally common.
+COUNTERS = 1 << 20
 FEATURES = "doc_id long, n_shingles long, set_key array<long>, bands array<long>, sketch array<long>"
 _random = np.random.default_rng(8)
 FACTORS, TERMS = _random.integers(0, 2**32, (2, SAMPLES), dtype=np.uint32)
@@ -136,31 +136,62 @@ def _reaches(shared, union, threshold: float):
     return 1000 * shared >= round(1000 * threshold) * union
 
 
-def _loose_links(threshold: float):
-    """Links between a family's loose documents and one part of the family, one for each component reached."""
-    most = differing_bits(threshold)
-
-    def compared(loose: pa.Table, part: pa.Table) -> pa.Table:
-        links = []
-        if loose.num_rows and part.num_rows:
-            sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in part["shingles"]]
-            sizes = np.array([len(s) for s in sets])
-            sketches, docs, labels = np.array(part["sketch"].to_pylist()), part["doc_id"].to_numpy(), part["label"].to_numpy()
-            for doc, label, sketch, shingles in zip(*(loose[c] for c in ("doc_id", "label", "sketch", "shingles"))):
-                own = np.frombuffer(shingles.as_buffer(), np.uint64)
-                bits = np.bitwise_count((sketches ^ np.array(sketch.as_py())).view(np.uint64)).sum(1)
-                near = np.flatnonzero((bits <= most) & (labels != label.as_py()))
-                if not len(near):
-                    continue
-                among = np.concatenate([sets[n] for n in near])
-                at = np.minimum(np.searchsorted(own, among), len(own) - 1)
-                shared = np.add.reduceat(own[at] == among, np.cumsum(sizes[near]) - sizes[near], dtype=np.int64)
-                hits = near[_reaches(shared, sizes[near] + len(own) - shared, threshold)]
-                links += [(doc.as_py(), int(docs[n])) for n in hits[np.unique(labels[hits], return_index=True)[1]]]
-        a, b = zip(*links) if links else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
-
-    return compared
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles fall to each counter."""
+    counts = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        for packed in batch.column(0):
+            np.add.at(counts, np.frombuffer(packed.as_buffer(), np.uint64) % np.uint64(COUNTERS), 1)
+    used = np.flatnonzero(counts)
+    yield pa.record_batch({"counter": used, "n": counts[used]})
+
+
+def _rarest(sets: DataFrame, threshold: float):
+    """The first shingles of a packed set, from rare to common, of which sets that reach the threshold share one.
+
+    Those that no other set holds are null.
+    """
+    rows = sets.select("shingles").mapInArrow(_counted, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[rows["counter"].to_numpy()] = rows["n"].to_numpy()
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
+
+    def rarest(packed: pa.Array) -> pa.Array:
+        values, common, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [0]
+        for one in packed:
+            own = np.frombuffer(one.as_buffer(), np.uint64)
+            n = shared.value[own % np.uint64(COUNTERS)]
+            first = np.lexsort((own, n))[_reaches(len(own) - np.arange(len(own)), len(own), threshold)]
+            values.append(own[first])
+            common.append(n[first])
+            sizes.append(len(first))
+        values = pa.array(np.concatenate(values).view(np.int64), mask=np.concatenate(common) < 2)
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), values)
+
+    return F.arrow_udf(rarest, "array<long>")
+
+
+def _may_reach(shared: Column, union: Column, threshold: float) -> Column:
+    return 1000 * shared >= round(1000 * threshold) * union
+
+
+def pairs_by_rare_shingles(sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of sets with different labels that can reach the threshold, from (doc_id, label, sketch, shingles).
+
+    In the order from rare to common, the first shingle that two sets share has ``ahead`` others before it in
+    each, which the other lacks. That limits what they can share.
+    """
+    size = (F.octet_length("shingles") / 8).cast("long").alias("size")
+    rare = sets.select("doc_id", "label", "sketch", size, F.posexplode(_rarest(sets, threshold)("shingles")).alias("ahead", "shingle"))
+    rare = rare.where("shingle is not null").checkpoint()
+    holders = rare.groupBy("shingle", "label").agg(F.count("*").alias("n"))
+    holders = holders.groupBy("shingle").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("labels")).where("labels > 1")
+    right = rare.join(holders, "shingle")
+    left = right.where("label <> main").select("shingle", *(F.col(c).alias(f"_{c}") for c in ("doc_id", "label", "sketch", "size", "ahead")))
+    most = F.least(F.col("size") - F.col("ahead"), F.col("_size") - F.col("_ahead"))
+    met = left.join(right, "shingle").where("label <> _label and (label = main or doc_id < _doc_id)")
+    met = met.where(_may_reach(most, F.col("size") + F.col("_size") - most, threshold) & (_bits("sketch", "_sketch") <= differing_bits(threshold)))
+    return met.select(F.least("doc_id", "_doc_id").alias("a"), F.greatest("doc_id", "_doc_id").alias("b")).distinct()
 
 
 def _bits(left: str, right: str) -> Column:
@@ -190,10 +221,9 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, threshold: float
 
     banded = firsts.select("doc_id", "sketch", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min_by(F.struct("doc_id", "sketch"), "doc_id").alias("head"), F.count("*").alias("n")).where("n > 1")
-    pairs = banded.join(shared, "band").where("doc_id <> head.doc_id").withColumn("_head", F.col("head.sketch"))
-    pairs = pairs.where(_bits("sketch", "_head") <= differing_bits(threshold)).select(F.col("head.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct().checkpoint()
-
-    families = components(pairs).select(F.col("node").alias("doc_id"), F.col("label").alias("family"))
+    near = _bits("sketch", "_head") <= differing_bits(threshold)
+    met = banded.join(shared, "band").withColumn("_head", F.col("head.sketch")).select("band", "doc_id", F.col("head.doc_id").alias("head"), near.alias("near")).checkpoint()
+    pairs = met.where("near and doc_id <> head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct().checkpoint()
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -201,19 +231,18 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, threshold: float
             packed = [np.sort(shingles[a:b]).tobytes() for a, b in zip(bounds, bounds[1:])]
             yield pa.record_batch({"doc_id": pa.array(block.ids), "shingles": pa.array(packed, pa.binary())})
 
-    members = texts.join(families.select("doc_id"), "doc_id", "left_semi").mapInArrow(sets, "doc_id long, shingles binary").dropDuplicates(["doc_id"]).checkpoint()
-    a, b = (members.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
-    links = pairs.join(a, "a").join(b, "b").where(_similar(threshold)("set_a", "set_b")).select("a", "b").checkpoint()
-
-    labels = components(links).select(F.col("node").alias("doc_id"), "label")
-    placed = families.join(labels, "doc_id", "left").select("doc_id", "family", F.coalesce("label", "doc_id").alias("label")).checkpoint()
-    sizes = placed.groupBy("family", "label").agg(F.count("*").alias("n"))
-    split = sizes.groupBy("family").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("labels")).where("labels > 1")
-    full = placed.join(split, "family").join(firsts.select("doc_id", "sketch"), "doc_id").join(members, "doc_id").withColumn("parts", F.ceil(F.col("n") / PART))
-    columns = ["family", "part", "doc_id", "label", "sketch", "shingles"]
-    parts = full.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts"))).select(columns)
-    loose = full.where("label <> main").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).select(*(F.col(c).alias(c) for c in columns))
-    more = loose.groupBy("family", "part").cogroup(parts.groupBy("family", "part")).applyInArrow(_loose_links(threshold), "a long, b long").checkpoint()
+    members = texts.join(met.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(sets, "doc_id long, shingles binary").dropDuplicates(["doc_id"]).checkpoint()
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        a, b = (members.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
+        return pairs.join(a, "a").join(b, "b").where(_similar(threshold)("set_a", "set_b")).select("a", "b").checkpoint()
+
+    labels = components(confirmed(pairs)).select(F.col("node").alias("doc_id"), "label")
+    placed = members.select("doc_id").join(labels, "doc_id", "left").select("doc_id", F.coalesce("label", "doc_id").alias("label")).checkpoint()
+    mixed_bands = met.join(placed, "doc_id").groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    unsettled = met.join(mixed_bands, "band").select("doc_id").distinct()
+    unsettled = unsettled.join(placed, "doc_id").join(firsts.select("doc_id", "sketch"), "doc_id").join(members, "doc_id").checkpoint()
+    more = confirmed(pairs_by_rare_shingles(unsettled, threshold))
 
     joined = more.join(placed.select(F.col("doc_id").alias("a"), F.col("label").alias("from")), "a").join(placed.select(F.col("doc_id").alias("b"), F.col("label").alias("to")), "b")
     merged = components(joined.select(F.col("from").alias("a"), F.col("to").alias("b")))

@@ -78,6 +78,16 @@ def test_links_beyond_the_first_document_are_found(spark):
     assert {r.component_id for r in rows} == {0}
 
 
+def test_copies_behind_longer_documents_are_linked(spark):
+    """Two edited copies of a passage are one group, though many longer documents with smaller ids embed it."""
+    # Made-up texts: a passage with more text behind it, and two copies with two changed words each.
+    passage = [f"p{n}" for n in range(200)]
+    longer = [(n, " ".join(passage + [f"d{n}x{m}" for m in range(120)])) for n in range(3000)]
+    copies = [(5000 + c, " ".join("changed" if n % 100 == 20 + 50 * c else w for n, w in enumerate(passage))) for c in (0, 1)]
+    rows = near_dedup.near_duplicate_groups(spark.createDataFrame(longer + copies, "doc_id long, text string"), 3, 0.85).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {n: n for n in range(3000)} | {5000: 5000, 5001: 5000}
+
+
 def test_benchmark_text(spark, documents, monkeypatch):
     items = [("a", " ".join(BASE.split()[5:25])), ("b", "ONE"), ("c", None), (None, "one"), ("d", "here short")]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
