@@ -33,6 +33,8 @@ SKETCH_BITS = 256
 MISS = 1e-6
 #: Counters that tell rare shingles from common ones; shingles that share one count as equally common.
 COUNTERS = 1 << 20
+#: A shingle of up to the square of this many sets is joined in one part.
+PART_ROOT = 32
 FEATURES = "doc_id long, n_shingles long, set_key array<long>, bands array<long>, sketch array<long>"
 _random = np.random.default_rng(8)
 FACTORS, TERMS = _random.integers(0, 2**32, (2, SAMPLES), dtype=np.uint32)
@@ -179,17 +181,22 @@ def pairs_by_rare_shingles(sets: DataFrame, threshold: float) -> DataFrame:
     """Pairs (a, b) of sets with different labels that can reach the threshold, from (doc_id, label, sketch, shingles).
 
     In the order from rare to common, the first shingle that two sets share has ``ahead`` others before it in
-    each, which the other lacks. That limits what they can share.
+    each, which the other lacks. That limits what they can share, so pages that only have a template in common
+    don't meet. A shingle of many sets is dealt out in parts, whose number grows with the square root of theirs.
     """
     size = (F.octet_length("shingles") / 8).cast("long").alias("size")
     rare = sets.select("doc_id", "label", "sketch", size, F.posexplode(_rarest(sets, threshold)("shingles")).alias("ahead", "shingle"))
     rare = rare.where("shingle is not null").checkpoint()
-    holders = rare.groupBy("shingle", "label").agg(F.count("*").alias("n"))
-    holders = holders.groupBy("shingle").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("labels")).where("labels > 1")
-    right = rare.join(holders, "shingle")
-    left = right.where("label <> main").select("shingle", *(F.col(c).alias(f"_{c}") for c in ("doc_id", "label", "sketch", "size", "ahead")))
+    holders = rare.groupBy("shingle", "label").agg(F.count("*").alias("n"), F.min("ahead").alias("least"))
+    main = F.max_by("label", F.struct("n", "label")).alias("main")
+    parts = F.ceil(F.sqrt(F.sum("n")) / PART_ROOT).alias("parts")
+    holders = holders.groupBy("shingle").agg(main, parts, F.min("least").alias("least"), F.count("*").alias("labels")).where("labels > 1")
+    able = rare.join(holders, "shingle").where(_may_reach(F.col("size") - F.col("ahead"), F.col("size") + F.col("least"), threshold))
+    right = able.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
+    left = able.where("label <> main").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    left = left.select("shingle", "part", *(F.col(c).alias(f"_{c}") for c in ("doc_id", "label", "sketch", "size", "ahead")))
     most = F.least(F.col("size") - F.col("ahead"), F.col("_size") - F.col("_ahead"))
-    met = left.join(right, "shingle").where("label <> _label and (label = main or doc_id < _doc_id)")
+    met = left.join(right, ["shingle", "part"]).where("label <> _label and (label = main or doc_id < _doc_id)")
     met = met.where(_may_reach(most, F.col("size") + F.col("_size") - most, threshold) & (_bits("sketch", "_sketch") <= differing_bits(threshold)))
     return met.select(F.least("doc_id", "_doc_id").alias("a"), F.greatest("doc_id", "_doc_id").alias("b")).distinct()
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,6 +89,16 @@ def test_copies_behind_longer_documents_are_linked(spark):
     assert {r.doc_id: r.component_id for r in rows} == {n: n for n in range(3000)} | {5000: 5000, 5001: 5000}
 
 
+def test_template_pages_do_not_meet(spark):
+    """Pages that share a template, but too little to be linked, make no pairs; one real pair among them does."""
+    # Made-up pages: a common template, then words of their own. Page 1 repeats most of page 0.
+    pages = [np.arange(200) + np.where(np.arange(200) < 178, 0, 1000 * (n + 1)) for n in range(1500)]
+    pages[1] = np.append(pages[0][:-5], np.arange(5) + 10**7)
+    rows = [(n, n, [0] * 4, np.sort(near_dedup.mixed(page.astype(np.uint64))).tobytes()) for n, page in enumerate(pages)]
+    sets = spark.createDataFrame(rows, "doc_id long, label long, sketch array<long>, shingles binary")
+    assert [tuple(r) for r in near_dedup.pairs_by_rare_shingles(sets, 0.85).collect()] == [(0, 1)]
+
+
 def test_benchmark_text(spark, documents, monkeypatch):
     items = [("a", " ".join(BASE.split()[5:25])), ("b", "ONE"), ("c", None), (None, "one"), ("d", "here short")]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
