@@ -17,6 +17,8 @@ linked when the Jaccard similarity of their sets reaches a threshold; groups are
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -47,10 +49,21 @@ def band_rows(threshold: float) -> int:
     return max(fitting, default=1)
 
 
+@lru_cache
 def differing_bits(threshold: float) -> int:
-    """Bits in which the sketches of a pair at the threshold differ at most, five standard errors allowed."""
-    least = max(0.0, threshold - 5 * (threshold * (1 - threshold) / SAMPLES) ** 0.5)
-    return int(SKETCH_BITS / 2 * (1 - np.exp(-4 * SAMPLES * (1 - least) / SKETCH_BITS))) + 1
+    """Bits in which the sketches of a pair at the threshold differ at most, but for ``MISS`` of such pairs.
+
+    Each MinHash value that differs flips two random bits, which may coincide with others.
+    """
+    odd = np.eye(1, SKETCH_BITS + 1)[0]  # chance of each number of differing bits
+    bits, total = np.arange(SKETCH_BITS + 1), np.zeros(SKETCH_BITS + 1)
+    for differing in range(SAMPLES + 1):
+        total += comb(SAMPLES, differing) * (1 - threshold) ** differing * threshold ** (SAMPLES - differing) * odd
+        for _ in range(2):
+            up, down = odd * (1 - bits / SKETCH_BITS), odd * bits / SKETCH_BITS
+            odd = np.append(0, up[:-1]) + np.append(down[1:], 0)
+    above = np.cumsum(total[::-1])[::-1] - total
+    return int(np.argmax(above <= MISS))
 
 
 def shingle_sets(block: Block, words: int) -> tuple[np.ndarray, np.ndarray]:

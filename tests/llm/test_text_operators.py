@@ -99,6 +99,17 @@ def test_template_pages_do_not_meet(spark):
     assert [tuple(r) for r in near_dedup.pairs_by_rare_shingles(sets, 0.85).collect()] == [(0, 1)]
 
 
+@pytest.mark.parametrize("threshold", [0.8, 0.85])
+def test_sketches_keep_pairs_at_the_threshold(threshold):
+    random, missed = np.random.default_rng(1), 0
+    for _ in range(20):
+        flips = 2 * random.binomial(near_dedup.SAMPLES, 1 - threshold, 10_000)
+        places = np.repeat(np.arange(10_000), flips) * near_dedup.SKETCH_BITS + random.integers(0, near_dedup.SKETCH_BITS, flips.sum())
+        odd = np.bincount(places, minlength=10_000 * near_dedup.SKETCH_BITS).reshape(10_000, -1) % 2
+        missed += (odd.sum(1) > near_dedup.differing_bits(threshold)).sum()
+    assert missed <= 2
+
+
 def test_benchmark_text(spark, documents, monkeypatch):
     items = [("a", " ".join(BASE.split()[5:25])), ("b", "ONE"), ("c", None), (None, "one"), ("d", "here short")]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
