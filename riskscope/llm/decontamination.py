@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskscope.llm.blocks import Block, small_batches, text_blocks, text_bytes, word_bounds
+from riskscope.session import checkpoint_dir
 
 WORD_BYTES = np.isin(np.arange(256), list(b"0123456789abcdefghijklmnopqrstuvwxyz")) | (np.arange(256) >= 128)
 LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
@@ -185,7 +186,8 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, window: int
     a twentieth of the words. A null or empty text has no words; items without text or id are passed over.
 
     Test strings are broadcast, ``PASS_BYTES`` of benchmark text at a time. A larger benchmark takes further
-    passes over the documents, whose finds are joined by doc_id.
+    passes over the documents. These are then stored with a number for each row, by which finds are joined, as
+    a doc_id may be null or repeated.
     """
     spark = documents.sparkSession
     small_batches(spark)
@@ -201,11 +203,14 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, window: int
 
         return F.arrow_udf(found, FOUND)("text")
 
+    if passes > 1:
+        checkpoint_dir(spark)
+        documents = documents.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
     found = documents.withColumn("_found", search(0))
     if passes > 1:
-        more = [documents.select("doc_id", search(n).alias("_more")).where("size(_more.items) > 0") for n in range(1, passes)]
-        more = reduce(DataFrame.unionAll, more).groupBy("doc_id").agg(F.collect_list("_more").alias("_more"))
-        found = found.join(more, "doc_id", "left")
+        more = [documents.select("_row", search(n).alias("_more")).where("size(_more.items) > 0") for n in range(1, passes)]
+        more = reduce(DataFrame.unionAll, more).groupBy("_row").agg(F.collect_list("_more").alias("_more"))
+        found = found.join(more, "_row", "left")
         parts = F.concat(F.array("_found"), F.coalesce("_more", F.array().cast(f"array<{FOUND}>")))
     else:
         parts = F.array("_found")
@@ -217,7 +222,7 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, window: int
         "hit_starts": F.flatten("_parts.starts"),
         "hit_ends": F.flatten("_parts.ends"),
     }
-    found = found.withColumns(columns).drop("_found", "_more", "_parts")
+    found = found.withColumns(columns).drop("_found", "_more", "_parts", "_row")
     return found.withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
 
 

@@ -122,6 +122,16 @@ def test_benchmark_text(spark, documents, monkeypatch):
     assert sorted(decontamination.find_benchmark_text(documents, benchmark).select(columns).distinct().collect()) == sorted(found)
 
 
+def test_benchmark_text_of_rows_without_an_id_of_their_own(spark, monkeypatch):
+    """Null and repeated doc_ids get the finds of their own text, however many passes it takes."""
+    words = [f"item{n}" for n in range(8)]
+    rows = [(n if n > 3 else None, w) for n, w in enumerate(words)] + [(7, "clean"), (7, "item0 item1")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(decontamination, "PASS_BYTES", 10)
+    found = decontamination.find_benchmark_text(documents, spark.createDataFrame([(w, w) for w in words], "item_id string, text string"))
+    assert {(r.doc_id, r.text, *r["items"]) for r in found.collect()} == {(n, t, *(w for w in t.split() if w in words)) for n, t in rows}
+
+
 def test_tokens_equal_the_library(documents):
     from tokenizers import Tokenizer
 
