@@ -19,9 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 19
-BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
-#: A random 64-bit value for each byte, the digits of the rolling hash.
-DIGITS = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+PRIME = np.uint64((1 << 61) - 1)
+HALF, LOW = np.uint64(31), np.uint64((1 << 31) - 1)
+_random = np.random.default_rng(20)
+BASE = int(_random.integers(1 << 60, (1 << 61) - 1))
+#: Values that numpy works on at a time, so that what lies between stays in the processor's cache.
+STRIDE = 1 << 13
 
 
 @dataclass
@@ -81,33 +84,75 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def _folded(values: np.ndarray) -> np.ndarray:
+    """64-bit values modulo ``PRIME``."""
+    values = (values & PRIME) + (values >> np.uint64(61))
+    return np.minimum(values, values - PRIME)  # below the prime, the difference wraps around to a large value
+
+
+def _times(left: np.ndarray, right: np.ndarray | np.uint64) -> np.ndarray:
+    """Products modulo ``PRIME`` of values below it, put together from halves of 31 bits."""
+    left_high, left_low, right_high, right_low = left >> HALF, left & LOW, right >> HALF, right & LOW
+    middle = left_low * right_high + left_high * right_low
+    return _folded((left_high * right_high << np.uint64(1)) + _lifted(middle) + left_low * right_low)
+
+
+def _lifted(values: np.ndarray) -> np.ndarray:
+    """Values below 2**62 times 2**31, modulo ``PRIME`` but not below it."""
+    return (values >> np.uint64(30)) + ((values & np.uint64((1 << 30) - 1)) << HALF)
+
+
+def _powers_of(base: int, size: int) -> np.ndarray:
+    powers = np.ones(1, np.uint64)
+    while len(powers) < size:
+        powers = np.append(powers, _times(powers, np.uint64(pow(base, len(powers), int(PRIME)))))
+    return powers
+
+
 @lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    up = np.full(size, BASE, np.uint64)
-    down = np.full(size, pow(BASE, -1, 1 << 64), np.uint64)
-    up[0] = down[0] = 1
-    return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
+    return _powers_of(BASE, size), _powers_of(pow(BASE, -1, int(PRIME)), size)
 
 
 class RollingHash:
-    """Rabin-Karp hashes of any stretches of a sequence, each from two prefix sums modulo 2**64."""
+    """Rabin-Karp hashes of any stretches of a sequence of bytes or of 64-bit values, each from two prefix sums.
+
+    They are polynomials modulo the prime 2**61 - 1 at a random base, so two different stretches of n values
+    agree with a probability of at most n / 2**61, whatever their pattern.
+    """
 
     def __init__(self, values: np.ndarray):
-        size = len(values) + 1
-        up, self.down = _powers(max(2 * BLOCK_BYTES, 1 << size.bit_length()))
-        self.sums = np.zeros(size, np.uint64)
-        np.cumsum(values * up[: size - 1], out=self.sums[1:])
+        up, self.down = _powers(max(2 * BLOCK_BYTES, 1 << (len(values) + 1).bit_length()))
+        self.sums = np.zeros(len(values) + 1, np.uint64)
+        high = low = np.uint64(0)
+        for at in range(0, len(values), STRIDE):
+            part, power = values[at : at + STRIDE], up[at : min(at + STRIDE, len(values))]
+            if values.dtype == np.uint8:  # products of halves of the power stay small
+                part = part.astype(np.uint64) + np.uint64(1)
+                highs, lows = part * (power >> HALF), part * (power & LOW)
+            else:
+                terms = _times(_folded(part), power)
+                highs, lows = terms >> HALF, terms & LOW
+            highs[0] += high
+            lows[0] += low
+            highs, lows = np.cumsum(highs), np.cumsum(lows)  # below 2**62
+            high, low = highs[-1] % PRIME, lows[-1] % PRIME
+            self.sums[at + 1 : at + 1 + len(part)] = _folded(_lifted(highs) + lows)
+
+    def _between(self, before: np.ndarray, after: np.ndarray, down: np.ndarray) -> np.ndarray:
+        hashes = np.empty(len(before), np.uint64)
+        for at in range(0, len(before), STRIDE):
+            part = slice(at, at + STRIDE)
+            hashes[part] = mixed(_times(_folded(after[part] + PRIME - before[part]), down[part]))
+        return hashes
 
     def stretches(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of ``values[start:end]`` for each pair of bounds."""
-        return mixed((self.sums[ends] - self.sums[starts]) * self.down[starts])
+        return self._between(self.sums[starts], self.sums[ends], self.down[starts])
 
     def windows(self, length: int) -> np.ndarray:
         """Hashes of every ``length`` consecutive values."""
-        sums = self.sums
-        if len(sums) <= length:
-            return np.zeros(0, np.uint64)
-        return mixed((sums[length:] - sums[:-length]) * self.down[: len(sums) - length])
+        return self._between(self.sums[:-length], self.sums[length:], self.down[: max(0, len(self.sums) - length)])
 
 
 def word_bounds(block: Block, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskscope.llm.blocks import DIGITS, Block, RollingHash, mixed, small_batches, text_blocks, word_bounds
+from riskscope.llm.blocks import Block, RollingHash, mixed, small_batches, text_blocks, word_bounds
 from riskscope.session import checkpoint_dir
 
 IN_WORD = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
@@ -73,16 +73,15 @@ def shingle_sets(block: Block, words: int) -> tuple[np.ndarray, np.ndarray]:
     """
     block = Block(block.ids, LOWER[block.data], block.offsets)
     starts, ends, before = word_bounds(block, IN_WORD)
-    hashes = RollingHash(RollingHash(DIGITS[block.data]).stretches(starts, ends))
+    hashes = RollingHash(RollingHash(block.data).stretches(starts, ends))
     counts = np.diff(before)
     runs = np.where(counts > 0, np.maximum(counts - words + 1, 1), 0)
     doc = np.repeat(np.arange(len(counts)), runs)
-    first = np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs) + before[doc]
+    until = np.append(0, np.cumsum(runs))
+    first = np.arange(until[-1]) - until[doc] + before[doc]
     shingles = hashes.stretches(first, np.minimum(first + words, before[doc + 1]))
-    bits = np.uint64(max(1, len(counts).bit_length()))  # the document's number in front keeps sets apart
-    shingles = np.unique(shingles >> bits | doc.astype(np.uint64) << (np.uint64(64) - bits))
-    bounds = np.searchsorted(shingles >> (np.uint64(64) - bits), np.arange(len(counts) + 1).astype(np.uint64))
-    return mixed((shingles << bits) >> np.uint64(20)), bounds
+    sets = [np.unique(shingles[a:b]) for a, b in zip(until, until[1:])]
+    return np.concatenate([shingles[:0], *sets]), np.append(0, np.cumsum([len(one) for one in sets], dtype=np.int64))
 
 
 def _longs(values: np.ndarray) -> pa.Array:

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskscope.llm.blocks import DIGITS, Block, RollingHash, pieces, small_batches, text_blocks, text_bytes
+from riskscope.llm.blocks import Block, RollingHash, pieces, small_batches, text_blocks, text_bytes
 from riskscope.llm.repeats import PACKED, known_rows, later_stretches, merged_spans, pack, packed_stretches, unpack
 from riskscope.session import checkpoint_dir
 
@@ -88,7 +88,7 @@ def _suffix_array(block: Block, match: int) -> Suffixes:
     if not valid.any():
         none = np.zeros(0, np.int64)
         return Suffixes(none.astype(np.uint64), none.astype(np.uint64), none, none, none, none.astype(bool))
-    rolling = RollingHash(DIGITS[block.data])
+    rolling = RollingHash(block.data)
     hashes = rolling.windows(SEED)
     low = np.uint64((1 << 32) - 1)
     least = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)  # the hash decides, then the position
@@ -180,7 +180,7 @@ def _strings(match: int):
                 doc = np.searchsorted(block.offsets, starts, "right") - 1
                 inside = starts + match <= block.offsets[doc + 1]  # another row with the same id may be shorter
                 starts, doc = starts[inside], doc[inside]
-                hashes = RollingHash(DIGITS[block.data]).stretches(starts, starts + match)
+                hashes = RollingHash(block.data).stretches(starts, starts + match)
                 yield hashes, block.ids[doc], starts - block.offsets[doc]
 
     return hashed

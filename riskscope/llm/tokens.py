@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskscope.llm.blocks import DIGITS, RollingHash, small_batches, text_blocks, word_bounds
+from riskscope.llm.blocks import RollingHash, small_batches, text_blocks, word_bounds
 
 #: Tokenizers drop at least these: blanks, tabs, line feeds, vertical tabs, form feeds, carriage returns.
 IN_WORD = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
@@ -64,7 +64,7 @@ class WordTable:
         rows = []
         for block in text_blocks([pa.record_batch([pa.array(np.arange(len(texts))), texts], ["row", "text"])]):
             starts, ends, before = word_bounds(block, IN_WORD)
-            hashes = RollingHash(DIGITS[block.data]).stretches(starts, ends)
+            hashes = RollingHash(block.data).stretches(starts, ends)
             distinct, at, word = np.unique(hashes, return_index=True, return_inverse=True)
             at_most = max(len(self.hashes) - 1, 0)
             new = self.hashes[np.minimum(np.searchsorted(self.hashes, distinct), at_most)] != distinct if len(self.hashes) else np.ones(len(distinct), bool)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskscope.llm.blocks import DIGITS, RollingHash, pieces, small_batches, text_blocks, text_bytes, word_bounds
+from riskscope.llm.blocks import RollingHash, pieces, small_batches, text_blocks, text_bytes, word_bounds
 from riskscope.llm.repeats import PACKED, later_stretches, merged_spans, packed_stretches
 
 #: Words are separated by blanks, tabs, line feeds, vertical tabs, form feeds and carriage returns.
@@ -40,7 +40,7 @@ def repeated_windows(documents: DataFrame, window: int = 20) -> DataFrame:
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         for block in text_blocks(batches):
             starts, ends, words_before = word_bounds(block, IN_WORD)
-            words = RollingHash(DIGITS[block.data]).stretches(starts, ends)
+            words = RollingHash(block.data).stretches(starts, ends)
             hashes = RollingHash(words).windows(window)
             doc = np.repeat(np.arange(len(block.ids)), np.diff(words_before))[: len(hashes)]
             at = np.arange(len(hashes))

@@ -99,6 +99,22 @@ def test_template_pages_do_not_meet(spark):
     assert [tuple(r) for r in near_dedup.pairs_by_rare_shingles(sets, 0.85).collect()] == [(0, 1)]
 
 
+def test_patterned_words_differ(spark):
+    """Words of a and b in the Thue-Morse pattern, which hashes modulo a power of two take for equal, stay apart."""
+    from tokenizers import Tokenizer
+
+    pattern = [n.bit_count() % 2 for n in range(1024)]
+    one, other = ("".join("ab"[bit ^ flip] for bit in pattern) for flip in (0, 1))
+    texts = {1: " ".join([one] * 20), 2: " ".join([other] * 20), 3: one, 4: other}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert texts_of(window_dedup.remove_repeated_windows(documents)) == texts
+    assert texts_of(near_dedup.near_duplicate_groups(documents), "kept") == dict.fromkeys(texts, True)
+    definition = tokens.read_definition("word_bpe_49k.json")
+    library = Tokenizer.from_str(definition)
+    ids = texts_of(documents.select("doc_id", tokens.encode(definition).alias("ids")), "ids")
+    assert ids == {n: library.encode(text, add_special_tokens=False).ids for n, text in texts.items()}
+
+
 @pytest.mark.parametrize("threshold", [0.8, 0.85])
 def test_sketches_keep_pairs_at_the_threshold(threshold):
     random, missed = np.random.default_rng(1), 0
