@@ -23,6 +23,8 @@ STOP_WORDS = (
     "al con como de del el en es la las lo los no para por que se su un una y"
 ).split()
 WINDOW = 5
+#: The bits that hold a window's place beside half its hash.
+PLACE = (1 << 31) - 1
 
 
 @dataclass(frozen=True)
@@ -54,17 +56,22 @@ BASE_RULES = (
 RULES = (
     Rule("word length", "word_chars", "n_words", least=3000, most=10_000),
     Rule("symbols", "n_symbols", "n_words", most=100),
-    Rule("exclamation marks", "n_exclamations", "n_words", most=500),
     Rule("few letters", "n_letters", "word_chars", least=600),
     Rule("no running text", "n_stop_words", "n_words", least=50, from_words=50),
     Rule("repeated lines", "n_dup_lines", "n_lines", most=300, from_words=50),
 )
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_exclamations", "n_letters", "n_stop_words", "n_lines", "n_dup_lines", "n_repeat_words")
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_letters", "n_stop_words", "n_lines", "n_dup_lines", "n_repeat_words")
 
 
-def _repeated_windows(hashes: str) -> Column:
-    """Whether two windows may be equal: after sorting, equal hashes lie side by side."""
-    return F.exists(F.sequence(F.lit(1), F.size(hashes) - 1), lambda n: F.col(hashes)[n] == F.col(hashes)[n - 1])
+def _words(text: str) -> Column:
+    return F.filter(F.split(text, f"[{SPACE}]+"), lambda w: w != "")
+
+
+def _twins(name: str, alike, value) -> Column:
+    """``value`` of all elements of a sorted array that are like the one before or after them."""
+    element = F.col(name)
+    later = F.filter(F.when(F.size(element) > 1, F.sequence(F.lit(1), F.size(element) - 1)), lambda n: alike(element[n], element[n - 1]))
+    return F.array_distinct(F.flatten(F.transform(later, lambda n: F.array(value(element[n - 1]), value(element[n])))))
 
 
 def text_counts(documents: DataFrame) -> DataFrame:
@@ -74,28 +81,30 @@ def text_counts(documents: DataFrame) -> DataFrame:
     ``n_repeat_words`` counts the words in windows of ``WINDOW`` words that occur twice or more, the first
     occurrence included. A null text has no words and all its counts are 0.
     """
-    text, space = F.col("text"), F.lit(SPACE)
     rows = documents.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.select(
-        "row", "text", F.translate(text, SPACE, "").alias("letters"),
-        F.filter(F.split("text", f"[{SPACE}]+"), lambda w: w != "").alias("words"),
-        F.filter(F.split("text", "\n"), lambda line: F.btrim(line, space) != "").alias("lines"),
+        "row", "text", F.translate("text", SPACE, "").alias("letters"), _words("text").alias("words"),
+        F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(SPACE)) != "").alias("lines"),
+    )
+    rows = rows.select(
+        "row", "text", F.size("words").alias("n_words"), F.length("letters").alias("word_chars"),
+        (F.length("letters") - F.length(F.translate("letters", SYMBOLS, ""))).alias("n_symbols"),
+        F.length(F.regexp_replace("letters", r"\P{L}+", "")).alias("n_letters"),
+        F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS))).alias("n_stop_words"),
+        F.size("lines").alias("n_lines"), (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
+        F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
     )
-    rows = rows.withColumns({
-        "n_words": F.size("words"), "word_chars": F.length("letters"), "n_symbols": F.length("letters") - F.length(F.translate("letters", SYMBOLS, "")),
-        "n_exclamations": F.length("letters") - F.length(F.translate("letters", "!", "")), "n_letters": F.length(F.regexp_replace("letters", r"\P{L}+", "")),
-        "n_stop_words": F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS))),
-        "n_lines": F.size("lines"), "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")), "hashes": F.transform("words", lambda w: F.xxhash64(w)),
-    }).drop("text", "letters", "lines")
-    # Hashes tell the few texts in which a window may repeat; only there are windows compared word by word.
+    # Half a hash and the place of each window, in one number: after sorting, windows that may be equal are neighbours.
     places = F.when(F.col("n_words") > WINDOW, F.sequence(F.lit(0), F.col("n_words") - WINDOW))
-    hashed = F.sort_array(F.transform(places, lambda n: F.xxhash64(*(F.col("hashes")[n + k] for k in range(WINDOW)))))
-    rows = rows.withColumn("hashed", hashed).drop("hashes").withColumn("places", F.when(_repeated_windows("hashed"), places))
-    windows = F.transform("places", lambda n: F.struct(F.concat_ws(" ", *(F.col("words")[n + k] for k in range(WINDOW))).alias("window"), n.alias("place")))
-    rows = rows.withColumn("windows", F.sort_array(windows)).drop("words", "hashed", "places")
-    window = F.col("windows")
-    twins = F.filter(window, lambda w, n: (w.window == F.get(window, n - 1).window) | (w.window == F.get(window, n + 1).window))
-    rows = rows.withColumn("repeats", F.sort_array(F.transform(twins, lambda w: w.place))).drop("windows")
+    hashed = F.transform(places, lambda n: F.xxhash64(*(F.col("hashes")[n + k] for k in range(WINDOW))).bitwiseAND(~PLACE).bitwiseOR(n))
+    rows = rows.withColumn("hashed", F.sort_array(hashed)).drop("hashes")
+    rows = rows.withColumn("likely", _twins("hashed", lambda x, y: x.bitwiseXOR(y) <= PLACE, lambda x: x.bitwiseAND(PLACE).cast("int"))).drop("hashed")
+    # Only these are compared word by word.
+    rows = rows.withColumn("words", F.when(F.size("likely") > 0, _words("text"))).drop("text")
+    windows = F.transform("likely", lambda n: F.struct(F.concat_ws(" ", *(F.col("words")[n + k] for k in range(WINDOW))).alias("window"), n.alias("place")))
+    rows = rows.withColumn("windows", F.sort_array(windows)).drop("words", "likely")
+    repeats = F.sort_array(_twins("windows", lambda w, v: w.window == v.window, lambda w: w.place))
+    rows = rows.withColumn("repeats", repeats).drop("windows")
     repeats = F.col("repeats")
     reach = F.transform(repeats, lambda place, n: F.coalesce(F.least(F.get(repeats, n + 1) - place, F.lit(WINDOW)), F.lit(WINDOW)))
     covered = F.coalesce(F.aggregate(reach, F.lit(0), lambda total, more: total + more), F.lit(0))
