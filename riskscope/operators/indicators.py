@@ -107,17 +107,17 @@ def _stock_entries(lo, hi) -> tuple[F.Column, ...]:
     return tuple(run_entries(measures, lo, hi))
 
 
-def kri_event_ledger(clean: DataFrame, lo, hi) -> DataFrame:
+def kri_event_ledger(clean: DataFrame, lo, hi, keep: list[str] | None = None) -> DataFrame:
     """Ledger entries (``SLICE, year_month, measure, value``) of clean events for the indicators.
 
     Monthly flow counts land in the event month; month-end stock runs add a start and an end entry,
     clipped to the calendar months ``lo`` … ``hi``. Events with a NULL slice value can reach no
     grain and give no entries. Summing entries is additive, so the ledger of a changed event can be
-    replaced by adding its new entries and subtracting its old ones.
+    replaced by adding its new entries and subtracting its old ones. Entries carry the columns ``keep``.
     """
     matchable = clean.where(F.col("region").isNotNull() & F.col("team").isNotNull())
     entries = [*_flow_entries(), *(_stock_entries(lo, hi) if lo is not None else ())]
-    return explode_entries(matchable, SLICE, entries)
+    return explode_entries(matchable, [*SLICE, *(keep or [])], entries)
 
 
 def kri_measures_from_ledger(event_rows: DataFrame, volume_daily: DataFrame, calendar: DataFrame, lo, hi) -> DataFrame:

@@ -128,21 +128,23 @@ def volume_quality_report(volume: DataFrame, locations: DataFrame, teams: DataFr
 CONFORMANCE_COLUMNS = ["booking_location", "team", "product", "event_type", "status", "severity"]
 
 
+def allowed_values(locations: DataFrame, teams: DataFrame, products: DataFrame) -> DataFrame:
+    """(column_name, value): all values that the category columns may have."""
+    fixed = [("event_type", v) for v in EVENT_TYPES] + [("status", v) for v in STATUSES] + [
+        ("severity", v) for v in SEVERITIES
+    ]
+    allowed = locations.sparkSession.createDataFrame(fixed, "column_name string, value string")
+    for table, column in ((locations, "booking_location"), (teams, "team"), (products, "product")):
+        allowed = allowed.unionByName(table.select(F.lit(column).alias("column_name"), F.col(column).alias("value")))
+    return allowed
+
+
 def slice_conformance_report(current: DataFrame, locations: DataFrame, teams: DataFrame,
                              products: DataFrame) -> DataFrame:
     """Every non-NULL value of the event category columns that is not an allowed value, with the
     number of current events holding it. Comparison is exact (case, blanks and Unicode form count)."""
-    spark = current.sparkSession
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in CONFORMANCE_COLUMNS])
     values = current.select(F.inline(pairs)).where(F.col("value").isNotNull())
     counted = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("events"))
-    fixed = [("event_type", v) for v in EVENT_TYPES] + [("status", v) for v in STATUSES] + [
-        ("severity", v) for v in SEVERITIES
-    ]
-    allowed = (
-        spark.createDataFrame(fixed, "column_name string, value string")
-        .unionByName(locations.select(F.lit("booking_location").alias("column_name"), F.col("booking_location").alias("value")))
-        .unionByName(teams.select(F.lit("team").alias("column_name"), F.col("team").alias("value")))
-        .unionByName(products.select(F.lit("product").alias("column_name"), F.col("product").alias("value")))
-    )
+    allowed = allowed_values(locations, teams, products)
     return counted.join(allowed, ["column_name", "value"], "left_anti")

@@ -401,6 +401,60 @@ WHERE value IS NOT NULL
 GROUP BY ALL
 """
 
+_CHANGING = """event_type, event_date, close_date, status, booking_location, region, team, product, severity, root_cause,
+  amount_chf, is_repeat, mandatory_fields_missing_count, sla_days, due_date, is_substantiated, client_segment, source_system"""
+
+EVENT_HISTORY = f"""
+WITH compared AS (
+  SELECT *, row({_CHANGING}) AS state, lag(row({_CHANGING})) OVER w AS before, row_number() OVER w AS place
+  FROM risk_events
+  WINDOW w AS (PARTITION BY event_id ORDER BY ingested_at)
+),
+opening AS (SELECT * FROM compared WHERE place = 1 OR state IS DISTINCT FROM before)
+SELECT event_id, CAST(row_number() OVER w AS INT) AS version, ingested_at AS valid_from, lead(ingested_at) OVER w AS valid_to,
+       lead(ingested_at) OVER w IS NULL AS is_current, {_CHANGING}
+FROM opening
+WINDOW w AS (PARTITION BY event_id ORDER BY ingested_at)
+"""
+
+_REPAIRS_CTE = """allowed AS (
+  SELECT 'booking_location' AS kind, booking_location AS value FROM booking_locations
+  UNION ALL SELECT 'team', team FROM teams
+  UNION ALL SELECT 'product', product FROM products
+  UNION ALL SELECT 'event_type', unnest(['Incident', 'Complaint', 'Processing Error', 'High-Risk Transaction',
+    'Reconciliation Break', 'Limit Breach', 'Data Quality Issue', 'Overdue Task', 'KYC Review Overdue'])
+  UNION ALL SELECT 'status', unnest(['Open', 'Closed'])
+  UNION ALL SELECT 'severity', unnest(['Low', 'Medium', 'High', 'Critical'])
+),
+forms AS (
+  SELECT kind, lower(trim(nfc_normalize(value), ' ')) AS form, min(value) AS value
+  FROM allowed GROUP BY ALL HAVING count(DISTINCT value) = 1
+)"""
+
+
+def _repaired(column: str) -> str:
+    known = f"{column} IN (SELECT value FROM allowed WHERE kind = '{column}')"
+    match = f"(SELECT f.value FROM forms f WHERE f.kind = '{column}' AND f.form = lower(trim(nfc_normalize({column}), ' ')))"
+    return f"CASE WHEN {known} THEN {column} ELSE coalesce({match}, {column}) END AS {column}"
+
+
+def _wrong(column: str) -> str:
+    return f"CASE WHEN {column} NOT IN (SELECT value FROM allowed WHERE kind = '{column}') THEN 1 ELSE 0 END"
+
+
+_CATEGORIES = ["booking_location", "team", "product", "event_type", "status", "severity"]
+_REGION = "coalesce((SELECT l.region FROM booking_locations l WHERE l.booking_location = r.booking_location), r.region) AS region"
+
+CONFORM_FEEDS = _with(CURRENT_EVENTS_CTE, _REPAIRS_CTE) + f""",
+repaired AS (SELECT * REPLACE ({", ".join(map(_repaired, _CATEGORIES))}) FROM current_events)
+SELECT r.* REPLACE ({_REGION}), CAST({" + ".join(map(_wrong, _CATEGORIES))} AS INT) AS unresolved FROM repaired r
+"""
+
+CONFORM_VOLUME = _with(_REPAIRS_CTE) + f""",
+repaired AS (SELECT * REPLACE ({", ".join(map(_repaired, _CATEGORIES[:3]))}) FROM volume_daily)
+SELECT r.* REPLACE ({_REGION}) FROM repaired r
+"""
+
 # --- operational reports ----------------------------------------------------------------------------
 
 LATE_ARRIVAL_REPORT = """

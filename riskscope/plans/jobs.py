@@ -11,21 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskscope.operators import (
-    analysis, backlog, events, exceptions, flows, indicators, quality, reports, scoring,
+    analysis, backlog, conformance, events, exceptions, flows, history, indicators, quality, reports, scoring,
 )
-from riskscope.schemas import DEFAULT_AS_OF, SLICE
+from riskscope.schemas import DEFAULT_AS_OF, EVENT_COLUMNS, SLICE
 from riskscope.session import dataset_dir
-from riskscope.sources.tables import EXACT_CSV, Tables
+from riskscope.sources.tables import EXACT_CSV, Tables, marked_text
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the stored table.
 
-    CSV keeps every value as it is: blanks, line breaks and empty text stay, and ``\\N`` stands for NULL.
+    CSV keeps every value as it is: blanks, line breaks and empty text stay, and ``\\N`` stands for NULL (the text ``\\N`` gets a second backslash).
     """
-    options = EXACT_CSV if fmt == "csv" else {}
-    df.write.mode("overwrite").format(fmt).options(**options).save(path)
-    return df.sparkSession.read.schema(df.schema).format(fmt).options(**options).load(path)
+    if fmt == "csv":
+        marked_text(df).write.mode("overwrite").options(**EXACT_CSV).csv(path)
+        return marked_text(df.sparkSession.read.schema(df.schema).options(**EXACT_CSV, mode="FAILFAST").csv(path), stored=True)
+    df.write.mode("overwrite").format(fmt).save(path)
+    return df.sparkSession.read.schema(df.schema).format(fmt).load(path)
 
 
 def write_period(df: DataFrame, path: str, column: str, day: str) -> DataFrame:
@@ -87,6 +89,28 @@ def kri_base(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) ->
     return indicators.kri_base(clean, t.volume_daily)
 
 
+def event_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the change history of every event; a rerun gives the same history."""
+    return write_table(history.event_history(Tables(spark, data_dir).risk_events), output_path(spark, data_dir, "event_history"))
+
+
+def conform_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write both feeds with repaired category values, and the repairs; return the events.
+
+    The tables are ``conformed_events`` (one row per event), ``conformed_volume`` and ``value_repairs``.
+    """
+    t = Tables(spark, data_dir)
+    current = events.current_events(t.risk_events)
+    repairs = conformance.value_repairs(
+        events.current_events(t.risk_events, quality.CONFORMANCE_COLUMNS), t.volume_daily, t.booking_locations, t.teams, t.products
+    )
+    repairs = write_table(repairs, output_path(spark, data_dir, "value_repairs"))
+    volume = conformance.conformed(t.volume_daily, conformance.VOLUME_CATEGORIES, repairs, t.booking_locations)
+    write_table(volume.drop("unresolved"), output_path(spark, data_dir, "conformed_volume"))
+    repaired = conformance.conformed(current, quality.CONFORMANCE_COLUMNS, repairs, t.booking_locations)
+    return write_table(repaired.select(*EVENT_COLUMNS, "unresolved"), output_path(spark, data_dir, "conformed_events"))
+
+
 # --- indicators -------------------------------------------------------------------------------------
 
 def kri_monthly_frame(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -218,6 +242,12 @@ def threshold_recalibration(spark: SparkSession, data_dir: str, as_of: str = DEF
     )
 
 
+def kri_restatement(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, grace_days: int = 5) -> DataFrame:
+    """Which reported indicator values late or corrected events have changed since their month's close."""
+    t = Tables(spark, data_dir)
+    return history.kri_restatement(t.risk_events, t.volume_daily, t.calendar_days, t.kri_thresholds, as_of, grace_days)
+
+
 # --- exceptions -------------------------------------------------------------------------------------
 
 def _exception_events(spark: SparkSession, data_dir: str, as_of: str) -> DataFrame:

@@ -23,11 +23,13 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from riskscope.schemas import REFERENCE_TABLES, TABLES, VOLUME_COLUMNS
-from riskscope.sources.tables import CSV_OPTIONS
+from riskscope.sources.tables import CSV_OPTIONS, STRICT_CSV
 
 VALID, QUARANTINE = "valid", "quarantine"
 # Fields a row must have to be loaded, per table.
 REQUIRED = {"risk_events": ["event_id", "ingested_at"], "volume_daily": ["date"]}
+#: Tables whose text may hold line breaks. Spark can't split their CSV files between tasks.
+MULTI_LINE = {"risk_events"}
 # Column order of each typed output table.
 OUTPUT_COLUMNS = {"volume_daily": VOLUME_COLUMNS}
 
@@ -98,13 +100,13 @@ def list_files(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -
     return sorted(reader.option("pathGlobFilter", "*.parquet").parquet(path).inputFiles())
 
 
-def _read_rows(spark: SparkSession, files: list[str], schema: T.StructType, fmt: str) -> DataFrame:
+def _read_rows(spark: SparkSession, files: list[str], schema: T.StructType, fmt: str, multi_line: bool) -> DataFrame:
     """Rows of accepted files with ``source_file`` and a ``_bad`` list of columns that failed to convert."""
     if fmt == "parquet":
         df = spark.read.schema(schema).parquet(*files)
         return df.withColumn("source_file", F.col("_metadata.file_path")).withColumn("_bad", F.array().cast("array<string>"))
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields] + [T.StructField("_malformed", T.StringType())])
-    raw = spark.read.schema(text_schema).options(**CSV_OPTIONS, multiLine="true", columnNameOfCorruptRecord="_malformed").csv(files)
+    raw = spark.read.schema(text_schema).options(**CSV_OPTIONS, multiLine=multi_line, columnNameOfCorruptRecord="_malformed").csv(files)
     value = {f.name: F.col(f.name) if isinstance(f.dataType, T.StringType) else F.nullif(F.trim(f.name), F.lit("")) for f in schema.fields}
     typed = [value[f.name].try_cast(f.dataType).alias(f.name) for f in schema.fields]
     failed = [F.when(value[f.name].isNotNull() & value[f.name].try_cast(f.dataType).isNull(), F.lit(f.name))
@@ -131,7 +133,7 @@ def load_table(spark: SparkSession, name: str, source: str, out_dir: str, fmt: s
     columns = OUTPUT_COLUMNS.get(name, schema.fieldNames())
     dataset = f"{out_dir}/{name}_load"
     if accepted:
-        rows = _read_rows(spark, accepted, schema, fmt)
+        rows = _read_rows(spark, accepted, schema, fmt, name in MULTI_LINE)
         reasons = [F.when(F.col(c).isNull(), F.lit(f"missing {c}")) for c in REQUIRED.get(name, [])]
         reason_list = F.concat(F.filter(F.array(*reasons), lambda x: x.isNotNull()) if reasons else F.array().cast("array<string>"),
                                F.transform("_bad", lambda c: F.concat(F.lit("bad value in "), c)))
@@ -164,7 +166,7 @@ def load_reference_tables(spark: SparkSession, sources: dict[str, str], out_dir:
     for name in REFERENCE_TABLES:
         schema, key = TABLES[name]
         reader = spark.read.schema(schema)
-        df = reader.options(**CSV_OPTIONS).csv(sources[name]) if fmt == "csv" else reader.parquet(sources[name])
+        df = reader.options(**STRICT_CSV).csv(sources[name]) if fmt == "csv" else reader.parquet(sources[name])
         path = f"{out_dir}/{name}"
         df.write.mode("overwrite").parquet(path)
         stored = spark.read.schema(schema).parquet(path)

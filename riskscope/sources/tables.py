@@ -8,6 +8,7 @@ the columns a plan uses and filters reach the Parquet reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskscope.schemas import TABLES
 
@@ -21,8 +22,11 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
+#: For reads without a quarantine: a value that doesn't fit its type stops the job instead of becoming NULL.
+STRICT_CSV = {**CSV_OPTIONS, "mode": "FAILFAST"}
 
-# Exported CSV: all values are quoted, so only the unquoted mark for NULL differs from text.
+# Exported CSV: all values are quoted, and ``\\N`` stands for NULL. Text that looks like this mark, with any
+# number of backslashes, is written with one more.
 EXACT_CSV = {
     "header": "true",
     "quoteAll": "true",
@@ -35,6 +39,12 @@ EXACT_CSV = {
 }
 
 
+def marked_text(df: DataFrame, stored: bool = False) -> DataFrame:
+    """``df`` with one more backslash in texts that look like the mark for NULL or, if ``stored``, one less."""
+    find, put = (r"^\\(\\+N)$", "$1") if stored else (r"^(\\+N)$", r"\\$1")
+    return df.withColumns({name: F.regexp_replace(F.col(f"`{name}`"), find, put) for name, kind in df.dtypes if kind == "string"})
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -54,7 +64,7 @@ def read_path(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -
     schema, _ = TABLES[name]
     reader = spark.read.schema(schema).option("recursiveFileLookup", "true")
     if fmt == "csv":
-        return reader.options(**CSV_OPTIONS).option("pathGlobFilter", "*.csv").csv(path)
+        return reader.options(**STRICT_CSV).option("pathGlobFilter", "*.csv").csv(path)
     if fmt == "parquet":
         return reader.parquet(path)
     raise ValueError(f"unsupported format: {fmt}")

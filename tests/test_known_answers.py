@@ -164,6 +164,6 @@ def test_closing_a_month_again_removes_old_exceptions(spark, tmp_path):
 
 
 def test_csv_keeps_text_as_it_is(spark, tmp_path):
-    texts = [None, "", " a ", "x\ny", 'q"q', "\\", "a,b", " ", "\r\n"]
+    texts = [None, "", " a ", "x\ny", 'q"q', "\\", "a,b", " ", "\r\n", "\\N", "\\\\N", "N", "x\\N"]
     df = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
     assert [r.text for r in jobs.write_table(df, str(tmp_path / "csv"), "csv").orderBy("n").collect()] == texts

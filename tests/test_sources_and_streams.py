@@ -70,6 +70,24 @@ def test_csv_load_types_values_and_quarantines_bad_text(spark, scratch_dir):
     assert rows_of(out["quarantine"].select("reason")) == [("bad value in transactions_count",), ("missing date",)]
 
 
+def test_folder_refresh_stops_at_a_bad_number(spark, odd_dir, scratch_dir):
+    """A count that isn't a number would distort the rates if it were read as NULL."""
+    t = Tables(spark, odd_dir)
+    t.risk_events.limit(50).write.options(header=True, timestampFormat="yyyy-MM-dd HH:mm:ss").csv(f"{scratch_dir}/events")
+    os.makedirs(f"{scratch_dir}/volume")
+    calendar, header = os.path.join(odd_dir, "calendar_days.parquet"), "date,booking_location,region,team,product,transactions_count,clients_count\n"
+    # Made-up volumes for the test; the second time, a count is malformed.
+    for count in ("10", "ten"):
+        with open(f"{scratch_dir}/volume/v.csv", "w", encoding="utf-8") as file:
+            file.write(header + f"2025-01-02,Zurich,EMEA,Ops,Advisory,{count},2\n")
+        run = lambda: delivery.kri_folder_refresh(spark, f"{scratch_dir}/events", f"{scratch_dir}/volume", calendar, f"{scratch_dir}/kri", "csv")
+        if count == "10":
+            assert run().count() == 1
+        else:
+            with pytest.raises(Exception, match="MALFORMED|FAILFAST|Malformed"):
+                run()
+
+
 def test_reference_load_reports_key_violations(spark, odd_dir, scratch_dir):
     t = Tables(spark, odd_dir)
     teams = os.path.join(scratch_dir, "teams")
