@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskscope.llm.blocks import small_batches
@@ -35,17 +35,28 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return remove_near_duplicates(docs, words=5, threshold=0.8)
 
 
+def apart(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, original): all other columns out of the way of those that an operator adds."""
+    return docs.select("doc_id", "text", F.struct([c for c in docs.columns if c != "text"]).alias("original"))
+
+
+def restored(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` from rows that came from ``apart``, but for those ``changed``."""
+    values = {c: F.col("original")[c] for c in docs.columns if c != "text"} | {"text": F.col("text")} | changed
+    return rows.select(*(values[c].alias(c) for c in docs.columns))
+
+
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of ``PASSAGE_WORDS`` words or more that occur earlier."""
-    cut = remove_repeated_windows(docs, PASSAGE_WORDS)
-    length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return cut.withColumn("n_chars", length).select(docs.columns)
+    """Cut passages of ``PASSAGE_WORDS`` words or more that occur earlier, and count what is left in ``n_chars``."""
+    cut = remove_repeated_windows(apart(docs), PASSAGE_WORDS)
+    length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("original.n_chars"))
+    return restored(cut, docs, n_chars=length.cast(docs.schema["n_chars"].dataType))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which benchmark passages cover a twentieth or more."""
-    found = find_benchmark_text(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.where(~F.col("contaminated")).select(docs.columns)
+    found = find_benchmark_text(apart(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return restored(found.where(~F.col("contaminated")), docs)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
