@@ -19,6 +19,7 @@ from base64 import b32encode
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ CHUNK = 1 << 20
 FILE_BYTES = 64 << 20
 GZIP = 16 + zlib.MAX_WBITS
 INDEX = "file string, offset long, length long, record_id string, record_type string, refers_to string, payload_bytes long, payload_digest string"
+SIDECAR = ".index.parquet"
 ID_PREFIX = "urn:page:"
 
 
@@ -177,6 +179,8 @@ def _page_id(field: str | None) -> str | None:
 def normalise_archives(archives: DataFrame, source: str, target: str) -> DataFrame:
     """Rewrite each file named in ``archives`` with a gzip member for each record; returns the offset index.
 
+    The index of a file is also written beside it, for ``archive_index``.
+
     Each file is inflated once from start to end by one task, since a gzip stream can't be entered elsewhere;
     ``write_archives`` keeps files small enough for that. Payload sizes and digests of responses are worked
     out anew from the content.
@@ -203,11 +207,20 @@ def normalise_archives(archives: DataFrame, source: str, target: str) -> DataFra
             out.close()
             types = [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.string()]
             names = [c.split()[0] for c in INDEX.split(", ")]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names) if rows else pa.RecordBatch.from_pylist([], pa.schema(list(zip(names, types))))
+            index = pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names) if rows else pa.RecordBatch.from_pylist([], pa.schema(list(zip(names, types))))
+            side = _Output(target, name + SIDECAR)
+            pq.write_table(pa.Table.from_batches([index]), side.stream)
+            side.close()
+            yield index
 
     return archives.mapInArrow(rewrite, INDEX)
 
 
+def archive_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each record of the normalised archives in ``folder`` lies, from the files beside them."""
+    return spark.read.schema(INDEX).option("pathGlobFilter", f"*{SIDECAR}").parquet(folder)
+
+
 def read_records(index: DataFrame, folder: str) -> DataFrame:
     """Add each indexed record's payload, fetched from its own gzip member; a revisit has none."""
     folder = _make_folder(folder)
@@ -231,8 +244,8 @@ def archive_report(spark: SparkSession, data_dir: str) -> DataFrame:
     run = f"{checkpoint_dir(spark).rstrip('/')}/archives-{uuid.uuid4().hex}"
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
     streams = write_archives(pages, f"{run}/streams").checkpoint()
-    index = normalise_archives(streams.repartition(spark.sparkContext.defaultParallelism), f"{run}/streams", f"{run}/members").checkpoint()
-    records = read_records(index, f"{run}/members")
+    normalise_archives(streams.repartition(spark.sparkContext.defaultParallelism), f"{run}/streams", f"{run}/members").count()
+    records = read_records(archive_index(spark, f"{run}/members"), f"{run}/members")
     return records.select(
         F.col("record_id").cast("long").alias("page_id"),
         F.coalesce(F.length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),

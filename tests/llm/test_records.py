@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import gzip
+from base64 import b32encode
+from hashlib import sha1
 
 import numpy as np
 
@@ -33,11 +35,27 @@ def test_archives_hold_one_member_for_each_record(spark, tmp_path):
     rows = {int(r.record_id): r for r in warc.read_records(index, f"{tmp_path}/members").collect()}
     assert {n: r.payload and bytes(r.payload) for n, r in rows.items()} == {1: b"same", 2: b"", 3: None, 5: b"x\r\n\r\ny"}
     assert (rows[3].record_type, rows[3].refers_to, rows[3].payload_bytes) == ("revisit", "1", 4)
+    on_disk = warc.archive_index(spark, f"{tmp_path}/members")
+    assert sorted(on_disk.collect()) == sorted(index.collect())
+    assert [bytes(r.payload) for r in warc.read_records(on_disk.where("record_id = '5'"), f"{tmp_path}/members").collect()] == [b"x\r\n\r\ny"]
     for name in {r.file for r in rows.values()}:
         assert gzip.decompress((tmp_path / "streams" / name).read_bytes()) == gzip.decompress((tmp_path / "members" / name).read_bytes())
     assert warc.write_archives(pages.where("false"), f"{tmp_path}/none").count() == 0
 
 
+def test_archive_report(spark, tmp_path):
+    """What the report says of each page equals what plain Python makes of its html."""
+    html = {1: "same", 2: None, 3: "same", 4: "", 5: "é" * 70_000, 6: "\r\n\r\n"}  # made-up pages
+    spark.createDataFrame([(n, f"http://{n}", text) for n, text in html.items()], "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    rows = warc.archive_report(spark, str(tmp_path)).collect()
+    assert sorted(r.page_id for r in rows) == sorted(html)
+    for r in rows:
+        payload = (html[r.page_id] or "").encode()
+        first = min(n for n, text in html.items() if (text or "").encode() == payload)
+        expected = (len(payload), b32encode(sha1(payload).digest()).decode(), "response" if first == r.page_id else "revisit", None if first == r.page_id else first)
+        assert (r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) == expected
+
+
 def test_top_inner_products_are_exact(spark):
     random = np.random.default_rng(5)
     values = random.integers(-50, 50, (1500, 6)).astype(float)
