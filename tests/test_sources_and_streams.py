@@ -141,6 +141,24 @@ def test_upsert_sees_rows_added_to_a_landed_batch(spark, feed, scratch_dir):
     assert rows_of(curated.upsert_landed(spark, landing, table, buckets=8)) == expected_current(feed)
 
 
+def test_a_small_batch_rewrites_only_its_buckets(spark, feed, scratch_dir):
+    path = os.path.join(scratch_dir, "curated")
+    table = curated.CuratedEvents(spark, path, buckets=8)
+    late = feed.where(F.col("event_id") == feed.agg(F.max("event_id")).first()[0])
+    table.merge(feed.join(late.select("event_id", "ingested_at"), ["event_id", "ingested_at"], "left_anti"), "most")
+    table.settle()
+    table.merge(late, "late")
+    assert rows_of(table.current()) == expected_current(feed)  # before the state is written, and after
+    assert rows_of(table.settle()) == expected_current(feed)
+    states = [[n for n in os.listdir(f"{path}/{d}") if n.startswith("event_bucket=")] for d in sorted(os.listdir(path)) if d.endswith(".state")]
+    assert [len(buckets) for buckets in states] == [8, 1]
+    # A batch whose job stopped before its entry in the log doesn't count.
+    late.withColumn("status", F.lit("lost")).write.parquet(f"{path}/batch=00000009.lost/event_bucket=0")
+    assert rows_of(table.current()) == expected_current(feed)
+    table.merge(feed.limit(0), "nothing")
+    assert rows_of(table.settle()) == expected_current(feed)
+
+
 def test_lookups_read_only_the_buckets_of_a_batch(spark, feed, scratch_dir):
     table = curated.CuratedEvents(spark, os.path.join(scratch_dir, "curated"), buckets=8)
     table.merge(feed, "all")
