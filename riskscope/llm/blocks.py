@@ -22,7 +22,7 @@ BLOCK_BYTES = 1 << 19
 PRIME = np.uint64((1 << 61) - 1)
 HALF, LOW = np.uint64(31), np.uint64((1 << 31) - 1)
 _random = np.random.default_rng(20)
-BASE = int(_random.integers(1 << 60, (1 << 61) - 1))
+BASE, OTHER_BASE = (int(n) for n in _random.integers(1 << 60, (1 << 61) - 1, 2))
 #: Values that numpy works on at a time, so that what lies between stays in the processor's cache.
 STRIDE = 1 << 13
 
@@ -109,20 +109,21 @@ def _powers_of(base: int, size: int) -> np.ndarray:
     return powers
 
 
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers_of(BASE, size), _powers_of(pow(BASE, -1, int(PRIME)), size)
+@lru_cache(maxsize=2)
+def _powers(size: int, base: int) -> tuple[np.ndarray, np.ndarray]:
+    return _powers_of(base, size), _powers_of(pow(base, -1, int(PRIME)), size)
 
 
 class RollingHash:
     """Rabin-Karp hashes of any stretches of a sequence of bytes or of 64-bit values, each from two prefix sums.
 
     They are polynomials modulo the prime 2**61 - 1 at a random base, so two different stretches of n values
-    agree with a probability of at most n / 2**61, whatever their pattern.
+    agree with a probability of at most n / 2**61, whatever their pattern. Hashes at another ``base`` are
+    independent of them.
     """
 
-    def __init__(self, values: np.ndarray):
-        up, self.down = _powers(max(2 * BLOCK_BYTES, 1 << (len(values) + 1).bit_length()))
+    def __init__(self, values: np.ndarray, base: int = BASE):
+        up, self.down = _powers(max(2 * BLOCK_BYTES, 1 << (len(values) + 1).bit_length()), base)
         self.sums = np.zeros(len(values) + 1, np.uint64)
         high = low = np.uint64(0)
         for at in range(0, len(values), STRIDE):

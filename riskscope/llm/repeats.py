@@ -1,13 +1,17 @@
 """Finding which stretches of text also occur earlier, from hashes dealt over the cluster.
 
-Tasks describe stretches by (64-bit hash, document id, start). The hashes of a block are sorted and
+Tasks describe stretches by (hash, document id, start). The hashes of a block are sorted and
 dealt into key ranges, so the stretches that share a hash meet in one range; the range answers with every
 stretch but the earliest. "Earlier" means a smaller document id, or the same document and an earlier start.
 
 A hash that a block holds many times leaves the block once: its later copies are already known to be
 repeats there and bypass the ranges. So a passage found in a third of all documents sends one entry
-for each block, not one for each document, to its range. Entries travel as packed arrays of about 10
-bytes each. Two different stretches among N share a hash with a probability of about N**2 / 2**65.
+for each block, not one for each document, to its range. Entries travel as packed arrays of about 14
+bytes each. Beside its hash of 61 random bits a stretch has a check of 32 others, so among the 2 * 10**13 stretches
+of 100 TB of text, the chance that any two different ones are taken for equal is about 2 %.
+
+The more ranges there are, the more stretches are packed at once, so that each range gets enough of them in
+one row. Beyond ``FAN`` ranges, rows are dealt to groups of ranges first and packed anew for each range there.
 """
 
 from __future__ import annotations
@@ -21,8 +25,10 @@ from pyspark.sql import DataFrame
 
 #: ``values`` holds the gaps between ascending hashes or, in rows whose stretches are known to be repeats,
 #: how many consecutive starts each entry stands for (empty: one each).
-PACKED = "bucket long, known boolean, base long, values binary, docs binary, starts binary"
-TOGETHER = 300_000
+PACKED = "bucket long, known boolean, base long, values binary, docs binary, starts binary, checks binary"
+#: Stretches packed at once: this many for each range, within these limits.
+PER_RANGE, LEAST, MOST = 256, 300_000, 2_000_000
+FAN = 8192
 SPANS = "doc_id long, starts array<long>, ends array<long>"
 
 
@@ -43,21 +49,21 @@ def unpack(data: bytes) -> np.ndarray:
     return values.view("<u8").ravel()
 
 
-def _rows(bucket: np.ndarray, known: bool, values: np.ndarray | None, docs: np.ndarray, starts: np.ndarray) -> list[tuple]:
+def _rows(bucket: np.ndarray, known: bool, values: np.ndarray | None, docs: np.ndarray, starts: np.ndarray, checks: np.ndarray | None = None) -> list[tuple]:
     """One packed row for each run of equal numbers in ``bucket``."""
     rows = []
     cuts = np.flatnonzero(np.diff(bucket, prepend=-1)) if len(bucket) else []
     for first, last in zip(cuts, [*cuts[1:], len(bucket)]):
         part = slice(first, last)
         base = int(docs[part].min())
-        rows.append((int(bucket[first]), known, base, b"" if values is None else pack(values[part] if known else np.diff(values[part], prepend=np.uint64(0))), pack(docs[part] - base), pack(starts[part])))
+        rows.append((int(bucket[first]), known, base, b"" if values is None else pack(values[part] if known else np.diff(values[part], prepend=np.uint64(0))), pack(docs[part] - base), pack(starts[part]), b"" if checks is None else pack(checks[part])))
     return rows
 
 
 def packed_batch(rows: list[tuple]) -> pa.RecordBatch:
-    types = [pa.int64(), pa.bool_(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
-    names = ["bucket", "known", "base", "values", "docs", "starts"]
-    columns = list(zip(*rows)) if rows else [()] * 6
+    types = [pa.int64(), pa.bool_(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.binary()]
+    names = ["bucket", "known", "base", "values", "docs", "starts", "checks"]
+    columns = list(zip(*rows)) if rows else [()] * 7
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
 
@@ -68,28 +74,40 @@ def known_rows(docs: np.ndarray, starts: np.ndarray, slices: int, runs: np.ndarr
     return _rows(home[order], True, None if runs is None else runs[order], docs[order], starts[order])
 
 
-def packed_stretches(parts: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Rows for ``later_stretches`` from (hashes, document ids, starts) of each block.
-
-    The stretches of a block come in order of document and start. Blocks are packed together while that
-    order lasts, up to about ``TOGETHER`` stretches.
-    """
-    held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+def packed_stretches(parts: Iterable[tuple[np.ndarray, ...]], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Rows for ``later_stretches`` from (hashes, checks, document ids, starts) of each block, in order of start."""
+    held: list[tuple[np.ndarray, ...]] = []
+    together = min(max(PER_RANGE * buckets, LEAST), MOST)
     for part in parts:
-        if not len(part[0]):
-            continue
-        if held and (part[1][0] < held[-1][1][-1] or sum(len(h) for h, _, _ in held) >= TOGETHER):
-            yield _packed(*map(np.concatenate, zip(*held)), buckets)
+        if held and sum(len(hashes) for hashes, *_ in held) + len(part[0]) > together:
+            yield _packed(*map(np.concatenate, zip(*held)), min(buckets, FAN))
             held = []
-        held.append(part)
+        if len(part[0]):
+            held.append(part)
     if held:
-        yield _packed(*map(np.concatenate, zip(*held)), buckets)
+        yield _packed(*map(np.concatenate, zip(*held)), min(buckets, FAN))
 
 
-def _packed(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _by_hash(hashes: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order in which equal stretches lie side by side, and which of them differ from the one before."""
     order = np.argsort(hashes)
-    hashes = hashes[order]
-    heads = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+    same, checked = hashes[order[1:]] == hashes[order[:-1]], checks[order[1:]] == checks[order[:-1]]
+    if (same & ~checked).any():  # different stretches share a hash
+        order = np.lexsort((checks, hashes))
+        same, checked = hashes[order[1:]] == hashes[order[:-1]], checks[order[1:]] == checks[order[:-1]]
+    return order, np.append(True, ~(same & checked))[: len(order)]
+
+
+def _range_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return (hashes >> np.uint64(64 - buckets.bit_length() + 1)).astype(np.int64)
+
+
+def _packed(hashes: np.ndarray, checks: np.ndarray, docs: np.ndarray, starts: np.ndarray, buckets: int) -> pa.RecordBatch:
+    if (docs[1:] < docs[:-1]).any():
+        order = np.argsort(docs, kind="stable")
+        hashes, checks, docs, starts = hashes[order], checks[order], docs[order], starts[order]
+    order, new = _by_hash(hashes, checks)
+    heads = np.flatnonzero(new)
     firsts = np.minimum.reduceat(order, heads)
     later = np.ones(len(hashes), bool)
     later[firsts] = False
@@ -97,9 +115,51 @@ def _packed(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray, buckets: i
         first = np.empty(len(hashes), np.int64)
         first[order] = np.repeat(firsts, np.diff(heads, append=len(hashes)))
         later &= (docs != docs[first]) | (starts != starts[first])
-    hashes = hashes[heads]
-    home = (hashes >> np.uint64(64 - buckets.bit_length() + 1)).astype(np.int64)
-    return packed_batch(_rows(home, False, hashes, docs[firsts], starts[firsts]) + known_rows(docs[later], starts[later], buckets))
+    hashes = hashes[firsts]
+    return packed_batch(_rows(_range_of(hashes, buckets), False, hashes, docs[firsts], starts[firsts], checks[firsts]) + known_rows(docs[later], starts[later], buckets))
+
+
+def _stretches(rows: list[dict]) -> tuple[np.ndarray, ...]:
+    """Hashes, checks, document ids and starts from packed rows."""
+    docs = [unpack(r["docs"]).astype(np.int64) + r["base"] for r in rows]
+    return tuple(map(np.concatenate, ([np.cumsum(unpack(r["values"])) for r in rows], [unpack(r["checks"]) for r in rows], docs, [unpack(r["starts"]).astype(np.int64) for r in rows])))
+
+
+def _dealt_on(rows: DataFrame, buckets: int) -> DataFrame:
+    """Packed rows of ``FAN`` ranges as rows of all ranges."""
+    reached = FAN
+    while reached < buckets:
+        reached = min(reached * FAN, buckets)
+
+        def split(batches: Iterator[pa.RecordBatch], ranges: int = reached) -> Iterator[pa.RecordBatch]:
+            held: list[dict] = []
+
+            def ready() -> pa.RecordBatch:
+                known = [r for r in held if r["known"]]
+                out = []
+                if known:
+                    docs = np.concatenate([unpack(r["docs"]).astype(np.int64) + r["base"] for r in known])
+                    runs = np.concatenate([unpack(r["values"] or pack(np.ones(int.from_bytes(r["docs"][:8], "little")))) for r in known])
+                    out = known_rows(docs, np.concatenate([unpack(r["starts"]).astype(np.int64) for r in known]), ranges, runs)
+                if len(known) < len(held):
+                    hashes, checks, docs, starts = _stretches([r for r in held if not r["known"]])
+                    order = np.argsort(hashes)
+                    out += _rows(_range_of(hashes[order], ranges), False, hashes[order], docs[order], starts[order], checks[order])
+                held.clear()
+                return packed_batch(out)
+
+            size = 0
+            for batch in batches:
+                for row in batch.to_pylist():
+                    held.append(row)
+                    size += int.from_bytes(row["docs"][:8], "little")
+                    if size >= MOST:
+                        yield ready()
+                        size = 0
+            yield ready()
+
+        rows = rows.repartition("bucket").mapInArrow(split, PACKED)
+    return rows
 
 
 def _answer(slices: int):
@@ -107,20 +167,18 @@ def _answer(slices: int):
         rows = group.to_pylist()
         known = [tuple(r.values()) for r in rows if r["known"]]
         rows = [r for r in rows if not r["known"]]
-        if len(rows) > 1:
-            hashes = np.concatenate([np.cumsum(unpack(r["values"])) for r in rows])
-            docs = np.concatenate([unpack(r["docs"]).astype(np.int64) + r["base"] for r in rows])
-            starts = np.concatenate([unpack(r["starts"]).astype(np.int64) for r in rows])
-            order = np.argsort(hashes)
-            same = hashes[order[1:]] == hashes[order[:-1]]
-            shared = np.zeros(len(order), bool)
-            shared[1:] |= same
-            shared[:-1] |= same
+        if rows:
+            hashes, checks, docs, starts = _stretches(rows)
+            order, new = _by_hash(hashes, checks)
+            shared = ~new
+            shared[:-1] |= ~new[1:]
+            group_of = np.cumsum(new)[shared]
             order = order[shared]
-            order = order[np.lexsort((starts[order], docs[order], hashes[order]))]
+            sort = np.lexsort((starts[order], docs[order], group_of))
+            order, group_of = order[sort], group_of[sort]
             if len(order):
-                hashes, docs, starts = hashes[order], docs[order], starts[order]
-                heads = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+                docs, starts = docs[order], starts[order]
+                heads = np.flatnonzero(np.append(True, group_of[1:] != group_of[:-1]))
                 first = np.repeat(heads, np.diff(heads, append=len(order)))
                 late = (docs != docs[first]) | (starts != starts[first])
                 known += known_rows(docs[late], starts[late], slices)
@@ -153,7 +211,8 @@ def _spans(length: int):
 
 def later_stretches(stretches: DataFrame, slices: int) -> DataFrame:
     """From the rows of ``packed_stretches``, packed rows of every stretch that also occurs earlier."""
-    return stretches.groupBy("bucket").applyInArrow(_answer(slices), PACKED)
+    answers = _dealt_on(stretches, slices).groupBy("bucket").applyInArrow(_answer(min(slices, FAN)), PACKED)
+    return _dealt_on(answers, slices)
 
 
 def merged_spans(known: DataFrame, length: int) -> DataFrame:

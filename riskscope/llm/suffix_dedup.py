@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskscope.llm.blocks import Block, RollingHash, pieces, small_batches, text_blocks, text_bytes
+from riskscope.llm.blocks import BASE, OTHER_BASE, Block, RollingHash, pieces, small_batches, text_blocks, text_bytes
 from riskscope.llm.repeats import PACKED, known_rows, later_stretches, merged_spans, pack, packed_stretches, unpack
 from riskscope.session import checkpoint_dir
 
@@ -115,7 +115,7 @@ def _level_batch(rows: list[tuple]) -> pa.RecordBatch:
 
 def _decided(suffixes: Suffixes, edge: bool, slices: int) -> list[tuple]:
     rows = known_rows(suffixes.docs, suffixes.starts, slices, suffixes.runs)
-    return [(bucket, True, edge, base, values, docs, starts, b"", b"") for bucket, _, base, values, docs, starts in rows]
+    return [(bucket, True, edge, base, values, docs, starts, b"", b"") for bucket, _, base, values, docs, starts, _ in rows]
 
 
 def _array_rows(suffixes: Suffixes, buckets: int) -> list[tuple]:
@@ -169,7 +169,7 @@ def _index(slices: int):
 def _strings(match: int):
     """Hash the strings of ``match`` bytes that start at the given places of each text."""
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
             places = dict(zip(batch.column(0).to_pylist(), zip(batch.column("starts"), batch.column("ends"))))
             for block in text_blocks([batch]):
@@ -180,8 +180,8 @@ def _strings(match: int):
                 doc = np.searchsorted(block.offsets, starts, "right") - 1
                 inside = starts + match <= block.offsets[doc + 1]  # another row with the same id may be shorter
                 starts, doc = starts[inside], doc[inside]
-                hashes = RollingHash(block.data).stretches(starts, starts + match)
-                yield hashes, block.ids[doc], starts - block.offsets[doc]
+                hashes, checks = (RollingHash(block.data, base).stretches(starts, starts + match) for base in (BASE, OTHER_BASE))
+                yield hashes, checks >> np.uint64(32), block.ids[doc], starts - block.offsets[doc]
 
     return hashed
 
@@ -212,7 +212,7 @@ def repeated_bytes(documents: DataFrame, match: int = 100) -> DataFrame:
     hashed = _strings(match)
     checkpoint_dir(documents.sparkSession)
     decided = texts.mapInArrow(arrays, LEVEL).groupBy("bucket").applyInArrow(_index(slices), LEVEL).checkpoint()
-    packed = [c.split()[0] for c in PACKED.split(", ")]
+    packed = ["bucket", "known", "base", "values", "docs", "starts", F.lit(None).cast("binary").alias("checks")]
     edges = merged_spans(decided.where("edge").select(packed), 1)
     strings = texts.join(edges, "doc_id").mapInArrow(lambda batches: packed_stretches(hashed(batches), slices), PACKED)
     return merged_spans(decided.where("not edge").select(packed).unionByName(later_stretches(strings, slices)), match)

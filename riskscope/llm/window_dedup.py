@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskscope.llm.blocks import RollingHash, pieces, small_batches, text_blocks, text_bytes, word_bounds
+from riskscope.llm.blocks import BASE, OTHER_BASE, RollingHash, pieces, small_batches, text_blocks, text_bytes, word_bounds
 from riskscope.llm.repeats import PACKED, later_stretches, merged_spans, packed_stretches
 
 #: Words are separated by blanks, tabs, line feeds, vertical tabs, form feeds and carriage returns.
@@ -37,16 +37,16 @@ def repeated_windows(documents: DataFrame, window: int = 20) -> DataFrame:
     small_batches(documents.sparkSession)
     buckets = pieces(text_bytes(documents), RANGE_BYTES, 256)
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for block in text_blocks(batches):
             starts, ends, words_before = word_bounds(block, IN_WORD)
             words = RollingHash(block.data).stretches(starts, ends)
-            hashes = RollingHash(words).windows(window)
+            hashes, checks = (RollingHash(words, base).windows(window) for base in (BASE, OTHER_BASE))
             doc = np.repeat(np.arange(len(block.ids)), np.diff(words_before))[: len(hashes)]
             at = np.arange(len(hashes))
             whole = at + window <= words_before[doc + 1]
             doc, at = doc[whole], at[whole]
-            yield hashes[whole], block.ids[doc], at - words_before[doc]
+            yield hashes[whole], checks[whole] >> np.uint64(32), block.ids[doc], at - words_before[doc]
 
     rows = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     return merged_spans(later_stretches(rows.mapInArrow(lambda batches: packed_stretches(windows(batches), buckets), PACKED), buckets), window)

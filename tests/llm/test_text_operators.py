@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskscope.llm import decontamination, near_dedup, quality, sharding, suffix_dedup, tokens, window_dedup
+from riskscope.llm import decontamination, near_dedup, quality, repeats, sharding, suffix_dedup, tokens, window_dedup
 
 # Made-up texts: copies, near copies, nulls, blanks, control marks, a long text and a repeated one.
 BASE = " ".join(f"word{n}" for n in range(60))
@@ -185,3 +185,22 @@ def test_empty_table(spark, documents):
         decontamination.find_benchmark_text(none, benchmark), sharding.hilbert_shards(none, 3, ["lang", "doc_id"]),
     ):
         assert result.count() == 0
+
+
+def test_packed_rows_stay_full(monkeypatch):
+    """A stretch takes about as many bytes for the ranges of 1 GB of text as for those of 100 TB."""
+    random = np.random.default_rng(2)
+    sizes = []
+    for buckets in (256, 1 << 25):
+        part = (random.integers(0, 2**63, 250_000).astype(np.uint64) * np.uint64(2), random.integers(0, 2**32, 250_000).astype(np.uint64), np.arange(250_000) // 100, np.arange(250_000) % 100)
+        batches = list(repeats.packed_stretches([part] * 8 if buckets > 256 else [part], buckets))
+        rows = [row for batch in batches for row in batch.to_pylist() if not row["known"]]
+        sizes.append(sum(60 + sum(len(v) for v in row.values() if isinstance(v, bytes)) for row in rows) / 250_000)
+    assert max(sizes) < 1.5 * min(sizes) < 30
+
+
+def test_repeats_dealt_in_several_steps(documents, monkeypatch):
+    """Dealing ranges in groups first changes nothing."""
+    spans = {tuple(map(str, r)) for r in window_dedup.repeated_windows(documents).collect()}
+    monkeypatch.setattr(repeats, "FAN", 8)
+    assert {tuple(map(str, r)) for r in window_dedup.repeated_windows(documents).collect()} == spans and spans
