@@ -15,6 +15,7 @@ from hashlib import sha256
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,10 +53,16 @@ def repeated_windows(documents: DataFrame, window: int = 20) -> DataFrame:
     return merged_spans(later_stretches(rows.mapInArrow(lambda batches: packed_stretches(windows(batches), buckets), PACKED), buckets), window)
 
 
-def _cut(text: str | None, starts: list[int] | None, ends: list[int] | None) -> tuple[str | None, int, int]:
-    data = (text or "").encode()
+def _squeezed(texts: pa.Array) -> pa.Array:
+    """Texts compressed for the way to the spans that are cut from them."""
+    packer = zstandard.ZstdCompressor(1, write_checksum=False)
+    return pa.array([packer.compress(text.as_buffer()) if text.is_valid else None for text in texts], pa.binary())
+
+
+def _cut(squeezed: bytes | None, starts: list[int] | None, ends: list[int] | None) -> tuple[str | None, int, int]:
+    data = b"" if squeezed is None else zstandard.decompress(squeezed)
     if starts is None:
-        return text, len(data.split()), 0
+        return None if squeezed is None else data.decode(), len(data.split()), 0
     words = [m.start() for m in WORD.finditer(data)] + [len(data)]
     kept, at = [], 0
     for start, end in zip(starts, ends):
@@ -79,7 +86,8 @@ def remove_repeated_windows(documents: DataFrame, window: int = 20) -> DataFrame
     """
     spans = repeated_windows(documents, window).select("doc_id", F.struct("starts", "ends").alias("_repeated_spans"))
     cut = F.pandas_udf(_without, "text string, n_words long, n_removed long")("text", F.col("_repeated_spans.starts"), F.col("_repeated_spans.ends"))
-    joined = documents.join(spans, "doc_id", "left").withColumn("_cut", cut)
+    squeezed = documents.withColumn("text", F.arrow_udf(_squeezed, "binary")(F.col("text").cast("string")))
+    joined = squeezed.join(spans, "doc_id", "left").withColumn("_cut", cut)
     return joined.withColumns({c: F.col(f"_cut.{c}") for c in ("text", "n_words", "n_removed")}).drop("_cut", "_repeated_spans")
 
 
