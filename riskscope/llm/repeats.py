@@ -23,8 +23,9 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-#: ``values`` holds the gaps between ascending hashes or, in rows whose stretches are known to be repeats,
-#: how many consecutive starts each entry stands for (empty: one each).
+#: Entries come in the order of documents, with the gaps between ids in ``docs`` and hashes in ``values``. In rows
+#: whose stretches are known to be repeats, ``docs`` holds the ids above ``base``, and ``values`` how many
+#: consecutive starts each entry stands for (empty: one each).
 PACKED = "bucket long, known boolean, base long, values binary, docs binary, starts binary, checks binary"
 #: Stretches packed at once: this many for each range, within these limits.
 PER_RANGE, LEAST, MOST = 256, 300_000, 2_000_000
@@ -49,15 +50,18 @@ def unpack(data: bytes) -> np.ndarray:
     return values.view("<u8").ravel()
 
 
-def _rows(bucket: np.ndarray, known: bool, values: np.ndarray | None, docs: np.ndarray, starts: np.ndarray, checks: np.ndarray | None = None) -> list[tuple]:
-    """One packed row for each run of equal numbers in ``bucket``."""
-    rows = []
+def _cuts(bucket: np.ndarray) -> list[slice]:
+    """Runs of equal numbers."""
     cuts = np.flatnonzero(np.diff(bucket, prepend=-1)) if len(bucket) else []
-    for first, last in zip(cuts, [*cuts[1:], len(bucket)]):
-        part = slice(first, last)
-        base = int(docs[part].min())
-        rows.append((int(bucket[first]), known, base, b"" if values is None else pack(values[part] if known else np.diff(values[part], prepend=np.uint64(0))), pack(docs[part] - base), pack(starts[part]), b"" if checks is None else pack(checks[part])))
-    return rows
+    return [slice(first, last) for first, last in zip(cuts, [*cuts[1:], len(bucket)])]
+
+
+def _open_rows(hashes: np.ndarray, checks: np.ndarray, docs: np.ndarray, starts: np.ndarray, buckets: int) -> list[tuple]:
+    """A packed row for each range, of stretches in the order of documents."""
+    home = (hashes >> np.uint64(64 - buckets.bit_length() + 1)).astype(np.int64)
+    order = np.argsort(home.astype(np.uint16) if buckets <= 1 << 16 else home, kind="stable")
+    home, hashes, checks, docs, starts = home[order], hashes[order], checks[order], docs[order], starts[order]
+    return [(int(home[p.start]), False, int(docs[p.start]), pack(hashes[p]), pack(np.diff(docs[p], prepend=docs[p.start])), pack(starts[p]), pack(checks[p])) for p in _cuts(home)]
 
 
 def packed_batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -71,7 +75,9 @@ def known_rows(docs: np.ndarray, starts: np.ndarray, slices: int, runs: np.ndarr
     """Packed rows of stretches that are known to be repeats, dealt by document."""
     home = docs % slices
     order = np.argsort(home, kind="stable")
-    return _rows(home[order], True, None if runs is None else runs[order], docs[order], starts[order])
+    home, docs, starts = home[order], docs[order], starts[order]
+    runs = None if runs is None else runs[order]
+    return [(int(home[p.start]), True, base := int(docs[p].min()), b"" if runs is None else pack(runs[p]), pack(docs[p] - base), pack(starts[p]), b"") for p in _cuts(home)]
 
 
 def packed_stretches(parts: Iterable[tuple[np.ndarray, ...]], buckets: int) -> Iterator[pa.RecordBatch]:
@@ -98,10 +104,6 @@ def _by_hash(hashes: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.nda
     return order, np.append(True, ~(same & checked))[: len(order)]
 
 
-def _range_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    return (hashes >> np.uint64(64 - buckets.bit_length() + 1)).astype(np.int64)
-
-
 def _packed(hashes: np.ndarray, checks: np.ndarray, docs: np.ndarray, starts: np.ndarray, buckets: int) -> pa.RecordBatch:
     if (docs[1:] < docs[:-1]).any():
         order = np.argsort(docs, kind="stable")
@@ -115,14 +117,14 @@ def _packed(hashes: np.ndarray, checks: np.ndarray, docs: np.ndarray, starts: np
         first = np.empty(len(hashes), np.int64)
         first[order] = np.repeat(firsts, np.diff(heads, append=len(hashes)))
         later &= (docs != docs[first]) | (starts != starts[first])
-    hashes = hashes[firsts]
-    return packed_batch(_rows(_range_of(hashes, buckets), False, hashes, docs[firsts], starts[firsts], checks[firsts]) + known_rows(docs[later], starts[later], buckets))
+    firsts.sort()
+    return packed_batch(_open_rows(hashes[firsts], checks[firsts], docs[firsts], starts[firsts], buckets) + known_rows(docs[later], starts[later], buckets))
 
 
 def _stretches(rows: list[dict]) -> tuple[np.ndarray, ...]:
     """Hashes, checks, document ids and starts from packed rows."""
-    docs = [unpack(r["docs"]).astype(np.int64) + r["base"] for r in rows]
-    return tuple(map(np.concatenate, ([np.cumsum(unpack(r["values"])) for r in rows], [unpack(r["checks"]) for r in rows], docs, [unpack(r["starts"]).astype(np.int64) for r in rows])))
+    docs = [np.cumsum(unpack(r["docs"]).astype(np.int64)) + r["base"] for r in rows]
+    return tuple(map(np.concatenate, ([unpack(r["values"]) for r in rows], [unpack(r["checks"]) for r in rows], docs, [unpack(r["starts"]).astype(np.int64) for r in rows])))
 
 
 def _dealt_on(rows: DataFrame, buckets: int) -> DataFrame:
@@ -143,8 +145,8 @@ def _dealt_on(rows: DataFrame, buckets: int) -> DataFrame:
                     out = known_rows(docs, np.concatenate([unpack(r["starts"]).astype(np.int64) for r in known]), ranges, runs)
                 if len(known) < len(held):
                     hashes, checks, docs, starts = _stretches([r for r in held if not r["known"]])
-                    order = np.argsort(hashes)
-                    out += _rows(_range_of(hashes[order], ranges), False, hashes[order], docs[order], starts[order], checks[order])
+                    order = np.argsort(docs, kind="stable")
+                    out += _open_rows(hashes[order], checks[order], docs[order], starts[order], ranges)
                 held.clear()
                 return packed_batch(out)
 
