@@ -105,6 +105,7 @@ def _by_hash(hashes: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _packed(hashes: np.ndarray, checks: np.ndarray, docs: np.ndarray, starts: np.ndarray, buckets: int) -> pa.RecordBatch:
+    hashes = hashes & ~np.uint64(7)  # they have 61 random bits, and the others would travel for nothing
     if (docs[1:] < docs[:-1]).any():
         order = np.argsort(docs, kind="stable")
         hashes, checks, docs, starts = hashes[order], checks[order], docs[order], starts[order]

@@ -55,7 +55,7 @@ def repeated_windows(documents: DataFrame, window: int = 20) -> DataFrame:
 
 def _squeezed(texts: pa.Array) -> pa.Array:
     """Texts compressed for the way to the spans that are cut from them."""
-    packer = zstandard.ZstdCompressor(1, write_checksum=False)
+    packer = zstandard.ZstdCompressor(3, write_checksum=False)
     return pa.array([packer.compress(text.as_buffer()) if text.is_valid else None for text in texts], pa.binary())
 
 
