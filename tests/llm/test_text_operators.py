@@ -187,7 +187,7 @@ def test_empty_table(spark, documents):
         assert result.count() == 0
 
 
-def test_packed_rows_stay_full(monkeypatch):
+def test_packed_rows_stay_full():
     """A stretch takes about as many bytes for the ranges of 1 GB of text as for those of 100 TB."""
     random = np.random.default_rng(2)
     sizes = []
