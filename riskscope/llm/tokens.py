@@ -1,27 +1,44 @@
 """Subword tokens by way of a table of distinct words.
 
 A tokenizer that drops white space and splits words before merging pieces gives a word the same ids wherever
-it stands. So texts are split into words, each distinct word is encoded once for the table that a
-worker keeps, and the ids come back to every position of the word by its place in the table. Decoding looks up
-the piece of every id. No shuffle takes part, and the table has at most ``TABLE_WORDS`` words.
+it stands, so no word needs to be encoded twice:
+
+1. Documents are taken in blocks of about ``BLOCK_BYTES`` of text. Each block asks for its distinct words once.
+2. The requests are dealt by word over the cluster, so that all requests for a word meet in one task. That task
+   holds its share of the word table and encodes every distinct word a single time.
+3. The answers join their blocks, where each position takes the ids of its word.
+
+A frequent word costs one entry for each block, however often it occurs, so no task is hot. Tasks read their
+requests as a stream and hold distinct words only. Decoding looks up the piece of every id.
 """
 
 from __future__ import annotations
 
 import os
+from array import array
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskscope.llm.blocks import RollingHash, small_batches, text_blocks, word_bounds
+from riskscope.llm.blocks import pieces, small_batches, text_blocks, text_bytes, word_bounds
+from riskscope.llm.repeats import pack, unpack
 
 #: Tokenizers drop at least these: blanks, tabs, line feeds, vertical tabs, form feeds, carriage returns.
 IN_WORD = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
-TABLE_WORDS = 1_000_000
+BLOCK_BYTES = 16 << 20
+#: Text bytes for each share of the word table. There are at most ``SHARES``, so that requests don't become tiny;
+#: beyond that, shares grow as slowly as the number of distinct words.
+SHARE_BYTES, SHARES = 8 << 20, 1 << 14
 CHUNK = 5_000
+#: Rows of a block (``share`` -1), or the ids of the words that it has in one share of the table.
+ANSWER = "block long, share int, content binary, counts binary"
 
 
 @lru_cache(maxsize=1)
@@ -35,70 +52,132 @@ def _tokenizer(definition: str):
     return tokenizer
 
 
-class WordTable:
-    """Distinct words, by hash, with the ids of each: ``ids[first:first + count]``."""
-
-    def __init__(self, definition: str):
-        self.definition = definition
-        self.clear()
-
-    def clear(self) -> None:
-        self.hashes = np.zeros(0, np.uint64)
-        self.first, self.count = np.zeros(0, np.int32), np.zeros(0, np.int32)
-        self.ids = np.zeros(0, np.int32)
-
-    def add(self, hashes: np.ndarray, words: list[str]) -> None:
-        """Encode new words, given by ascending hashes, and take them in."""
-        tokenizer, encoded = _tokenizer(self.definition), []
-        for i in range(0, len(words), CHUNK):
-            encoded += [e.ids for e in tokenizer.encode_batch_fast(words[i : i + CHUNK], add_special_tokens=False)]
-        count = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        first = len(self.ids) + np.cumsum(count) - count
-        self.ids = np.append(self.ids, np.fromiter((i for ids in encoded for i in ids), np.int32, count.sum()))
-        at = np.searchsorted(self.hashes, hashes)
-        self.hashes, self.first, self.count = np.insert(self.hashes, at, hashes), np.insert(self.first, at, first), np.insert(self.count, at, count)
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of every text, as lists."""
-        parts, sizes = [np.zeros(0, np.int32)], np.zeros(len(texts), np.int64)
-        rows = []
-        for block in text_blocks([pa.record_batch([pa.array(np.arange(len(texts))), texts], ["row", "text"])]):
-            starts, ends, before = word_bounds(block, IN_WORD)
-            hashes = RollingHash(block.data).stretches(starts, ends)
-            distinct, at, word = np.unique(hashes, return_index=True, return_inverse=True)
-            at_most = max(len(self.hashes) - 1, 0)
-            new = self.hashes[np.minimum(np.searchsorted(self.hashes, distinct), at_most)] != distinct if len(self.hashes) else np.ones(len(distinct), bool)
-            if len(self.hashes) + new.sum() > TABLE_WORDS:
-                self.clear()
-                new[:] = True
-            data = block.data.tobytes()
-            self.add(distinct[new], [data[a:b].decode() for a, b in zip(starts[at[new]].tolist(), ends[at[new]].tolist())])
-            place = np.searchsorted(self.hashes, distinct)[word]
-            first, count = self.first[place], self.count[place]
-            until = np.append(0, np.cumsum(count))
-            parts.append(self.ids[np.repeat(first - until[:-1], count) + np.arange(until[-1])])
-            sizes[block.ids] = np.diff(until[before])
-            rows.append(block.ids)
-        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), np.concatenate(parts))
-
-
-@lru_cache(maxsize=1)
-def _table(definition: str) -> WordTable:
-    """The table of this worker process, which its tasks share."""
-    return WordTable(definition)
-
-
-def encode(definition: str, text: Column | str = "text") -> Column:
-    """Token ids of whole texts, as the tokenizers library gives them without adding special tokens.
-
-    ``definition`` is the JSON of a tokenizer whose pre-tokenizer drops white space. Its truncation and
-    padding aren't used. A null text counts as empty and has no ids.
+@dataclass
+class BlockWords:
+    """The distinct words of some texts, by share of the word table, and where they stand."""
+
+    words: list[bytes]
+    shares: np.ndarray
+    #: For every position, the place of its word in ``words``.
+    places: np.ndarray
+    #: How many positions precede each text.
+    before: np.ndarray
+
+
+def _block_words(texts: pa.Array, shares: int) -> BlockWords:
+    rows = pa.record_batch([pa.array(np.arange(len(texts))), texts], ["row", "text"])
+    block = next(text_blocks([rows], 1 << 40))
+    starts, ends, before = word_bounds(block, IN_WORD)
+    bounds = np.append(np.column_stack([starts, ends]).ravel(), len(block.data)).astype(np.int32)
+    stretches = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(block.data)])
+    encoded = stretches.take(pa.array(np.arange(0, len(bounds) - 1, 2))).dictionary_encode()  # every other stretch is a gap
+    words = encoded.dictionary.to_pylist()
+    share = np.fromiter(map(crc32, words), np.int64, len(words)) % shares
+    order = np.argsort(share, kind="stable")
+    places = np.empty(len(order), np.int64)
+    places[order] = np.arange(len(order))
+    return BlockWords([words[i] for i in order.tolist()], share[order], places[encoded.indices.to_numpy()], before)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Number the rows' blocks. Batches hold (partition, row); the same rows in the same order give the same blocks."""
+    held, size, number = [], 0, 0
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch.column(1))
+            size += batch.nbytes
+            partition = batch.column(0)[0].as_py()
+        if size >= BLOCK_BYTES:
+            yield partition << 32 | number, pa.RecordBatch.from_struct_array(pa.concat_arrays(held))
+            held, size, number = [], 0, number + 1
+    if held:
+        yield partition << 32 | number, pa.RecordBatch.from_struct_array(pa.concat_arrays(held))
+
+
+def _answers(block: list[int], share: list[int], content: list[bytes], counts: list[bytes | None]) -> pa.RecordBatch:
+    types = {"block": pa.int64(), "share": pa.int32(), "content": pa.binary(), "counts": pa.binary()}
+    return pa.record_batch([pa.array(c, t) for c, t in zip((block, share, content, counts), types.values())], list(types))
+
+
+def _stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's rows, compressed together for their way to the answers."""
+    for number, rows in _blocks(batches):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, rows.schema) as stream:
+            stream.write_batch(rows)
+        yield _answers([number], [-1], [zstandard.compress(sink.getvalue(), 3)], [None])
+
+
+def _requests(shares: int):
+    def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, rows in _blocks(batches):
+            found = _block_words(rows.column("text"), shares)
+            cuts = np.flatnonzero(np.diff(found.shares, prepend=-1)).tolist()
+            content = [zstandard.compress(b"\n".join(found.words[a:b]), 3) for a, b in zip(cuts, [*cuts[1:], len(found.words)])]
+            yield _answers([number] * len(cuts), found.shares[cuts].tolist(), content, [None] * len(cuts))
+
+    return requests
+
+
+def _encoded_words(definition: str):
+    """Answer requests from one share of the word table, which grows by the words not met before."""
+
+    def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table: dict[bytes, bytes] = {}
+        tokenizer = _tokenizer(definition)
+        for batch in batches:
+            contents, counts = [], []
+            for request in batch.column("content"):
+                words = zstandard.decompress(request.as_py()).split(b"\n")
+                new = [word for word in words if word not in table]
+                for i in range(0, len(new), CHUNK):
+                    part = new[i : i + CHUNK]
+                    ids = tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
+                    table.update(zip(part, (array("i", e.ids).tobytes() for e in ids)))
+                found = [table[word] for word in words]
+                contents.append(pack(np.frombuffer(b"".join(found), np.int32)))
+                counts.append(pack(np.fromiter(map(len, found), np.int64, len(found)) // 4))
+            yield _answers(batch.column("block"), batch.column("share"), contents, counts)
+
+    return answers
+
+
+def _joined(shares: int, column: str):
+    """Put the ids of its word at every position of a block."""
+
+    def joined(group: pa.Table) -> pa.Table:
+        group = group.sort_by("share")
+        block, *answers = group.select(["content", "counts"]).to_pylist()
+        rows = pa.ipc.open_stream(zstandard.decompress(block["content"])).read_all()
+        found = _block_words(rows.column("text").combine_chunks(), shares)
+        ids = np.concatenate([np.zeros(0, np.int32), *(unpack(a["content"]).astype(np.int32) for a in answers)])
+        counts = np.concatenate([np.zeros(0, np.int64), *(unpack(a["counts"]).astype(np.int64) for a in answers)])
+        if len(counts) != len(found.words):
+            raise ValueError("documents came in another order when they were read again; store them first")
+        first, count = (np.cumsum(counts) - counts)[found.places], counts[found.places]
+        until = np.append(0, np.cumsum(count))
+        ids = ids[np.repeat(first - until[:-1], count) + np.arange(until[-1])]
+        lists = pa.ListArray.from_arrays(pa.array(until[found.before], pa.int32()), ids)
+        return rows.drop_columns([column] if column in rows.column_names else []).append_column(column, lists)
+
+    return joined
+
+
+def with_tokens(documents: DataFrame, definition: str, column: str = "tokens") -> DataFrame:
+    """The documents and, as the last column, the token ids of their whole texts.
+
+    Ids are those that the tokenizers library gives without adding special tokens. ``definition`` is the JSON of
+    a tokenizer whose pre-tokenizer drops white space; its truncation and padding aren't used. A null text counts
+    as empty and has no ids; repeated rows stay; a column named like the new one is replaced. The documents are
+    read more than once and must come in the same order, as they do from files; store the outcome of a shuffle first.
     """
-
-    def ids(texts: pa.Array) -> pa.Array:
-        return _table(definition).encode(texts)
-
-    return F.arrow_udf(ids, "array<int>")(text)
+    small_batches(documents.sparkSession)
+    shares = min(pieces(text_bytes(documents), SHARE_BYTES, 8), SHARES)
+    rows = documents.select(F.spark_partition_id().alias("partition"), F.struct("*").alias("row"))
+    requests = rows.mapInArrow(_requests(shares), ANSWER).repartitionById(shares, "share")
+    answers = rows.mapInArrow(_stored, ANSWER).unionByName(requests.mapInArrow(_encoded_words(definition), ANSWER))
+    schema = documents.drop(column).withColumn(column, F.lit(None).cast("array<int>")).schema
+    return answers.groupBy("block").applyInArrow(_joined(shares, column), schema)
 
 
 @lru_cache(maxsize=1)
@@ -135,11 +214,9 @@ def read_definition(name: str, folder: str | None = None) -> str:
 
 def token_report(spark, data_dir: str, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
     """Per document the number of tokens, a digest of their ids and one of the text decoded from them."""
-    small_batches(spark)
     definition = read_definition(tokenizer)
-    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    encoded = documents.select("doc_id", encode(definition).alias("ids"))
-    return encoded.select(
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    return with_tokens(documents, definition, "ids").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -111,7 +111,7 @@ def test_patterned_words_differ(spark):
     assert texts_of(near_dedup.near_duplicate_groups(documents), "kept") == dict.fromkeys(texts, True)
     definition = tokens.read_definition("word_bpe_49k.json")
     library = Tokenizer.from_str(definition)
-    ids = texts_of(documents.select("doc_id", tokens.encode(definition).alias("ids")), "ids")
+    ids = texts_of(tokens.with_tokens(documents, definition, "ids"), "ids")
     assert ids == {n: library.encode(text, add_special_tokens=False).ids for n, text in texts.items()}
 
 
@@ -153,7 +153,7 @@ def test_tokens_equal_the_library(documents):
 
     definition = tokens.read_definition("word_bpe_49k.json")
     library = Tokenizer.from_str(definition)
-    rows = documents.select("doc_id", tokens.encode(definition).alias("ids")).select("*", tokens.decode(definition, "ids").alias("back"))
+    rows = tokens.with_tokens(documents, definition, "ids").select("*", tokens.decode(definition, "ids").alias("back"))
     for r in rows.collect():
         ids = library.encode(TEXTS[r.doc_id] or "", add_special_tokens=False).ids
         assert (r.ids, r.back) == (ids, library.decode(ids, skip_special_tokens=False))
