@@ -16,7 +16,7 @@ from riskscope.llm.blocks import small_batches
 from riskscope.llm.decontamination import find_benchmark_text
 from riskscope.llm.near_dedup import remove_near_duplicates
 from riskscope.llm.quality import KEEP_FROM, fit_quality, held_out, quality_score
-from riskscope.llm.tokens import decode, encode, read_definition
+from riskscope.llm.tokens import decode, read_definition, with_tokens
 from riskscope.llm.window_dedup import remove_repeated_windows
 from riskscope.session import checkpoint_dir
 
@@ -61,9 +61,8 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and the text as a model would see it."""
-    small_batches(spark)
     definition = read_definition("word_bpe_49k.json")
-    tokens = docs.select("doc_id", "lang", "source", encode(definition).alias("tokens"))
+    tokens = with_tokens(docs.select("doc_id", "lang", "source", "text"), definition).drop("text")
     return tokens.select("*", F.size("tokens").alias("n_tokens"), decode(definition, "tokens").alias("decoded"))
 
 
