@@ -32,7 +32,7 @@ from riskscope.llm.repeats import pack, unpack
 
 #: Tokenizers drop at least these: blanks, tabs, line feeds, vertical tabs, form feeds, carriage returns.
 IN_WORD = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 #: Text bytes for each share of the word table. There are at most ``SHARES``, so that requests don't become tiny;
 #: beyond that, shares grow as slowly as the number of distinct words.
 SHARE_BYTES, SHARES = 8 << 20, 1 << 14
@@ -146,17 +146,17 @@ def _joined(shares: int, column: str):
     """Put the ids of its word at every position of a block."""
 
     def joined(group: pa.Table) -> pa.Table:
-        group = group.sort_by("share")
-        block, *answers = group.select(["content", "counts"]).to_pylist()
-        rows = pa.ipc.open_stream(zstandard.decompress(block["content"])).read_all()
+        order = np.argsort(group["share"].to_numpy()).tolist()
+        content, counted = group["content"], group["counts"]
+        rows = pa.ipc.open_stream(zstandard.decompress(content[order[0]].as_buffer())).read_all()
         found = _block_words(rows.column("text").combine_chunks(), shares)
-        ids = np.concatenate([np.zeros(0, np.int32), *(unpack(a["content"]).astype(np.int32) for a in answers)])
-        counts = np.concatenate([np.zeros(0, np.int64), *(unpack(a["counts"]).astype(np.int64) for a in answers)])
+        ids = np.concatenate([np.zeros(0, np.int32), *(unpack(content[i].as_py()).astype(np.int32) for i in order[1:])])
+        counts = np.concatenate([np.zeros(0, np.int32), *(unpack(counted[i].as_py()).astype(np.int32) for i in order[1:])])
         if len(counts) != len(found.words):
             raise ValueError("documents came in another order when they were read again; store them first")
-        first, count = (np.cumsum(counts) - counts)[found.places], counts[found.places]
-        until = np.append(0, np.cumsum(count))
-        ids = ids[np.repeat(first - until[:-1], count) + np.arange(until[-1])]
+        first, count = (np.cumsum(counts, dtype=np.int32) - counts)[found.places], counts[found.places]
+        until = np.append(np.int32(0), np.cumsum(count, dtype=np.int32))
+        ids = ids[np.repeat(first - until[:-1], count) + np.arange(until[-1], dtype=np.int32)]
         lists = pa.ListArray.from_arrays(pa.array(until[found.before], pa.int32()), ids)
         return rows.drop_columns([column] if column in rows.column_names else []).append_column(column, lists)
 
