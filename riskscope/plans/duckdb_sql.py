@@ -657,3 +657,90 @@ WHERE NOT EXISTS (
 )
 GROUP BY ALL
 """
+
+# --- acting on the indicators -----------------------------------------------------------------------
+
+_USES = [
+    *((kri_id, f"raised AND event_type = '{kind}'", "1") for kri_id, kind in [
+        ("KRI_01", "Incident"), ("KRI_03", "Complaint"), ("KRI_05", "Processing Error"), ("KRI_09", "High-Risk Transaction"),
+        ("KRI_10", "Reconciliation Break"), ("KRI_11", "Limit Breach"), ("KRI_12", "Data Quality Issue"),
+    ]),
+    ("KRI_04", "raised AND event_type = 'Complaint' AND is_substantiated <> 0", "is_substantiated"),
+    ("KRI_13", "raised AND event_type = 'Incident' AND status = 'Closed' AND close_date IS NOT NULL", "close_date - event_date"),
+    ("KRI_02", "waiting AND event_type = 'Incident' AND month_end - event_date > 30", "1"),
+    ("KRI_06", "waiting AND month_end - event_date > sla_days", "1"),
+    ("KRI_07", "waiting AND event_type = 'Overdue Task' AND due_date < month_end", "1"),
+    ("KRI_08", "waiting AND event_type = 'KYC Review Overdue' AND due_date < month_end", "1"),
+]
+
+KRI_DRILL_THROUGH = _with(CURRENT_EVENTS_CTE, CLEAN_EVENTS_CTE, MONTHLY_VOLUME_CTE, """pairs AS (
+  SELECT v.year_month, e.*, last_day(v.year_month) AS month_end,
+         date_trunc('month', e.event_date) = v.year_month AS raised,
+         e.event_date <= last_day(v.year_month) AND (e.close_date IS NULL OR e.close_date > last_day(v.year_month))
+           AND v.year_month IN (SELECT date_trunc('month', date) FROM calendar_days) AS waiting
+  FROM monthly_volume v JOIN clean_events e USING (region, booking_location, team, product)
+)""") + "\nUNION ALL\n".join(
+    f"SELECT {GRAIN_COLS}, '{kri_id}' AS kri_id, event_id, event_type, CAST({value} AS INTEGER) AS contribution FROM pairs WHERE {counts}"
+    for kri_id, counts, value in _USES
+)
+
+_BROKEN_RULES = {
+    "over_sla": "month_end - event_date > sla_days",
+    "high_severity": "severity IN ('High', 'Critical')",
+    "overdue_task": "event_type = 'Overdue Task' AND due_date < month_end",
+    "missing_fields": "mandatory_fields_missing_count > 0",
+    "high_amount": "amount_chf > 250000",
+}
+
+EXCEPTION_AGEING_TREND = _with(CURRENT_EVENTS_CTE, CLEAN_EVENTS_CTE, """month_ends AS (
+  SELECT DISTINCT last_day(date) AS month_end FROM calendar_days WHERE date IS NOT NULL
+), open_events AS (
+  SELECT m.month_end, e.* FROM month_ends m JOIN clean_events e
+    ON e.event_date <= m.month_end AND (e.close_date IS NULL OR e.close_date > m.month_end)
+), broken AS (
+""" + "\n  UNION ALL\n".join(f"  SELECT '{rule}' AS rule, * FROM open_events WHERE {broken}" for rule, broken in _BROKEN_RULES.items()) + """
+), grid AS (
+  SELECT * FROM (SELECT DISTINCT region, booking_location, team, product FROM clean_events), month_ends,
+    (SELECT unnest(['over_sla', 'high_severity', 'overdue_task', 'missing_fields', 'high_amount']) AS rule)
+), counted AS (
+  SELECT g.*, COUNT(b.event_id) AS open_exceptions, AVG(g.month_end - b.event_date) AS avg_age_days
+  FROM grid g LEFT JOIN broken b ON b.month_end = g.month_end AND b.rule = g.rule AND b.booking_location = g.booking_location
+    AND b.product = g.product AND b.region IS NOT DISTINCT FROM g.region AND b.team IS NOT DISTINCT FROM g.team
+  GROUP BY ALL
+)""") + """
+SELECT CAST(date_trunc('month', c.month_end) AS DATE) AS year_month, c.region, c.booking_location, c.team, c.product, c.rule,
+       c.open_exceptions, c.avg_age_days, c.open_exceptions - p.open_exceptions AS change
+FROM counted c LEFT JOIN counted p ON p.month_end = date_trunc('month', c.month_end) - INTERVAL 1 DAY AND p.rule = c.rule
+  AND p.booking_location = c.booking_location AND p.product = c.product
+  AND p.region IS NOT DISTINCT FROM c.region AND p.team IS NOT DISTINCT FROM c.team
+"""
+
+EVENT_SURGES = _with(CURRENT_EVENTS_CTE, CLEAN_EVENTS_CTE, """daily AS (
+  SELECT event_date, booking_location, event_type, COUNT(*) AS events FROM clean_events GROUP BY ALL
+), compared AS (
+  SELECT d.event_date, d.booking_location, d.event_type, d.events, COALESCE(SUM(p.events), 0) AS past
+  FROM daily d LEFT JOIN daily p ON p.booking_location = d.booking_location AND p.event_type IS NOT DISTINCT FROM d.event_type
+    AND p.event_date BETWEEN d.event_date - 28 AND d.event_date - 1
+  GROUP BY ALL
+)""") + """
+SELECT event_date, booking_location, event_type, events, CAST(past AS DOUBLE) / 28 AS usual_events
+FROM compared
+WHERE events >= 5 AND 28 * events > past AND (28 * events - past) * (28 * events - past) > 252 * past
+  AND event_date >= (SELECT MIN(event_date) + 28 FROM clean_events)
+"""
+
+OWNER_WORKLIST = _with(*EXCEPTION_CTES, KRI_LONG_CTE, SCORECARD_CTE, """items AS (
+  SELECT 'exception' AS item_type, event_id AS item_id, region, booking_location, team, product, event_date AS since
+  FROM flagged WHERE over_sla OR high_severity OR overdue_task OR missing_fields OR high_amount
+  UNION ALL
+  SELECT 'red_kri', n.kri_id, n.region, n.booking_location, n.team, n.product, n.year_month
+  FROM kri_scorecard n JOIN kri_scorecard b ON b.kri_id = n.kri_id AND b.region IS NOT DISTINCT FROM n.region
+    AND b.booking_location IS NOT DISTINCT FROM n.booking_location AND b.team IS NOT DISTINCT FROM n.team AND b.product IS NOT DISTINCT FROM n.product
+  WHERE n.year_month = DATE '2025-12-01' AND b.year_month = DATE '2025-11-01' AND n.traffic_light = 'Red' AND b.traffic_light IN ('Green', 'Amber')
+), in_force AS (
+  SELECT * FROM slice_owners WHERE valid_from <= DATE '2025-12-31'
+  QUALIFY row_number() OVER (PARTITION BY region, booking_location, team, product ORDER BY valid_from DESC, assignment_id DESC) = 1
+)""") + """
+SELECT i.item_type, i.item_id, i.region, i.booking_location, i.team, i.product, i.since, o.owner
+FROM items i LEFT JOIN in_force o USING (region, booking_location, team, product)
+"""

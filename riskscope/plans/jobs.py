@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskscope.operators import (
-    analysis, backlog, conformance, events, exceptions, flows, history, indicators, quality, reports, scoring,
+    analysis, backlog, conformance, events, exceptions, flows, follow_up, history, indicators, quality, reports, scoring,
 )
 from riskscope.schemas import DEFAULT_AS_OF, EVENT_COLUMNS, SLICE
 from riskscope.session import dataset_dir
@@ -415,3 +415,42 @@ def kri_red_transitions(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
 def volume_coverage_gaps(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     clean = events_clean(spark, data_dir, as_of, ["event_id", "event_date", *SLICE])
     return flows.volume_coverage_gaps(clean, Tables(spark, data_dir).volume_daily)
+
+
+# --- acting on the indicators -----------------------------------------------------------------------
+
+def kri_drill_through(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """List the events behind every monthly indicator value."""
+    t = Tables(spark, data_dir)
+    return follow_up.kri_drill_through(indicators.clean_for_kris(t.risk_events, as_of), t.volume_daily, t.calendar_days)
+
+
+def exception_ageing_trend(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+                           amount_limit: int = exceptions.DEFAULT_AMOUNT_LIMIT) -> DataFrame:
+    """Count the open exceptions at every month-end, to show whether they are being worked down."""
+    return follow_up.exception_ageing_trend(_exception_events(spark, data_dir, as_of), Tables(spark, data_dir).calendar_days, amount_limit)
+
+
+def event_surges(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Find the days on which a location has unusually many events of one type."""
+    return follow_up.event_surges(events_clean(spark, data_dir, as_of, ["booking_location", "event_type", "event_date"]))
+
+
+def recalibration_impact(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+                         start: str = "2025-01-01", end: str = "2025-12-01") -> DataFrame:
+    """Show how recalibrated limits would change the risk scores."""
+    return follow_up.recalibration_impact(kri_long(spark, data_dir, as_of), Tables(spark, data_dir).kri_thresholds, start, end)
+
+
+def owner_worklist(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Write one work list for each owner, and one of the items without an owner.
+
+    The table has a folder for each: ``assigned_to=owner <code>`` and ``assigned_to=nobody``.
+    """
+    items = follow_up.owner_worklist(
+        exceptions_frame(spark, data_dir, as_of), kri_scorecard_frame(spark, data_dir, as_of), Tables(spark, data_dir).slice_owners, as_of
+    )
+    path = output_path(spark, data_dir, "owner_worklist")
+    assigned_to = F.coalesce(F.concat(F.lit("owner "), "owner"), F.lit("nobody"))
+    items.withColumn("assigned_to", assigned_to).write.mode("overwrite").partitionBy("assigned_to").parquet(path)
+    return spark.read.schema(items.schema).parquet(path).select(items.columns)

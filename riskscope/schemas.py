@@ -85,6 +85,17 @@ BOOKING_LOCATIONS = T.StructType(
 )
 TEAMS = T.StructType([T.StructField("team", T.StringType())])
 PRODUCTS = T.StructType([T.StructField("product", T.StringType())])
+SLICE_OWNERS = T.StructType(
+    [
+        T.StructField("assignment_id", T.LongType()),
+        T.StructField("region", T.StringType()),
+        T.StructField("booking_location", T.StringType()),
+        T.StructField("team", T.StringType()),
+        T.StructField("product", T.StringType()),
+        T.StructField("owner", T.StringType()),
+        T.StructField("valid_from", T.DateType()),
+    ]
+)
 
 # Table name -> (schema, key column). The key is what load-time key checks look at.
 TABLES = {
@@ -95,6 +106,7 @@ TABLES = {
     "booking_locations": (BOOKING_LOCATIONS, "booking_location"),
     "teams": (TEAMS, "team"),
     "products": (PRODUCTS, "product"),
+    "slice_owners": (SLICE_OWNERS, "assignment_id"),
 }
 REFERENCE_TABLES = ["kri_thresholds", "calendar_days", "booking_locations", "teams", "products"]
 

@@ -11,6 +11,7 @@ import duckdb
 
 TABLE_NAMES = [
     "risk_events", "volume_daily", "kri_thresholds", "calendar_days", "booking_locations", "teams", "products",
+    "slice_owners",
 ]
 
 
