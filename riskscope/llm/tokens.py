@@ -194,9 +194,10 @@ def decode(definition: str, ids: Column | str) -> Column:
     """
     if _tokenizer(definition).decoder is not None:
         raise ValueError("this tokenizer has a decoder of its own")
+    vocabulary = _pieces(definition)  # tasks get the pieces alone, as a tokenizer takes far more memory
 
     def texts(lists: pa.Array) -> pa.Array:
-        pieces = _pieces(definition).take(lists.flatten())
+        pieces = vocabulary.take(lists.flatten())
         offsets = np.frombuffer(pieces.buffers()[1], np.int64)[pieces.offset : pieces.offset + len(pieces) + 1]
         data = memoryview(pieces.buffers()[2] or b"")
         cuts = np.append(0, np.cumsum(lists.value_lengths().fill_null(0)))
