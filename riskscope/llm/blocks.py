@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 1 << 19
+BLOCK_BYTES = 1 << 18
 PRIME = np.uint64((1 << 61) - 1)
 HALF, LOW = np.uint64(31), np.uint64((1 << 31) - 1)
 _random = np.random.default_rng(20)
@@ -54,6 +54,8 @@ def text_blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> I
             last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
             yield Block(ids[first:last], data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
             first = last
+        del batch, ids, texts, offsets, data, order
+    pa.default_memory_pool().release_unused()  # an idle worker holds no texts
 
 
 def small_batches(spark: SparkSession) -> None:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import re
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from riskscope.llm import decontamination, near_dedup, quality, repeats, sharding, suffix_dedup, tokens, window_dedup
+from riskscope.llm import blocks, decontamination, near_dedup, quality, repeats, sharding, suffix_dedup, tokens, window_dedup
 
 # Made-up texts: copies, near copies, nulls, blanks, control marks, a long text and a repeated one.
 BASE = " ".join(f"word{n}" for n in range(60))
@@ -204,3 +206,11 @@ def test_repeats_dealt_in_several_steps(documents, monkeypatch):
     spans = {tuple(map(str, r)) for r in window_dedup.repeated_windows(documents).collect()}
     monkeypatch.setattr(repeats, "FAN", 8)
     assert {tuple(map(str, r)) for r in window_dedup.repeated_windows(documents).collect()} == spans and spans
+
+
+def test_memory_of_texts_is_released_after_the_last_block(monkeypatch):
+    steps = []
+    monkeypatch.setattr(blocks.pa, "default_memory_pool", lambda: SimpleNamespace(release_unused=lambda: steps.append("released")))
+    for _ in blocks.text_blocks([pa.record_batch({"id": [1], "text": ["made up"]})]):
+        steps.append("block")
+    assert steps[-2:] == ["block", "released"]
