@@ -15,6 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +59,21 @@ def text_blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> I
     pa.default_memory_pool().release_unused()  # an idle worker holds no texts
 
 
+def _squeezed(texts: pa.Array) -> pa.Array:
+    packer = zstandard.ZstdCompressor(3, write_checksum=False)
+    return pa.array([packer.compress(text.as_buffer()) if text.is_valid else None for text in texts], pa.binary())
+
+
+def unsqueezed(texts: pa.Array) -> pa.Array:
+    """The texts that ``with_squeezed_text`` compressed."""
+    return pa.array([zstandard.decompress(text.as_buffer()) if text.is_valid else None for text in texts], pa.binary()).cast(pa.string())
+
+
+def with_squeezed_text(documents: DataFrame) -> DataFrame:
+    """``documents`` with their texts compressed for a shuffle."""
+    return documents.withColumn("text", F.arrow_udf(_squeezed, "binary")(F.col("text").cast("string")))
+
+
 def small_batches(spark: SparkSession) -> None:
     """Let Python tasks of this session take rows in small batches, as texts are long."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")

@@ -23,10 +23,11 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskscope.llm.blocks import BASE, OTHER_BASE, Block, RollingHash, pieces, small_batches, text_blocks, text_bytes
+from riskscope.llm.blocks import BASE, OTHER_BASE, Block, RollingHash, pieces, small_batches, text_blocks, text_bytes, unsqueezed, with_squeezed_text
 from riskscope.llm.repeats import PACKED, known_rows, later_stretches, merged_spans, pack, packed_stretches, unpack
 from riskscope.session import checkpoint_dir
 
@@ -167,10 +168,11 @@ def _index(slices: int):
 
 
 def _strings(match: int):
-    """Hash the strings of ``match`` bytes that start at the given places of each text."""
+    """Hash the strings of ``match`` bytes that start at the given places of each compressed text."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
+            batch = batch.set_column(1, "text", unsqueezed(batch.column(1)))
             places = dict(zip(batch.column(0).to_pylist(), zip(batch.column("starts"), batch.column("ends"))))
             for block in text_blocks([batch]):
                 bounds = [[np.asarray(side.values) + offset for side in places[doc]] for doc, offset in zip(block.ids.tolist(), block.offsets)]
@@ -214,12 +216,12 @@ def repeated_bytes(documents: DataFrame, match: int = 100) -> DataFrame:
     decided = texts.mapInArrow(arrays, LEVEL).groupBy("bucket").applyInArrow(_index(slices), LEVEL).checkpoint()
     packed = ["bucket", "known", "base", "values", "docs", "starts", F.lit(None).cast("binary").alias("checks")]
     edges = merged_spans(decided.where("edge").select(packed), 1)
-    strings = texts.join(edges, "doc_id").mapInArrow(lambda batches: packed_stretches(hashed(batches), slices), PACKED)
+    strings = with_squeezed_text(texts).join(edges, "doc_id").mapInArrow(lambda batches: packed_stretches(hashed(batches), slices), PACKED)
     return merged_spans(decided.where("not edge").select(packed).unionByName(later_stretches(strings, slices)), match)
 
 
-def _cut(text: str | None, starts: list[int] | None, ends: list[int] | None) -> tuple[bytes, int, int, int]:
-    data = (text or "").encode()
+def _cut(squeezed: bytes | None, starts: list[int] | None, ends: list[int] | None) -> tuple[bytes, int, int, int]:
+    data = b"" if squeezed is None else zstandard.decompress(squeezed)
     if starts is None:
         return data, len(data), 0, 0
     kept = b"".join(data[a:b] for a, b in zip([0, *ends], [*starts, len(data)]))
@@ -240,8 +242,9 @@ def remove_repeated_bytes(documents: DataFrame, match: int = 100) -> DataFrame:
     """
     spans = repeated_bytes(documents, match).select("doc_id", F.struct("starts", "ends").alias("_repeated_spans"))
     cut = F.pandas_udf(_without, "kept binary, n_bytes long, n_removed long, n_spans long")
-    joined = documents.join(spans, "doc_id", "left").withColumn("_cut", cut("text", "_repeated_spans.starts", "_repeated_spans.ends"))
-    return joined.withColumns({c: F.col(f"_cut.{c}") for c in ("kept", "n_bytes", "n_removed", "n_spans")}).drop("_cut", "_repeated_spans")
+    joined = with_squeezed_text(documents).join(spans, "doc_id", "left").withColumn("_cut", cut("text", "_repeated_spans.starts", "_repeated_spans.ends"))
+    columns = {c: F.col(f"_cut.{c}") for c in ("kept", "n_bytes", "n_removed", "n_spans")}
+    return joined.withColumns({"text": F.arrow_udf(unsqueezed, "string")("text"), **columns}).drop("_cut", "_repeated_spans")
 
 
 def repeated_byte_report(spark, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskscope.llm.blocks import BASE, OTHER_BASE, RollingHash, pieces, small_batches, text_blocks, text_bytes, word_bounds
+from riskscope.llm.blocks import BASE, OTHER_BASE, RollingHash, pieces, small_batches, text_blocks, text_bytes, with_squeezed_text, word_bounds
 from riskscope.llm.repeats import PACKED, later_stretches, merged_spans, packed_stretches
 
 #: Words are separated by blanks, tabs, line feeds, vertical tabs, form feeds and carriage returns.
@@ -53,12 +53,6 @@ def repeated_windows(documents: DataFrame, window: int = 20) -> DataFrame:
     return merged_spans(later_stretches(rows.mapInArrow(lambda batches: packed_stretches(windows(batches), buckets), PACKED), buckets), window)
 
 
-def _squeezed(texts: pa.Array) -> pa.Array:
-    """Texts compressed for the way to the spans that are cut from them."""
-    packer = zstandard.ZstdCompressor(3, write_checksum=False)
-    return pa.array([packer.compress(text.as_buffer()) if text.is_valid else None for text in texts], pa.binary())
-
-
 def _cut(squeezed: bytes | None, starts: list[int] | None, ends: list[int] | None) -> tuple[str | None, int, int]:
     data = b"" if squeezed is None else zstandard.decompress(squeezed)
     if starts is None:
@@ -86,8 +80,7 @@ def remove_repeated_windows(documents: DataFrame, window: int = 20) -> DataFrame
     """
     spans = repeated_windows(documents, window).select("doc_id", F.struct("starts", "ends").alias("_repeated_spans"))
     cut = F.pandas_udf(_without, "text string, n_words long, n_removed long")("text", F.col("_repeated_spans.starts"), F.col("_repeated_spans.ends"))
-    squeezed = documents.withColumn("text", F.arrow_udf(_squeezed, "binary")(F.col("text").cast("string")))
-    joined = squeezed.join(spans, "doc_id", "left").withColumn("_cut", cut)
+    joined = with_squeezed_text(documents).join(spans, "doc_id", "left").withColumn("_cut", cut)
     return joined.withColumns({c: F.col(f"_cut.{c}") for c in ("text", "n_words", "n_removed")}).drop("_cut", "_repeated_spans")
 
 

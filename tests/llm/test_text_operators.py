@@ -208,6 +208,14 @@ def test_repeats_dealt_in_several_steps(documents, monkeypatch):
     assert {tuple(map(str, r)) for r in window_dedup.repeated_windows(documents).collect()} == spans and spans
 
 
+def test_texts_are_compressed_before_joins(documents):
+    """What is cut from a text meets it in a shuffle, which a plain text would fill."""
+    for cut in (suffix_dedup.remove_repeated_bytes(documents), window_dedup.remove_repeated_windows(documents)):
+        plan = cut._jdf.queryExecution().optimizedPlan().toString()
+        assert "_squeezed(" in plan[plan.index("Join LeftOuter"):]
+    assert texts_of(suffix_dedup.remove_repeated_bytes(documents)) == TEXTS
+
+
 def test_memory_of_texts_is_released_after_the_last_block(monkeypatch):
     steps = []
     monkeypatch.setattr(blocks.pa, "default_memory_pool", lambda: SimpleNamespace(release_unused=lambda: steps.append("released")))
