@@ -141,6 +141,15 @@ def test_upsert_sees_rows_added_to_a_landed_batch(spark, feed, scratch_dir):
     assert rows_of(curated.upsert_landed(spark, landing, table, buckets=8)) == expected_current(feed)
 
 
+def test_landed_batches_are_stored_without_a_shuffle(spark, feed, scratch_dir):
+    landing, table = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "curated")
+    feed.repartition(3).write.parquet(f"{landing}/batch=a")
+    assert rows_of(curated.upsert_landed(spark, landing, table, buckets=2)) == expected_current(feed)
+    batch, state = (f"{table}/{d}/event_bucket=0" for d in sorted(os.listdir(table)) if d.startswith("batch="))
+    files = [len([f for f in os.listdir(folder) if f.endswith(".parquet")]) for folder in (batch, state)]
+    assert files == [3, 1]  # one of each reading task, and one of the state that replaces them
+
+
 def test_a_small_batch_rewrites_only_its_buckets(spark, feed, scratch_dir):
     path = os.path.join(scratch_dir, "curated")
     table = curated.CuratedEvents(spark, path, buckets=8)
