@@ -8,7 +8,8 @@ take up to about 80 bytes per byte of text.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import ctypes
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -37,10 +38,31 @@ class Block:
     offsets: np.ndarray
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Python workers live on between stages, and each would keep the most that it ever needed.
+    """
+    if hasattr(libc := ctypes.CDLL(None), "malloc_trim"):  # only the GNU C library keeps what arrays have freed
+        libc.malloc_trim(0)
+    pa.default_memory_pool().release_unused()
+
+
+def released_after(work: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table]:
+    """``work`` on a group of rows that then gives back the memory it took."""
+
+    def tidy(group: pa.Table) -> pa.Table:
+        result = work(group)
+        release_memory()
+        return result
+
+    return tidy
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[Block]:
     """Cut batches of (id, text) into blocks in which ids ascend. A null text counts as empty."""
     for batch in batches:
-        pa.default_memory_pool().release_unused()  # workers live on between stages
+        release_memory()
         ids = batch.column(0)
         if batch.num_rows == 0:
             continue
@@ -56,7 +78,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> I
             yield Block(ids[first:last], data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
             first = last
         del batch, ids, texts, offsets, data, order
-    pa.default_memory_pool().release_unused()  # an idle worker holds no texts
+    release_memory()  # an idle worker holds no texts
 
 
 def _squeezed(texts: pa.Array) -> pa.Array:

@@ -23,6 +23,8 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
+from riskscope.llm.blocks import release_memory, released_after
+
 #: Entries come in the order of documents, with the gaps between ids in ``docs`` and hashes in ``values``. In rows
 #: whose stretches are known to be repeats, ``docs`` holds the ids above ``base``, and ``values`` how many
 #: consecutive starts each entry stands for (empty: one each).
@@ -84,14 +86,21 @@ def packed_stretches(parts: Iterable[tuple[np.ndarray, ...]], buckets: int) -> I
     """Rows for ``later_stretches`` from (hashes, checks, document ids, starts) of each block, in order of start."""
     held: list[tuple[np.ndarray, ...]] = []
     together = min(max(PER_RANGE * buckets, LEAST), MOST)
+
+    def packed() -> pa.RecordBatch:
+        columns = [np.concatenate(column) for column in zip(*held)]
+        held.clear()
+        return _packed(*columns, min(buckets, FAN))
+
     for part in parts:
         if held and sum(len(hashes) for hashes, *_ in held) + len(part[0]) > together:
-            yield _packed(*map(np.concatenate, zip(*held)), min(buckets, FAN))
-            held = []
+            yield packed()
         if len(part[0]):
             held.append(part)
+    part = None
     if held:
-        yield _packed(*map(np.concatenate, zip(*held)), min(buckets, FAN))
+        yield packed()
+    release_memory()
 
 
 def _by_hash(hashes: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -214,7 +223,7 @@ def _spans(length: int):
 
 def later_stretches(stretches: DataFrame, slices: int) -> DataFrame:
     """From the rows of ``packed_stretches``, packed rows of every stretch that also occurs earlier."""
-    answers = _dealt_on(stretches, slices).groupBy("bucket").applyInArrow(_answer(min(slices, FAN)), PACKED)
+    answers = _dealt_on(stretches, slices).groupBy("bucket").applyInArrow(released_after(_answer(min(slices, FAN))), PACKED)
     return _dealt_on(answers, slices)
 
 
@@ -223,4 +232,4 @@ def merged_spans(known: DataFrame, length: int) -> DataFrame:
 
     There is one row for each document that has any. Spans ascend and don't touch one another.
     """
-    return known.groupBy("bucket").applyInArrow(_spans(length), SPANS)
+    return known.groupBy("bucket").applyInArrow(released_after(_spans(length)), SPANS)

@@ -27,12 +27,14 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskscope.llm.blocks import pieces, small_batches, text_blocks, text_bytes, word_bounds
+from riskscope.llm.blocks import pieces, release_memory, released_after, small_batches, text_blocks, text_bytes, word_bounds
 from riskscope.llm.repeats import pack, unpack
 
 #: Tokenizers drop at least these: blanks, tabs, line feeds, vertical tabs, form feeds, carriage returns.
 IN_WORD = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 BLOCK_BYTES = 8 << 20
+#: Text bytes of a block whose words are looked for at a time.
+PART_BYTES = 1 << 20
 #: Text bytes for each share of the word table. There are at most ``SHARES``, so that requests don't become tiny;
 #: beyond that, shares grow as slowly as the number of distinct words.
 SHARE_BYTES, SHARES = 8 << 20, 1 << 14
@@ -66,17 +68,21 @@ class BlockWords:
 
 def _block_words(texts: pa.Array, shares: int) -> BlockWords:
     rows = pa.record_batch([pa.array(np.arange(len(texts))), texts], ["row", "text"])
-    block = next(text_blocks([rows], 1 << 40))
-    starts, ends, before = word_bounds(block, IN_WORD)
-    bounds = np.append(np.column_stack([starts, ends]).ravel(), len(block.data)).astype(np.int32)
-    stretches = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(block.data)])
-    encoded = stretches.take(pa.array(np.arange(0, len(bounds) - 1, 2))).dictionary_encode()  # every other stretch is a gap
-    words = encoded.dictionary.to_pylist()
+    parts, before = [], [np.zeros(1, np.int64)]
+    for block in text_blocks([rows], PART_BYTES):
+        starts, ends, until = word_bounds(block, IN_WORD)
+        bounds = np.append(np.column_stack([starts, ends]).ravel(), len(block.data)).astype(np.int32)
+        stretches = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(block.data)])
+        parts.append(stretches.take(pa.array(np.arange(0, len(bounds) - 1, 2))).dictionary_encode())  # every other stretch is a gap
+        before.append(until[1:] + before[-1][-1])
+    parts = pa.chunked_array(parts).unify_dictionaries().chunks
+    words = parts[0].dictionary.to_pylist()
     share = np.fromiter(map(crc32, words), np.int64, len(words)) % shares
     order = np.argsort(share, kind="stable")
-    places = np.empty(len(order), np.int64)
-    places[order] = np.arange(len(order))
-    return BlockWords([words[i] for i in order.tolist()], share[order], places[encoded.indices.to_numpy()], before)
+    places = np.empty(len(order), np.int32)
+    places[order] = np.arange(len(order), dtype=np.int32)
+    places = np.concatenate([places[part.indices.to_numpy()] for part in parts])
+    return BlockWords([words[i] for i in order.tolist()], share[order], places, np.concatenate(before))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -88,8 +94,9 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordB
             size += batch.nbytes
             partition = batch.column(0)[0].as_py()
         if size >= BLOCK_BYTES:
-            yield partition << 32 | number, pa.RecordBatch.from_struct_array(pa.concat_arrays(held))
-            held, size, number = [], 0, number + 1
+            rows, held, size, batch = pa.concat_arrays(held), [], 0, None
+            yield partition << 32 | number, pa.RecordBatch.from_struct_array(rows)
+            number += 1
     if held:
         yield partition << 32 | number, pa.RecordBatch.from_struct_array(pa.concat_arrays(held))
 
@@ -106,6 +113,8 @@ def _stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with pa.ipc.new_stream(sink, rows.schema) as stream:
             stream.write_batch(rows)
         yield _answers([number], [-1], [zstandard.compress(sink.getvalue(), 3)], [None])
+    rows = sink = None
+    release_memory()
 
 
 def _requests(shares: int):
@@ -115,6 +124,8 @@ def _requests(shares: int):
             cuts = np.flatnonzero(np.diff(found.shares, prepend=-1)).tolist()
             content = [zstandard.compress(b"\n".join(found.words[a:b]), 3) for a, b in zip(cuts, [*cuts[1:], len(found.words)])]
             yield _answers([number] * len(cuts), found.shares[cuts].tolist(), content, [None] * len(cuts))
+        rows = found = None
+        release_memory()
 
     return requests
 
@@ -138,6 +149,8 @@ def _encoded_words(definition: str):
                 contents.append(pack(np.frombuffer(b"".join(found), np.int32)))
                 counts.append(pack(np.fromiter(map(len, found), np.int64, len(found)) // 4))
             yield _answers(batch.column("block"), batch.column("share"), contents, counts)
+        table.clear()
+        release_memory()
 
     return answers
 
@@ -177,7 +190,7 @@ def with_tokens(documents: DataFrame, definition: str, column: str = "tokens") -
     requests = rows.mapInArrow(_requests(shares), ANSWER).repartitionById(shares, "share")
     answers = rows.mapInArrow(_stored, ANSWER).unionByName(requests.mapInArrow(_encoded_words(definition), ANSWER))
     schema = documents.drop(column).withColumn(column, F.lit(None).cast("array<int>")).schema
-    return answers.groupBy("block").applyInArrow(_joined(shares, column), schema)
+    return answers.groupBy("block").applyInArrow(released_after(_joined(shares, column)), schema)
 
 
 @lru_cache(maxsize=1)

@@ -222,3 +222,24 @@ def test_memory_of_texts_is_released_after_the_last_block(monkeypatch):
     for _ in blocks.text_blocks([pa.record_batch({"id": [1], "text": ["made up"]})]):
         steps.append("block")
     assert steps[-2:] == ["block", "released"]
+
+
+def test_freed_arrays_do_not_stay_with_an_idle_worker():
+    def held():
+        with open("/proc/self/statm") as file:
+            return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
+
+    np.ones(3_000_000)  # from now on, smaller arrays come from memory that the process keeps
+    arrays = [np.ones(300_000) for _ in range(100)]
+    between, arrays, most = arrays[9::10], None, held()
+    blocks.released_after(lambda group: group)(pa.table({"made up": [1]}))
+    assert held() < most - 150 and len(between) == 10
+
+
+def test_words_of_a_block_are_found_part_by_part(monkeypatch):
+    texts = pa.array(["b a  b", None, "", "c a", " \n", "d" * 50, "a c e"])
+    whole = tokens._block_words(texts, 4)
+    monkeypatch.setattr(tokens, "PART_BYTES", 4)
+    parts = tokens._block_words(texts, 4)
+    assert [parts.words[i] for i in parts.places] == [b"b", b"a", b"b", b"c", b"a", b"d" * 50, b"a", b"c", b"e"]
+    assert parts.words == whole.words and parts.before.tolist() == whole.before.tolist() == [0, 3, 3, 3, 5, 5, 6, 9]
