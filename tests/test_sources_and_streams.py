@@ -10,6 +10,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from riskscope.operators import events, indicators
@@ -118,6 +119,15 @@ def _batches(feed, cuts):
     return out
 
 
+def test_loads_write_without_sorting_rows(spark, small_dir, scratch_dir, monkeypatch):
+    partition_by, open_files = DataFrameWriter.partitionBy, []
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda self, *columns: open_files.append(spark.conf.get(loaders.OPEN_FILES)) or partition_by(self, *columns))
+    before = spark.conf.get(loaders.OPEN_FILES)
+    loaded = loaders.load_table(spark, "risk_events", f"{small_dir}/risk_events.parquet", scratch_dir)["table"]
+    assert open_files == ["2"] and spark.conf.get(loaders.OPEN_FILES) == before
+    assert rows_of(loaded) == rows_of(Tables(spark, small_dir).risk_events)
+
+
 def test_merging_is_idempotent_and_order_insensitive(spark, feed, scratch_dir):
     want = expected_current(feed)
     batches = _batches(feed, ["2024-09-01", "2025-06-01"])
