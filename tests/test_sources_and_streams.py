@@ -185,6 +185,20 @@ def test_lookups_read_only_the_buckets_of_a_batch(spark, feed, scratch_dir):
     assert "PartitionFilters: [isnotnull(event_bucket" in plan
 
 
+def test_replaced_rows_come_from_one_shuffle(spark, feed, scratch_dir):
+    table = curated.CuratedEvents(spark, os.path.join(scratch_dir, "curated"), buckets=8)
+    (_, early), (_, late) = _batches(feed, ["2025-06-01"])
+    table.merge(late, "late")
+    assert table.replaced_by(late).isEmpty()
+    assert table.replaced_by(early.join(late, "event_id", "left_semi")).isEmpty()  # an earlier row replaces nothing
+    table = curated.CuratedEvents(spark, os.path.join(scratch_dir, "other"), buckets=8)
+    table.merge(early, "early")
+    changes = table.replaced_by(late)
+    assert changes._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+    added, gone = (rows_of(changes.where(F.col("sign") == sign).drop("sign").select(*table.columns)) for sign in (1, -1))
+    assert added == expected_current(late) and set(gone) <= set(expected_current(early)) and gone
+
+
 class Stopped(Exception):
     """Stands for a lost job in the tests."""
 
