@@ -44,3 +44,9 @@ def test_indicator_job_shuffles_the_feed_once_and_prunes_its_columns(spark, smal
 def test_dq_summary_scans_the_feed_once(spark, small_dir):
     plan = plan_of(jobs.dq_summary_frame(spark, small_dir))
     assert plan.count("FileScan parquet") == 1
+
+
+def test_whole_events_are_dealt_to_tasks_before_they_are_sorted(spark, small_dir):
+    plan = plan_of(jobs.events_clean(spark, small_dir))
+    assert plan.count("Exchange hashpartitioning(") == 2
+    assert "Sort" not in plan[plan.rindex("Exchange "):]
